@@ -8,6 +8,9 @@ from worthcast.domain import MISSING_MARKS
 from worthcast.functions.numbers import parse_decimal
 from worthcast.functions.sql import listed, text
 
+# The type of a field that is read as the integer 0 or 1.
+FLAG = "flag"
+
 _FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
@@ -31,14 +34,11 @@ def unquote(field: str) -> str:
 
 
 def typed_value(field: str, data_type: str) -> str:
-    """An unquoted field as a value of `data_type`; null if it marks a missing value or does not fit.
-
-    The type `int` is that of a flag, which is 0 or 1.
-    """
+    """An unquoted field as a value of `data_type`; null if it marks a missing value or does not fit."""
     if data_type == "string":
         return f"if({field} IN ({listed(map(text, MISSING_MARKS))}), NULL, {field})"
     if data_type == "double":
         return parse_decimal(field)
-    if data_type == "int":
+    if data_type == FLAG:
         return f"(CASE {parse_decimal(field)} WHEN 0 THEN 0 WHEN 1 THEN 1 END)"
     return f"try_cast({field} AS {data_type})"

@@ -21,7 +21,7 @@ def parse_decimal(field: str) -> str:
 
 def round_money(amount: str) -> str:
     """An amount in whole cents: scaled by 100 first, with halves going to the even cent."""
-    return f"(rint({amount} * 100) / 100)"
+    return f"(rint(({amount}) * 100) / 100)"
 
 
 def money_sum(amount: str) -> str:
@@ -30,8 +30,8 @@ def money_sum(amount: str) -> str:
     Whole cents add up exactly in a double. What they leave over, nothing for a price in dollars
     and cents, is added separately.
     """
-    cents = f"(CASE WHEN abs({amount}) < 1e13 THEN rint({amount} * 100) ELSE 0 END)"
-    return f"coalesce(sum({cents}) / 100 + sum({amount} - {cents} / 100), 0)"
+    cents = f"(CASE WHEN abs({amount}) < 1e13 THEN rint(({amount}) * 100) ELSE 0 END)"
+    return f"coalesce(sum({cents}) / 100 + sum(({amount}) - {cents} / 100), 0)"
 
 
 def varies(value: str) -> str:

@@ -7,7 +7,7 @@ from worthcast.operators import evaluation, explanations
 from worthcast.plans import book, exploration
 from worthcast.plans.accuracy import residuals_of
 from worthcast.plans.explanations import FOCUS_FEATURE, feature_importances
-from worthcast.runtime import in_parallel, materialize
+from worthcast.runtime import in_parallel
 from worthcast.sources.model_store import load_model
 from worthcast.sources.workspace import Data, Workspace
 
@@ -42,11 +42,12 @@ def analyze_model(spark: SparkSession, data: Data, feature: str = FOCUS_FEATURE)
     prediction as the base value, its largest contribution and the sum of the others.
     """
     workspace = Workspace.of(spark, data)
-    model, tables = in_parallel(spark, lambda: load_model(workspace), lambda: book.feature_tables(workspace))
+    model = load_model(workspace)
+    batches = book.batches(workspace, model.features)
     residuals, explained = in_parallel(
         spark,
-        lambda: workspace.write("residuals", residuals_of(model, materialize(tables[TRAIN]), SEGMENTS)),
-        lambda: workspace.write("explanations", explanations.explain(materialize(tables[TEST]), model)),
+        lambda: workspace.write("residuals", residuals_of(model, batches[TRAIN], SEGMENTS)),
+        lambda: workspace.write("explanations", explanations.explain(batches[TEST], model)),
     )
     workspace.report(
         {

@@ -17,13 +17,13 @@ from worthcast.jobs.prediction import report_predictions
 from worthcast.operators import uploads
 from worthcast.operators.cleaning import clean_accounts
 from worthcast.operators.columns import derive, union_all
-from worthcast.operators.features import build_features
+from worthcast.operators.features import Batch, add_derived_features, add_encoded_features
 from worthcast.operators.joins import attach_rollups
 from worthcast.operators.rollups import roll_up
 from worthcast.operators.scoring import score_batch
 from worthcast.operators.skew import lookup
 from worthcast.plans import book
-from worthcast.runtime import in_parallel, materialize
+from worthcast.runtime import in_parallel, materialize, materialize_columns
 from worthcast.sources.keyed_table import KeyedTable
 from worthcast.sources.model_store import load_model
 from worthcast.sources.workspace import Data, Workspace
@@ -84,7 +84,8 @@ class AccountBook:
         records = materialize(uploads.read_records(files, uploads.ACCOUNTS).select(*ACCOUNT_COLUMNS, *uploads.RECENCY))
         recency = f"struct({listed(uploads.RECENCY)})"
         stored = self._accounts.read().where("file_id IS NOT NULL").selectExpr(KEY, f"{recency} AS _stored")
-        newer = uploads.newest_records(records).join(stored, KEY, "left").where(f"_stored IS NULL OR {recency} > _stored")
+        candidates = uploads.newest_records(records).join(stored, KEY, "left")
+        newer = candidates.where(f"_stored IS NULL OR {recency} > _stored")
         in_parallel(
             self._spark,
             lambda: self._accounts.upsert(newer.drop("_stored")),
@@ -152,21 +153,25 @@ def rescore_after_uploads(spark: SparkSession, data: Data, deliveries: int = 1)
     workspace = Workspace.of(spark, data)
 
     def updated_accounts() -> DataFrame:
-        return clean_accounts(upsert_accounts(spark, workspace, deliveries), workspace.regions())
+        accounts, rollup = in_parallel(
+            spark,
+            lambda: clean_accounts(upsert_accounts(spark, workspace, deliveries), workspace.regions()),
+            lambda: refresh_quote_rollup(spark, workspace, deliveries),
+        )
+        return add_derived_features(attach_rollups(accounts, rollup))
 
-    model, encodings, original, accounts, rollup = in_parallel(
+    model, encodings, original, updated = in_parallel(
         spark,
         lambda: load_model(workspace),
-        lambda: book.training_encodings(workspace),
-        lambda: book.quoted_accounts(workspace, TEST),
-        updated_accounts,
-        lambda: refresh_quote_rollup(spark, workspace, deliveries),
+        lambda: materialize(book.training_encodings(workspace)),
+        lambda: materialize_columns(book.quoted_accounts(workspace, TEST)),
+        lambda: materialize_columns(updated_accounts()),
     )
 
-    def score(batch: DataFrame) -> DataFrame:
-        return score_batch(materialize(build_features(batch, encodings, training=False)), model)
+    def score(accounts: DataFrame) -> DataFrame:
+        return score_batch(Batch.of(add_encoded_features(accounts, encodings, training=False), model.features), model)
 
-    before, after = in_parallel(spark, partial(score, original), partial(score, attach_rollups(accounts, rollup)))
+    before, after = in_parallel(spark, partial(score, original), partial(score, updated))
     both = after.join(before.withColumnRenamed(LABEL, "previous_value"), KEY, "left")
     stored = workspace.write(
         "current_predictions", both.selectExpr(KEY, "previous_value IS NULL AS is_new", "previous_value", LABEL)

@@ -11,42 +11,27 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from worthcast.functions.sql import listed, named, quoted
-from worthcast.models.trees import Ensemble, leaf_values
+from worthcast.functions.sql import named, quoted
+from worthcast.models.trees import Ensemble, Rows
 
 
-def input_vector(features: Sequence[str]) -> Column:
-    """The named columns as one array of doubles."""
-    return F.expr(f"array({listed(f'double({quoted(name)})' for name in features)})")
+def input_columns(features: Sequence[str]) -> list[Column]:
+    """The named columns as doubles."""
+    return named({name: f"double({quoted(name)})" for name in features})
 
 
-def as_columns(vectors: pa.Array, width: int) -> np.ndarray:
-    """The non-null input vectors of a batch as a matrix of shape (features, rows), with NaN for null."""
-    return np.ascontiguousarray(vectors.flatten().to_numpy(zero_copy_only=False).reshape(-1, width).T)
+def predict(model: Ensemble, inputs: Sequence[Column] | None = None) -> Column:
+    """The model's raw output for one double per feature, by default the columns that the model names.
 
-
-def as_vectors(columns: np.ndarray) -> pa.Array:
-    """The inverse of `as_columns`."""
-    width, rows = columns.shape
-    return pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * width, columns.T.ravel())
-
-
-def predict(model: Ensemble, inputs: Column | None = None) -> Column:
-    """The model's raw output for a vector of inputs, by default the columns that the model names.
-
-    A null vector gives null; a null within a vector takes the `no` side of its splits.
+    A null input takes the `no` side of its splits.
     """
-    trees, width = model.trees, len(model.features)
+    trees = model.trees
 
     @F.arrow_udf("double")
-    def ensemble_prediction(vectors: pa.Array) -> pa.Array:
-        columns = as_columns(vectors, width)
-        given = vectors.is_valid().to_numpy(zero_copy_only=False)
-        predictions = np.zeros(len(vectors))
-        predictions[given] = sum(leaf_values(tree, columns) for tree in trees)
-        return pa.array(predictions, mask=~given)
+    def ensemble_prediction(*columns: pa.Array) -> pa.Array:
+        return pa.array(Rows.from_arrow(columns).predict(trees))
 
-    return ensemble_prediction(input_vector(model.features) if inputs is None else inputs)
+    return ensemble_prediction(*(inputs or input_columns(model.features)))
 
 
 def staged_errors(rows: DataFrame, label: str, models: Sequence[Ensemble], conditions: Sequence[str]) -> DataFrame:
@@ -60,20 +45,19 @@ def staged_errors(rows: DataFrame, label: str, models: Sequence[Ensemble], condi
     def add_up_errors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = [np.zeros((len(trees), 3)) for trees in forests]
         for batch in batches:
-            inputs, labels = as_columns(batch["inputs"], width), batch["label"].to_numpy(zero_copy_only=False)
             for place, trees in enumerate(forests):
-                chosen = batch[f"chosen_{place}"].to_numpy(zero_copy_only=False)
-                columns, errors = inputs.compress(chosen, axis=1), labels[chosen]
+                chosen = batch.filter(batch[f"_chosen_{place}"])
+                inputs, errors = Rows.from_arrow(chosen.columns[:width]), np.array(chosen[label])
                 for stage, tree in enumerate(trees if len(errors) else ()):
-                    errors -= leaf_values(tree, columns)
+                    errors -= inputs.leaf_values(tree)
                     totals[place][stage] += len(errors), np.square(errors).sum(), np.abs(errors).sum()
         for place, sums in enumerate(totals):
             stages = np.arange(1, len(sums) + 1, dtype=np.int32)
             names = ["model", "trees", "rows", "squared", "absolute"]
             yield pa.record_batch([np.full_like(stages, place), stages, *sums.T], names)
 
-    chosen = named({f"chosen_{place}": f"({condition}) IS TRUE" for place, condition in enumerate(conditions)})
-    needed = rows.select(input_vector(models[0].features).alias("inputs"), F.col(label).alias("label"), *chosen)
+    chosen = named({f"_chosen_{place}": condition for place, condition in enumerate(conditions)})
+    needed = rows.select(*input_columns([*models[0].features, label]), *chosen)
     partial = needed.mapInArrow(add_up_errors, "model int, trees int, rows double, squared double, absolute double")
     errors = {"mse": "try_divide(sum(squared), sum(rows))", "mae": "try_divide(sum(absolute), sum(rows))"}
     return partial.groupBy("model", "trees").agg(*named(errors))

@@ -15,8 +15,8 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from worthcast.models.prediction import as_columns, as_vectors, input_vector
-from worthcast.models.trees import LEAF, Ensemble
+from worthcast.models.prediction import input_columns
+from worthcast.models.trees import LEAF, Ensemble, Rows
 
 # A longer path has more outcomes than a batch has rows, and is evaluated for the rows' own outcomes.
 _MAX_TABULATED_DEPTH = 10
@@ -42,21 +42,21 @@ def contributions(model: Ensemble) -> Column:
     trees, width = model.trees, len(model.features)
 
     @F.arrow_udf("array<double>")
-    def shapley_contributions(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def shapley_contributions(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
         by_depth = defaultdict(list)
         for leaf in sorted(_leaves(trees)):
             by_depth[len(leaf.splits)].append(leaf)
         by_depth.pop(0, None)
 
-        for vectors in batches:
-            columns = as_columns(vectors, width)
-            totals = np.zeros_like(columns)
+        for columns in batches:
+            rows = Rows.from_arrow(columns if width > 1 else [columns])
+            totals = np.zeros_like(rows.columns)
             for depth, leaves in by_depth.items():
                 add = _add_from_tables if depth <= _MAX_TABULATED_DEPTH else _add_row_by_row
-                add(leaves, columns, totals)
-            yield as_vectors(totals)
+                add(leaves, rows, totals)
+            yield pa.ListArray.from_arrays(np.arange(rows.count + 1, dtype=np.int32) * width, totals.T.ravel())
 
-    return shapley_contributions(input_vector(model.features))
+    return shapley_contributions(*input_columns(model.features))
 
 
 def _leaves(trees: Sequence[np.ndarray]) -> Iterator[_Leaf]:
@@ -74,7 +74,7 @@ def _leaves(trees: Sequence[np.ndarray]) -> Iterator[_Leaf]:
                 paths[child] = (*splits, (feature, threshold)), (*sides, child == yes), (*shares, share)
 
 
-def _add_from_tables(leaves: Sequence[_Leaf], columns: np.ndarray, totals: np.ndarray) -> None:
+def _add_from_tables(leaves: Sequence[_Leaf], rows: Rows, totals: np.ndarray) -> None:
     """Add the contributions of equally deep leaves. Leaves behind the same splits share one table."""
     depth = len(leaves[0].splits)
     outcomes = (np.arange(1 << depth)[:, None] >> np.arange(depth)[::-1] & 1).astype(bool)
@@ -83,18 +83,18 @@ def _add_from_tables(leaves: Sequence[_Leaf], columns: np.ndarray, totals: np.nd
         some = leaves[start : start + chunk]
         firsts = [place for place, leaf in enumerate(some) if place == 0 or leaf.splits != some[place - 1].splits]
         for first, table in zip(firsts, np.add.reduceat(_tabulate(some, outcomes), firsts)):
-            outcome = np.zeros(columns.shape[1], np.min_scalar_type(len(outcomes) - 1))
+            outcome = np.zeros(rows.count, np.min_scalar_type(len(outcomes) - 1))
             for feature, threshold in some[first].splits:
                 outcome += outcome
-                outcome += (columns[feature] < threshold).view(np.uint8)
+                outcome += rows.below(feature, threshold)
             outcome = outcome.astype(np.intp)
             for (feature, _), values in zip(some[first].splits, table):
-                totals[feature] += values.take(outcome)
+                totals[feature] += values[outcome]
 
 
-def _add_row_by_row(leaves: Sequence[_Leaf], columns: np.ndarray, totals: np.ndarray) -> None:
+def _add_row_by_row(leaves: Sequence[_Leaf], rows: Rows, totals: np.ndarray) -> None:
     for leaf in leaves:
-        outcomes = np.stack([columns[feature] < threshold for feature, threshold in leaf.splits], axis=1)
+        outcomes = np.stack([rows.below(*split) for split in leaf.splits], axis=1)
         for (feature, _), values in zip(leaf.splits, _tabulate([leaf], outcomes)[0]):
             totals[feature] += values
 

@@ -18,6 +18,7 @@ MAX_NODES = 1_000_000
 MAX_FEATURES = 10_000
 
 LEAF = -1
+_MAX_ANSWER_BYTES = 64 << 20
 
 # A tree is an array of these records. The root comes first and every child after its parent;
 # `yes` and `no` are places in the array, and `feature` is a place in the model's inputs.
@@ -53,33 +54,64 @@ def new_leaves(count: int) -> np.ndarray:
     return leaves
 
 
-def route(tree: np.ndarray, columns: np.ndarray) -> np.ndarray:
-    """The place of the leaf that each row reaches, for inputs of shape (features, rows).
+class Rows:
+    """A batch of model inputs, of shape (features, rows), that trees are evaluated on.
 
-    A value strictly below the threshold goes to `yes`; any other, NaN included, goes to `no`. The tree
-    is resolved from the leaves up with byte arithmetic, which is several times faster than following
-    pointers row by row.
+    The trees of an ensemble ask the same few questions over and over, so the answers are kept.
     """
-    place_type = np.min_scalar_type(len(tree) - 1)
-    splits = np.flatnonzero(tree["feature"] != LEAF)[::-1]
-    if not len(splits):
-        return np.zeros(columns.shape[1], np.intp)
-
-    features, yes_places, no_places = (tree[name].tolist() for name in ("feature", "yes", "no"))
-    thresholds = tree["threshold"].astype(columns.dtype)
-    reached = {}
-    for place in splits.tolist():
-        yes, no = (reached.pop(child, child) for child in (yes_places[place], no_places[place]))
-        below = (columns[features[place]] < thresholds[place]).view(np.uint8).astype(place_type, copy=False)
-        below *= yes ^ no
-        below ^= no
-        reached[place] = below
-    return reached[0].astype(np.intp)
-
-
-def leaf_values(tree: np.ndarray, columns: np.ndarray) -> np.ndarray:
-    """What one tree adds to the prediction of each row."""
-    return tree["value"].take(route(tree, columns))
+
+    def __init__(self, columns: np.ndarray):
+        self.columns = columns
+        self.count = columns.shape[1]
+        self._answers = {}
+
+    @classmethod
+    def from_arrow(cls, columns: Sequence[pa.Array]) -> "Rows":
+        """Take one array of doubles per feature. Null becomes NaN."""
+        return cls(np.stack([column.to_numpy(zero_copy_only=False) for column in columns]))
+
+    def below(self, feature: int, threshold: float) -> np.ndarray:
+        """1 for the rows that take the `yes` side of a split, 0 for all others, NaN included."""
+        answer = self._answers.get((feature, threshold))
+        if answer is None:
+            answer = (self.columns[feature] < self.columns.dtype.type(threshold)).view(np.uint8)
+            if len(self._answers) * self.count < _MAX_ANSWER_BYTES:
+                self._answers[feature, threshold] = answer
+        return answer
+
+    def route(self, tree: np.ndarray) -> np.ndarray:
+        """The place of the leaf that each row reaches.
+
+        The tree is resolved from the leaves up with byte arithmetic on whole columns, which is several
+        times faster than following pointers row by row.
+        """
+        if len(tree) == 1:
+            return np.zeros(self.count, np.intp)
+        place_type = np.min_scalar_type(len(tree) - 1)
+        features, thresholds, yes_of, no_of = (tree[name].tolist() for name in ("feature", "threshold", "yes", "no"))
+        reached = {}
+        for place in reversed(range(len(tree))):
+            if features[place] != LEAF:
+                yes, no = reached.pop(yes_of[place], yes_of[place]), reached.pop(no_of[place], no_of[place])
+                reached[place] = np.multiply(self.below(features[place], thresholds[place]), yes ^ no, dtype=place_type)
+                reached[place] ^= no
+        return reached[0].astype(np.intp)
+
+    def leaf_values(self, tree: np.ndarray) -> np.ndarray:
+        """What one tree adds to the prediction of each row."""
+        return values_at(tree, self.route(tree))
+
+    def predict(self, trees: Sequence[np.ndarray]) -> np.ndarray:
+        """What all the trees add up to for each row."""
+        total = np.zeros(self.count)
+        for tree in trees:
+            total += self.leaf_values(tree)
+        return total
+
+
+def values_at(tree: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """The values of a tree's nodes at the given places."""
+    return np.ascontiguousarray(tree["value"])[places]
 
 
 def feature_order(model_features: DataFrame) -> list[str]:

@@ -79,10 +79,10 @@ def impute_from_groups(rows: DataFrame, group_values: DataFrame, by: Sequence[st
     return derive(joined, filled).drop(*spares.values())
 
 
-def impute_column_median(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Fill the nulls of double columns with their exact medians, computed only where there is a gap."""
-    gaps = rows.selectExpr(*(f"count_if({quoted(name)} IS NULL)" for name in columns)).first()
-    return impute_constant(rows, column_medians(rows, [name for name, count in zip(columns, gaps) if count]))
+def gap_medians(rows: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
+    """The exact median of each column that has a null to fill."""
+    total, *given = rows.selectExpr("count(*)", *(f"count({quoted(name)})" for name in columns)).first()
+    return column_medians(rows, [name for name, count in zip(columns, given) if count < total])
 
 
 def standardize(accounts: DataFrame) -> DataFrame:
@@ -152,4 +152,5 @@ def impute_headcount(accounts: DataFrame) -> DataFrame:
         ELSE 'global_median' END"""
     headcount = "coalesce(num_employees, _typical, CASE WHEN source <> 'global_median' THEN 0 END)"
     sourced = derive(lookup(accounts, typical, ["business_structure"]), {"source": source})
-    return impute_column_median(derive(sourced, {"num_employees": headcount}).drop("_typical"), ["num_employees"])
+    ruled = derive(sourced, {"num_employees": headcount}).drop("_typical")
+    return impute_constant(ruled, gap_medians(ruled, ["num_employees"]))

@@ -66,7 +66,8 @@ def density_curves(values: DataFrame, points: int, *, exact: bool = True) -> Dat
         masses = cells.agg(*named({"value": "avg(value)", "count": "count(*)"}))
 
     steps = points - 1
-    centre, reach = (f"{length} / (high - low) * {steps}" for length in ("(value - low)", f"{_KERNEL_REACH} * bandwidth"))
+    centre = f"(value - low) / (high - low) * {steps}"
+    reach = f"{_KERNEL_REACH} * bandwidth / (high - low) * {steps}"
     nearby = f"sequence(int(greatest(floor({centre} - {reach}), 0)), int(least(ceil({centre} + {reach}), {steps})))"
     kernel = f"exp(-pow(({_grid('point', steps)} - value) / bandwidth, 2) / 2)"
     reached = derive(masses.join(F.broadcast(ranges), "column_name"), {"point": f"explode({nearby})"})

@@ -1,13 +1,14 @@
 """Assembling the feature table, and cutting it down to what a model takes."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from worthcast.domain import KEY, LABEL
 from worthcast.functions.numbers import finite
 from worthcast.functions.sql import quoted
-from worthcast.operators.cleaning import impute_column_median, impute_constant
+from worthcast.operators.cleaning import gap_medians, impute_constant
 from worthcast.operators.columns import columns_of_kind, derive, require_columns
 from worthcast.operators.encoding import apply_encodings, fallback_values
 from worthcast.runtime import in_parallel
@@ -34,20 +35,20 @@ NOT_INPUTS = (LABEL, "premium_range")
 
 def add_derived_features(accounts: DataFrame) -> DataFrame:
     """Add the ratios, logarithms and interactions to cleaned accounts that carry their rollups."""
-    return derive(accounts, {name: finite(formula) for name, formula in DERIVED_FEATURES.items()})
+    return derive(derive(accounts, DERIVED_FEATURES), {name: finite(name) for name in DERIVED_FEATURES})
 
 
-def build_features(
+def add_encoded_features(
     accounts: DataFrame, encodings: DataFrame, *, training: bool, fallback: str | None = "median"
 ) -> DataFrame:
-    """Complete cleaned accounts that carry their rollups with the derived and the encoded columns.
+    """Add the encoded columns, which complete the feature table.
 
     `training` says that the encodings were fitted on these very accounts. With no `fallback` strategy,
     categories that have no encoding stay null.
     """
     encoded, fallbacks = in_parallel(
         accounts.sparkSession,
-        lambda: apply_encodings(add_derived_features(accounts), encodings),
+        lambda: apply_encodings(accounts, encodings),
         lambda: fallback_values(encodings, fallback, per_account=training) if fallback else {},
     )
     return impute_constant(encoded, fallbacks)
@@ -65,6 +66,27 @@ def align_features(features: DataFrame, names: Sequence[str], keep: Sequence[str
     return features.selectExpr(KEY, *map(quoted, keep), *doubles)
 
 
-def fill_inputs(features: DataFrame, names: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """Aligned features with each gap filled by the batch's median. The table is read several times."""
-    return impute_column_median(align_features(features, names, keep), names)
+class Batch(NamedTuple):
+    """A feature table, the `names` of a model's inputs, and the `medians` that fill their gaps."""
+
+    features: DataFrame
+    names: Sequence[str]
+    medians: Mapping[str, float | None]
+
+    @classmethod
+    def of(cls, features: DataFrame, names: Sequence[str]) -> "Batch":
+        """Take the medians from a stored or materialized feature table itself."""
+        return cls(features, names, gap_medians(align_features(features, names), names))
+
+    def inputs(self, keep: Sequence[str] = ()) -> DataFrame:
+        """The key, the `keep` columns and the filled inputs in model order."""
+        return impute_constant(align_features(self.features, self.names, keep), self.medians)
+
+    def labelled_inputs(self, keep: Sequence[str] = ()) -> DataFrame:
+        """The same with the label, for the accounts that have one."""
+        return self.inputs([*keep, LABEL]).where(f"{LABEL} IS NOT NULL")
+
+    def with_columns(self, formulas: Mapping[str, str]) -> "Batch":
+        """The batch with further columns, computed from the unfilled features."""
+        require_columns(self.features, self.names, "feature table")
+        return self._replace(features=derive(self.features, formulas))

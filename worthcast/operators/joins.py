@@ -10,10 +10,11 @@ from worthcast.operators.skew import lookup
 def attach_rollups(accounts: DataFrame, *rollups: DataFrame) -> DataFrame:
     """Add per-account tables to accounts. An account without quotes stays, with nulls even for counts.
 
-    Every side has one row per key, so these joins cannot be skewed, and they share one partitioning.
+    Every side has one row per key and grows with the book: none is skewed, none is broadcast, and all
+    share the partitioning that the rollups already have.
     """
     for rollup in rollups:
-        accounts = accounts.join(rollup, KEY, "left")
+        accounts = accounts.join(rollup.hint("merge"), KEY, "left")
     return accounts
 
 

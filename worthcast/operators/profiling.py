@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from worthcast.functions.numbers import money_sum, varies
 from worthcast.functions.sql import listed, named, quoted, text
-from worthcast.operators.columns import derive, melt, stack, union_all
+from worthcast.operators.columns import melt, stack, union_all
 from worthcast.operators.quantiles import MEDIAN, QUARTILES, medians, quantiles
 from worthcast.operators.ranking import rank_all, rank_few, top
 from worthcast.runtime import in_parallel

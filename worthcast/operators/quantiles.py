@@ -11,7 +11,6 @@ from collections.abc import Mapping, Sequence
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from worthcast.functions.numbers import leading_bits
 from worthcast.functions.ordered import array_quantile, quantile, quantile_ranks
@@ -97,8 +96,8 @@ def quantiles_by_counting(
 ) -> DataFrame:
     """The result of `quantiles` for groups that are known to be hot."""
     keys = [*by, "_column"]
-    cells = listed(f"{place}, double({quoted(name)})" for place, name in enumerate(columns))
-    values = rows.selectExpr(*map(quoted, by), f"stack({len(columns)}, {cells}) AS (_column, _value)", "1 AS _weight")
+    cells = f"array({listed(f'double({quoted(name)})' for name in columns)})"
+    values = rows.selectExpr(*map(quoted, by), f"posexplode({cells}) AS (_column, _value)", "1 AS _weight")
     found = _interpolate(_narrow(values.where("_value IS NOT NULL"), keys, fractions), keys, fractions)
 
     # The totals also keep the groups that have no value at all.
@@ -129,7 +128,12 @@ def _steps(fractions: Sequence[Fraction]) -> tuple[str, int]:
 
 def _first_cells(values: DataFrame, cell: str) -> DataFrame:
     """Start each group as one span from rank 0, of yet unknown size, divided by `cell`."""
-    return derive(values, {"_start": "0L", "_total": "bigint(NULL)", "_cell": cell})
+    return derive(values, {"_start": "0L", "_total": "bigint(NULL)", "_cell": _cell_key(cell)})
+
+
+def _cell_key(cell: str) -> str:
+    """Short doubles crowd a hash table, so cells go by their xxhash64, which is one-to-one on 64 bits."""
+    return f"xxhash64({cell})"
 
 
 def _wanted_spans(values: DataFrame, keys: Sequence[str], fractions: Sequence[Fraction]) -> DataFrame:
@@ -142,7 +146,7 @@ def _wanted_spans(values: DataFrame, keys: Sequence[str], fractions: Sequence[Fr
     cells = values.groupBy(*keys, "_start", "_cell").agg(*named({**counts, "_total": "max(_total)"}))
 
     span = f"PARTITION BY {listed([*map(quoted, keys), '_start'])}"
-    end = f"_start + sum(_size) OVER ({span} ORDER BY _cell)"
+    end = f"_start + sum(_size) OVER ({span} ORDER BY _low)"
     total = f"coalesce(_total, sum(_size) OVER ({span}))"
     placed = derive(cells, {"_first": f"{end} - _size", "_end": end, "_total": total})
 
@@ -158,7 +162,8 @@ def _narrow(values: DataFrame, keys: Sequence[str], fractions: Sequence[Fraction
     which takes twelve of a double's 53 bits, so no distribution needs more than six steps.
     """
     limit = max_group_rows(values.sparkSession)
-    finer_cell = f"if(_rows <= {limit}, _value, floor((_value - _low) / (_high - _low) * {_CELLS_PER_SPAN}))"
+    even_part = f"floor((_value - _low) / (_high - _low) * {_CELLS_PER_SPAN})"
+    finer_cell = _cell_key(f"if(_rows <= {limit}, _value, {even_part})")
     cell_keys = [*keys, "_start", "_cell"]
 
     values = _first_cells(values, leading_bits("_value", _FIRST_CELL_BITS))

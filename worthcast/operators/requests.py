@@ -40,7 +40,8 @@ def check_requests(requests: DataFrame, features: Sequence[str]) -> DataFrame:
 
     unquoted = parse_decimal("""trim(BOTH '"' FROM json)""")
     number = f"CASE json WHEN 'true' THEN 1D WHEN 'false' THEN 0D ELSE {unquoted} END"
-    numbers = f"transform_values(transform_values({members}, (name, value) -> to_json(value)), (name, json) -> {number})"
+    as_json = f"transform_values({members}, (name, value) -> to_json(value))"
+    numbers = f"transform_values({as_json}, (name, json) -> {number})"
 
     names = f"array({listed(map(text, features))})"
     lacking = f"array_except({names}, map_keys(_numbers))"
@@ -62,9 +63,10 @@ def check_requests(requests: DataFrame, features: Sequence[str]) -> DataFrame:
 def answer_requests(requests: DataFrame, model: Ensemble) -> DataFrame:
     """Replace `body` by `status`, the raw `prediction` and the `error`. A bad request becomes an error row."""
     checked = check_requests(requests, model.features)
+    inputs = [F.expr(f"inputs[{slot}]") for slot in range(len(model.features))]
     answers = {
         "status": F.expr("if(verdict = 'ok', 'success', 'error')"),
-        "prediction": predict(model, F.col("inputs")),
+        "prediction": F.when(F.expr("verdict = 'ok'"), predict(model, inputs)),
         "error": F.expr("nullif(verdict, 'ok')"),
     }
     return checked.withColumns(answers).drop("verdict", "missing", "inputs")

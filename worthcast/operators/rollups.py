@@ -96,7 +96,9 @@ def _roll_up_from_lists(quotes: DataFrame, totals: Mapping[str, str]) -> DataFra
     for name, distinct in _DISTINCT_COUNTS.items():
         statistics[distinct] = f"bigint(size(array_distinct({name})))"
         statistics[f"_top_{name}"] = longest_run(name)
-    return derive(quotes.groupBy(KEY).agg(*named({**totals, **lists})), statistics).drop(*lists)
+    # Lists do not shrink by being built before the shuffle; the narrow quotes are the cheaper thing to send.
+    accounts = quotes.repartition(KEY).groupBy(KEY).agg(*named({**totals, **lists}))
+    return derive(accounts, statistics).drop(*lists)
 
 
 def _roll_up_from_counts(quotes: DataFrame, totals: Mapping[str, str]) -> DataFrame:

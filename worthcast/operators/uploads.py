@@ -7,8 +7,8 @@ content can make it fail.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from worthcast.domain import ACCOUNT_COLUMNS, KEY, LABELLED_QUOTE_COLUMNS, QUOTE_COLUMNS
-from worthcast.functions.csv_text import split_fields, split_records, typed_value, unquote
+from worthcast.domain import ACCOUNT_COLUMNS, KEY, QUOTE_COLUMNS
+from worthcast.functions.csv_text import FLAG, split_fields, split_records, typed_value, unquote
 from worthcast.functions.numbers import INTEGER_PATTERN, parse_decimal
 from worthcast.functions.sql import listed, named, text
 from worthcast.operators.columns import derive
@@ -17,7 +17,7 @@ ACCOUNTS = "accounts"
 QUOTES = "quotes"
 
 REQUIRED_COLUMNS = {ACCOUNTS: ACCOUNT_COLUMNS, QUOTES: QUOTE_COLUMNS}
-_READ_COLUMNS = {ACCOUNTS: ACCOUNT_COLUMNS, QUOTES: LABELLED_QUOTE_COLUMNS}
+_READ_COLUMNS = {ACCOUNTS: ACCOUNT_COLUMNS, QUOTES: {**QUOTE_COLUMNS, "convert": FLAG}}
 
 # Of two records of one account, the one that is greater in these columns is the newer.
 RECENCY = ("exported_at", "file_id", "record_no")

@@ -10,8 +10,8 @@ from worthcast.functions.sql import quoted
 from worthcast.models.prediction import predict
 from worthcast.models.trees import Ensemble
 from worthcast.operators import evaluation, profiling, scoring
-from worthcast.operators.columns import derive, require_columns
-from worthcast.operators.features import fill_inputs
+from worthcast.operators.columns import derive
+from worthcast.operators.features import Batch
 from worthcast.operators.requests import answer_requests, request_body
 from worthcast.operators.sampling import quantile_bins
 from worthcast.plans import book
@@ -19,15 +19,15 @@ from worthcast.runtime import materialize
 from worthcast.sources.workspace import Data, Workspace
 
 
-def residuals_of(model: Ensemble, features: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """The model's errors on the accounts of a materialized training feature table that have a label."""
-    labelled = book.labelled_inputs(features, model.features, keep)
+def residuals_of(model: Ensemble, batch: Batch, keep: Sequence[str] = ()) -> DataFrame:
+    """The model's errors on the accounts of a batch that have a label."""
+    labelled = batch.labelled_inputs(keep)
     return evaluation.add_residuals(labelled.select(KEY, *keep, LABEL, predict(model).alias("prediction")))
 
 
 def prediction_residuals(spark: SparkSession, data: Data) -> DataFrame:
     """Score the labelled accounts with the model in service, and give each one's absolute and relative error."""
-    return residuals_of(*book.model_and_features(Workspace.of(spark, data), TRAIN))
+    return residuals_of(*book.model_and_batch(Workspace.of(spark, data), TRAIN))
 
 
 def stored_model_metrics(spark: SparkSession, data: Data) -> DataFrame:
@@ -42,8 +42,8 @@ def worst_predictions(spark: SparkSession, data: Data, k: int = 10) -> DataFrame
 
 def high_error_by_segment(spark: SparkSession, data: Data) -> DataFrame:
     """Rank industries, regions and legal forms by their percent of large errors."""
-    model, features = book.model_and_features(Workspace.of(spark, data), TRAIN)
-    return evaluation.high_errors_by_segment(residuals_of(model, features, SEGMENTS))
+    model, batch = book.model_and_batch(Workspace.of(spark, data), TRAIN)
+    return evaluation.high_errors_by_segment(residuals_of(model, batch, SEGMENTS))
 
 
 def error_by_value_decile(spark: SparkSession, data: Data) -> DataFrame:
@@ -57,20 +57,20 @@ def error_by_value_decile(spark: SparkSession, data: Data) -> DataFrame:
 
 def boosting_error_curve(spark: SparkSession, data: Data) -> DataFrame:
     """Give the error of the model in service after each of its trees, to judge how many it needs."""
-    model, features = book.model_and_features(Workspace.of(spark, data), TRAIN)
-    return evaluation.error_curve(book.labelled_inputs(features, model.features), model)
+    model, batch = book.model_and_batch(Workspace.of(spark, data), TRAIN)
+    return evaluation.error_curve(batch.labelled_inputs(), model)
 
 
 def preview_predictions(spark: SparkSession, data: Data, n: int = 5) -> DataFrame:
     """Show the first predictions of the test batch by key, and how many there are, as a smoke check."""
-    model, features = book.model_and_features(Workspace.of(spark, data), TEST)
-    return profiling.preview(scoring.score_batch(features, model), [KEY], n)
+    model, batch = book.model_and_batch(Workspace.of(spark, data), TEST)
+    return profiling.preview(scoring.score_batch(batch, model), [KEY], n)
 
 
 def predicted_value_by_segment(spark: SparkSession, data: Data) -> DataFrame:
     """Summarize the predicted value of the test batch per industry, region and legal form."""
-    model, features = book.model_and_features(Workspace.of(spark, data), TEST)
-    return scoring.summarize_segments(materialize(scoring.score_batch(features, model, SEGMENTS).drop(KEY)), SEGMENTS)
+    model, batch = book.model_and_batch(Workspace.of(spark, data), TEST)
+    return scoring.summarize_segments(materialize(scoring.score_batch(batch, model, SEGMENTS).drop(KEY)), SEGMENTS)
 
 
 def batch_request_parity(spark: SparkSession, data: Data) -> DataFrame:
@@ -78,12 +78,11 @@ def batch_request_parity(spark: SparkSession, data: Data) -> DataFrame:
 
     The two agree wherever the request succeeds. It fails for accounts with gaps, which only a batch fills.
     """
-    model, features = book.model_and_features(Workspace.of(spark, data), TEST)
-    require_columns(features, model.features, "feature table")
+    model, batch = book.model_and_batch(Workspace.of(spark, data), TEST)
     requests = {
         "body": request_body(model.features),
         "missing_count": " + ".join(f"int({quoted(name)} IS NULL)" for name in model.features),
     }
-    inputs = fill_inputs(derive(features, requests), model.features, list(requests))
+    inputs = batch.with_columns(requests).inputs(list(requests))
     answers = answer_requests(inputs.select(KEY, *requests, predict(model).alias("batch_prediction")), model)
     return answers.selectExpr(KEY, "missing_count", "status", "prediction AS request_prediction", "batch_prediction")

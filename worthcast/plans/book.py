@@ -4,26 +4,29 @@ A table that is read more than once is materialized; branches that do not depend
 the same time. Nothing is kept from one call to the next.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
+from itertools import repeat
 
 from pyspark.sql import DataFrame
 
-from worthcast.domain import ACCOUNT_COLUMNS, DATASETS, KEY, LABEL, QUOTE_COLUMNS, TEST, TRAIN
+from worthcast.domain import ACCOUNT_CATEGORIES, ACCOUNT_COLUMNS, DATASETS, KEY, LABEL, QUOTE_COLUMNS, TRAIN
 from worthcast.functions.numbers import round_money
 from worthcast.models.trees import Ensemble
 from worthcast.operators.cleaning import PRODUCTION, CleaningPolicy, clean_accounts, fit_fill_values
-from worthcast.operators.columns import derive, null_non_finite, require_columns, stack
+from worthcast.operators.columns import derive, null_non_finite, present, require_columns, stack
 from worthcast.operators.encoding import CATEGORIES, MEASURES, fit_encodings
-from worthcast.operators.features import build_features, fill_inputs
+from worthcast.operators.features import Batch, add_derived_features, add_encoded_features
 from worthcast.operators.joins import attach_rollups
 from worthcast.operators.rollups import ACCOUNT_VALUE, TOTALS, account_totals, roll_up
-from worthcast.runtime import in_parallel, materialize
-from worthcast.sources.model_store import load_model
+from worthcast.runtime import in_parallel, materialize, materialize_columns
+from worthcast.sources.model_store import load_feature_order, load_model
 from worthcast.sources.workspace import Workspace
 
 
-def per_dataset(workspace: Workspace, build: Callable[[str], DataFrame], datasets: Sequence[str] = DATASETS) -> DataFrame:
+def per_dataset(
+    workspace: Workspace, build: Callable[[str], DataFrame], datasets: Sequence[str] = DATASETS
+) -> DataFrame:
     """Build a table for each dataset and stack them under a leading column `dataset`."""
     tables = in_parallel(workspace.spark, *(partial(build, dataset) for dataset in datasets))
     return stack(dict(zip(datasets, tables)), "dataset")
@@ -44,30 +47,35 @@ def raw_quotes(workspace: Workspace, dataset: str) -> DataFrame:
 
 
 def cleaned_accounts(
-    workspace: Workspace, dataset: str, policy: CleaningPolicy = PRODUCTION, accuracy: int | None = None
+    workspace: Workspace,
+    dataset: str,
+    policy: CleaningPolicy = PRODUCTION,
+    accuracy: int | None = None,
+    columns: Sequence[str] = ("*",),
 ) -> DataFrame:
-    """A dataset's accounts, cleaned with its own statistics."""
-    accounts = workspace.read(f"accounts_{dataset}")
-    regions, fills = in_parallel(workspace.spark, workspace.regions, lambda: fit_fill_values(accounts, policy, accuracy))
+    """A dataset's accounts, cleaned with its own statistics. Fewer `columns` need fewer of these."""
+    accounts = workspace.read(f"accounts_{dataset}").select(*columns)
+    regions, fills = in_parallel(
+        workspace.spark, workspace.regions, lambda: fit_fill_values(accounts, policy, accuracy)
+    )
     return clean_accounts(accounts, regions, policy, fills)
 
 
 def quoted_accounts(workspace: Workspace, dataset: str, policy: CleaningPolicy = PRODUCTION) -> DataFrame:
-    """A dataset's cleaned accounts with the rollups of their quotes."""
-    return attach_rollups(
-        *in_parallel(
-            workspace.spark,
-            lambda: cleaned_accounts(workspace, dataset, policy),
-            lambda: roll_up(raw_quotes(workspace, dataset)),
-        )
+    """A dataset's cleaned accounts with their rollups and derived features: all but the encoded columns."""
+    accounts, rollup = in_parallel(
+        workspace.spark,
+        lambda: cleaned_accounts(workspace, dataset, policy),
+        lambda: roll_up(raw_quotes(workspace, dataset)),
     )
+    return add_derived_features(attach_rollups(accounts, rollup))
 
 
 def encoding_inputs(workspace: Workspace) -> DataFrame:
     """Just the categories and measures of the training accounts, which need no full rollup."""
     accounts, premiums = in_parallel(
         workspace.spark,
-        lambda: cleaned_accounts(workspace, TRAIN),
+        lambda: cleaned_accounts(workspace, TRAIN, columns=(KEY, *ACCOUNT_CATEGORIES, "annual_revenue")),
         lambda: account_totals(raw_quotes(workspace, TRAIN), {"sum_premium": TOTALS["sum_premium"]}),
     )
     return attach_rollups(accounts, premiums).select(*CATEGORIES, *MEASURES)
@@ -75,47 +83,62 @@ def encoding_inputs(workspace: Workspace) -> DataFrame:
 
 def training_encodings(workspace: Workspace) -> DataFrame:
     """The encodings, fitted on the training tables."""
-    return materialize(fit_encodings(materialize(encoding_inputs(workspace))))
-
-
-def training_features(
-    workspace: Workspace, policy: CleaningPolicy = PRODUCTION, fallback: str | None = "median"
-) -> tuple[DataFrame, DataFrame]:
-    """The labelled feature table, and the encodings that were fitted for it."""
-    accounts = materialize(quoted_accounts(workspace, TRAIN, policy))
-    encodings = materialize(fit_encodings(accounts))
-    return build_features(accounts, encodings, training=True, fallback=fallback), encodings
-
-
-def scoring_features(workspace: Workspace) -> DataFrame:
-    """The feature table of the test batch."""
-    accounts, encodings = in_parallel(
-        workspace.spark, lambda: quoted_accounts(workspace, TEST), lambda: training_encodings(workspace)
-    )
-    return build_features(accounts, encodings, training=False)
-
-
-def feature_tables(workspace: Workspace) -> dict[str, DataFrame]:
-    """The feature tables of both datasets, from one fit of the encodings."""
-    (train, encodings), test = in_parallel(
-        workspace.spark, lambda: training_features(workspace), lambda: quoted_accounts(workspace, TEST)
+    return fit_encodings(materialize(encoding_inputs(workspace)))
+
+
+def feature_tables(
+    workspace: Workspace,
+    datasets: Sequence[str] = DATASETS,
+    policy: CleaningPolicy = PRODUCTION,
+    fallback: str | None = "median",
+) -> dict[str, DataFrame]:
+    """The feature tables of the datasets, from one fit of the encodings."""
+    built = batches(workspace, (), datasets, policy, fallback)
+    return {dataset: batch.features for dataset, batch in built.items()}
+
+
+def batches(
+    workspace: Workspace,
+    names: Sequence[str],
+    datasets: Sequence[str] = DATASETS,
+    policy: CleaningPolicy = PRODUCTION,
+    fallback: str | None = "median",
+) -> dict[str, Batch]:
+    """The feature tables of the datasets, ready to be given to a model with the inputs `names`."""
+    spark = workspace.spark
+
+    def accounts_of(dataset: str) -> DataFrame:
+        return materialize_columns(quoted_accounts(workspace, dataset, policy))
+
+    *tables, fitted = in_parallel(
+        spark,
+        *(partial(accounts_of, dataset) for dataset in datasets),
+        lambda: None if TRAIN in datasets else training_encodings(workspace),
     )
-    return {TRAIN: train, TEST: build_features(test, encodings, training=False)}
+    accounts = dict(zip(datasets, tables))
 
+    def encode_all() -> list[DataFrame]:
+        encodings = materialize(fit_encodings(accounts[TRAIN]) if fitted is None else fitted)
+        encode = partial(add_encoded_features, encodings=encodings, fallback=fallback)
+        return in_parallel(spark, *(partial(encode, accounts[name], training=name == TRAIN) for name in datasets))
 
-def model_and_features(workspace: Workspace, dataset: str) -> tuple[Ensemble, DataFrame]:
-    """The model in service and a dataset's materialized feature table."""
+    features, *medians = in_parallel(spark, encode_all, *(partial(unencoded_medians, table, names) for table in tables))
+    return {dataset: Batch(*parts) for dataset, *parts in zip(datasets, features, repeat(names), medians)}
 
-    def features() -> DataFrame:
-        return materialize(training_features(workspace)[0] if dataset == TRAIN else scoring_features(workspace))
 
-    model, table = in_parallel(workspace.spark, lambda: load_model(workspace), features)
-    return model, table
+def unencoded_medians(accounts: DataFrame, names: Sequence[str]) -> Mapping[str, float | None]:
+    """The medians of a batch, before it is encoded. A fallback leaves the encoded columns no gap to fill."""
+    return Batch.of(accounts, present(accounts, names)).medians
 
 
-def labelled_inputs(features: DataFrame, names: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """The filled inputs and the label of the accounts that have quotes. Gaps are filled from all accounts."""
-    return fill_inputs(features, names, [*keep, LABEL]).where(f"{LABEL} IS NOT NULL")
+def model_and_batch(workspace: Workspace, dataset: str) -> tuple[Ensemble, Batch]:
+    """The model in service, and a dataset ready to be given to it."""
+    model, built = in_parallel(
+        workspace.spark,
+        lambda: load_model(workspace),
+        lambda: batches(workspace, load_feature_order(workspace), [dataset]),
+    )
+    return model, built[dataset]
 
 
 def account_labels(workspace: Workspace) -> DataFrame:

@@ -16,8 +16,8 @@ FOCUS_FEATURE = "avg_x_nproducts"
 
 
 def _explained_batch(spark: SparkSession, data: Data) -> tuple[DataFrame, Sequence[str]]:
-    model, features = book.model_and_features(Workspace.of(spark, data), TEST)
-    return explanations.explain(features, model), model.features
+    model, batch = book.model_and_batch(Workspace.of(spark, data), TEST)
+    return explanations.explain(batch, model), model.features
 
 
 def feature_importances(spark: SparkSession, data: Data) -> DataFrame:

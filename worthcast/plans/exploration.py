@@ -12,7 +12,7 @@ from worthcast.operators.joins import attach_accounts, attach_rollups
 from worthcast.operators.quantiles import medians
 from worthcast.operators.ranking import rank_all
 from worthcast.operators.rollups import ACCOUNT_VALUE, TOTALS, account_totals
-from worthcast.plans.book import raw_accounts, raw_quotes
+from worthcast.plans.book import account_labels, raw_accounts, raw_quotes
 from worthcast.runtime import in_parallel, materialize
 from worthcast.sources.workspace import Data, Workspace
 
@@ -78,6 +78,11 @@ def describe_numeric_columns(spark: SparkSession, data: Data) -> DataFrame:
     return union_all(in_parallel(spark, describe_accounts, describe_outcomes))
 
 
+def describe_account_value(spark: SparkSession, data: Data) -> DataFrame:
+    """Summarize the label that models learn: the value of the listed training accounts that have quotes."""
+    return profiling.describe_numbers(account_labels(Workspace.of(spark, data)), [LABEL]).drop("column_name")
+
+
 def describe_text_columns(spark: SparkSession, data: Data) -> DataFrame:
     """Give the count, distinct count and commonest value of each text column of the training accounts."""
     return profiling.describe_texts(raw_accounts(Workspace.of(spark, data), TRAIN), (KEY, *ACCOUNT_CATEGORIES))

@@ -8,10 +8,10 @@ from worthcast.domain import ACCOUNT_CATEGORIES, DATASETS, KEY, LABEL, TRAIN
 from worthcast.functions.numbers import round_money
 from worthcast.functions.sql import double, listed, text
 from worthcast.operators import rollups, sampling
-from worthcast.operators.cleaning import clean_accounts, impute_headcount
-from worthcast.operators.columns import derive
+from worthcast.operators.cleaning import impute_headcount
+from worthcast.operators.columns import derive, stack
 from worthcast.operators.encoding import ENCODED_COLUMNS, STRATEGIES, apply_encodings, fallback_values
-from worthcast.operators.features import DERIVED_FEATURES, add_derived_features, align_features, fill_inputs
+from worthcast.operators.features import DERIVED_FEATURES
 from worthcast.operators.joins import attach_rollups
 from worthcast.plans import book
 from worthcast.runtime import in_parallel, materialize
@@ -29,18 +29,14 @@ def derived_features(spark: SparkSession, data: Data) -> DataFrame:
     """Derive the twelve ratios, logarithms and interactions for the accounts of both datasets."""
     workspace = Workspace.of(spark, data)
     accounts = book.per_dataset(workspace, partial(book.quoted_accounts, workspace))
-    return add_derived_features(accounts).selectExpr("dataset", KEY, *DERIVED_FEATURES)
+    return accounts.selectExpr("dataset", KEY, *DERIVED_FEATURES)
 
 
 def model_inputs(spark: SparkSession, data: Data) -> DataFrame:
     """Give the model's inputs for both datasets in model order, with gaps filled by each dataset's medians."""
     workspace = Workspace.of(spark, data)
-    names, tables = in_parallel(spark, lambda: load_feature_order(workspace), lambda: book.feature_tables(workspace))
-
-    def inputs(dataset: str) -> DataFrame:
-        return fill_inputs(materialize(align_features(tables[dataset], names)), names)
-
-    return book.per_dataset(workspace, inputs)
+    batches = book.batches(workspace, load_feature_order(workspace))
+    return stack({dataset: batch.inputs() for dataset, batch in batches.items()}, "dataset")
 
 
 def impute_headcount_cascade(spark: SparkSession, data: Data) -> DataFrame:
@@ -79,7 +75,7 @@ def premium_range_bins(spark: SparkSession, data: Data, range_bins: int = 10, lo
 def encoding_fallback_strategies(spark: SparkSession, data: Data) -> DataFrame:
     """Encode both datasets under each fallback for categories without an encoding: median, mean and zero."""
     workspace = Workspace.of(spark, data)
-    regions, encodings = in_parallel(spark, workspace.regions, lambda: book.training_encodings(workspace))
+    encodings = materialize(book.training_encodings(workspace))
 
     def variant(strategy: str, dataset: str) -> str:
         fallbacks = fallback_values(encodings, strategy, per_account=dataset == TRAIN)
@@ -87,10 +83,10 @@ def encoding_fallback_strategies(spark: SparkSession, data: Data) -> DataFrame:
         return listed([text(strategy), *values])
 
     def encode(dataset: str) -> DataFrame:
-        categories = book.raw_accounts(workspace, dataset).select(KEY, *ACCOUNT_CATEGORIES)
+        categories = partial(book.cleaned_accounts, workspace, dataset, columns=(KEY, *ACCOUNT_CATEGORIES))
         encoded, *variants = in_parallel(
             spark,
-            lambda: apply_encodings(clean_accounts(categories, regions), encodings),
+            lambda: apply_encodings(categories(), encodings),
             *(partial(variant, strategy, dataset) for strategy in STRATEGIES),
         )
         columns = listed(["strategy", *ENCODED_COLUMNS])

@@ -5,12 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from worthcast.domain import ACCOUNT_CATEGORIES, KEY, LABEL, TEST, TRAIN
 from worthcast.functions.sql import listed, text
 from worthcast.operators import audits, profiling, uploads
-from worthcast.operators.cleaning import RESEARCH, clean_accounts
+from worthcast.operators.cleaning import RESEARCH
 from worthcast.operators.encoding import CATEGORIES
 from worthcast.operators.features import align_features, candidate_inputs
 from worthcast.operators.requests import check_requests
 from worthcast.plans import book
-from worthcast.runtime import in_parallel, materialize
+from worthcast.runtime import in_parallel
 from worthcast.sources.model_store import load_feature_order
 from worthcast.sources.workspace import Data, Workspace
 
@@ -45,17 +45,18 @@ def cleaning_variant_skew(spark: SparkSession, data: Data) -> DataFrame:
 def unseen_categories(spark: SparkSession, data: Data) -> DataFrame:
     """List the cleaned categories of the test batch that training never saw, and that get a fallback encoding."""
     workspace = Workspace.of(spark, data)
-    regions = workspace.regions()
-    train, test = (book.raw_accounts(workspace, dataset).select(*ACCOUNT_CATEGORIES) for dataset in (TRAIN, TEST))
     known, batch, batch_size = in_parallel(
-        spark, lambda: clean_accounts(train, regions), lambda: clean_accounts(test, regions), test.count
+        spark,
+        lambda: book.cleaned_accounts(workspace, TRAIN, columns=ACCOUNT_CATEGORIES),
+        lambda: book.cleaned_accounts(workspace, TEST, columns=ACCOUNT_CATEGORIES),
+        lambda: workspace.read("accounts_test").count(),
     )
     return audits.new_categories(known, batch, CATEGORIES, batch_size)
 
 
 def feature_table_profile(spark: SparkSession, data: Data) -> DataFrame:
     """Give the type, role and fill of every column of the training feature table."""
-    features, _ = book.training_features(Workspace.of(spark, data))
+    features = book.feature_tables(Workspace.of(spark, data), [TRAIN])[TRAIN]
     role = f"""CASE
         WHEN column_name = {text(KEY)} THEN 'key'
         WHEN column_name = {text(LABEL)} THEN 'label'
@@ -70,12 +71,7 @@ def train_test_feature_shift(spark: SparkSession, data: Data) -> DataFrame:
     """Compare every model input between the training accounts and the batch to be scored."""
     workspace = Workspace.of(spark, data)
     names, tables = in_parallel(spark, lambda: load_feature_order(workspace), lambda: book.feature_tables(workspace))
-    train, test = in_parallel(
-        spark,
-        lambda: materialize(align_features(tables[TRAIN], names).drop(KEY)),
-        lambda: materialize(align_features(tables[TEST], names).drop(KEY)),
-    )
-    return profiling.feature_shift(train, test, names)
+    return profiling.feature_shift(align_features(tables[TRAIN], names), align_features(tables[TEST], names), names)
 
 
 def validate_input_files(spark: SparkSession, data: Data) -> DataFrame:

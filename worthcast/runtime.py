@@ -11,6 +11,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from worthcast.errors import TooLargeError, WorthcastError
+from worthcast.sources.files import Files
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
@@ -21,6 +22,7 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
@@ -58,6 +60,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_columns(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, but as Parquet: for wide tables of which most readers need a few columns.
+
+    The table gets a new folder of its own, which is removed when the application ends.
+    """
+    spark = rows.sparkSession
+    folder = Files(spark).scratch_folder(shared_folder(spark))
+    rows.write.mode("append").parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 def collect_bounded(rows: DataFrame, limit: int, what: str) -> pa.Table:
     """Fetch a table that must not grow with the data, and fail if it has more than `limit` rows."""
     table = rows.limit(limit + 1).toArrow()

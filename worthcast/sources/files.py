@@ -1,5 +1,6 @@
 """Small files and listings on any file system that Spark can reach."""
 
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import NamedTuple
@@ -67,12 +68,21 @@ class Files:
         finally:
             stream.close()
 
-    @contextmanager
-    def temporary_marker(self, path: str) -> Iterator[None]:
-        """Create an empty file where none exists, and take that file away again afterwards."""
+    def scratch_folder(self, parent: str) -> str:
+        """Make a folder with a new name below `parent`. That folder goes when the application ends."""
+        path = f"{parent}/scratch-{uuid.uuid4().hex}"
         system, location = self._locate(path)
+        system.mkdirs(location)
+        system.deleteOnExit(location)
+        return path
+
+    @contextmanager
+    def scratch_file(self, parent: str) -> Iterator[str]:
+        """Make an empty file with a new name below `parent`, give its name, and remove that file afterwards."""
+        name = uuid.uuid4().hex
+        system, location = self._locate(f"{parent}/{name}")
         system.create(location, False).close()
         try:
-            yield
+            yield name
         finally:
             system.delete(location, False)

@@ -1,7 +1,6 @@
 """Mutual exclusion between runs that share a folder."""
 
 import threading
-import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -17,20 +16,19 @@ def exclusive_run(files: Files, folder: str, lease_seconds: float = 120) -> Iter
     other. It renews the claim while it works. The claim of a run that was killed is ignored once it is
     `lease_seconds` older than the new one, by the file system's clock, so nobody has to clear it.
     """
-    name = f"claim-{uuid.uuid4().hex}"
     finished = threading.Event()
 
-    def renew() -> None:
+    def renew(name: str) -> None:
         while not finished.wait(lease_seconds / 4):
             files.write_text(f"{folder}/{name}")
 
-    with files.temporary_marker(f"{folder}/{name}"):
-        claims = {entry.path.rpartition("/")[2]: entry.modified for entry in files.glob(f"{folder}/claim-*")}
+    with files.scratch_file(folder) as name:
+        claims = {entry.path.rpartition("/")[2]: entry.modified for entry in files.glob(f"{folder}/*")}
         now = claims.pop(name)
         if any(now - renewed < lease_seconds for renewed in claims.values()):
             raise RunInProgressError(f"Another run holds the lease in {folder}")
 
-        renewal = threading.Thread(target=renew, daemon=True)
+        renewal = threading.Thread(target=renew, args=(name,), daemon=True)
         renewal.start()
         try:
             yield

@@ -6,8 +6,9 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from worthcast.domain import ACCOUNT_COLUMNS, LABELLED_QUOTE_COLUMNS, REGION_STATES, REQUEST_COLUMNS
+from worthcast.domain import ACCOUNT_COLUMNS, QUOTE_COLUMNS, REGION_STATES, REQUEST_COLUMNS
 from worthcast.errors import MissingInputError
+from worthcast.functions.csv_text import FLAG
 from worthcast.functions.sql import schema_of
 from worthcast.runtime import collect_bounded, fresh_folder, in_parallel
 from worthcast.sources.csv import read_csv, write_csv
@@ -15,7 +16,8 @@ from worthcast.sources.files import Files
 
 logger = logging.getLogger(__name__)
 
-_CSV_TYPES = {**ACCOUNT_COLUMNS, **LABELLED_QUOTE_COLUMNS, **REQUEST_COLUMNS, "region": "string", "category": "string"}
+_CSV_TYPES = {**ACCOUNT_COLUMNS, **QUOTE_COLUMNS, **REQUEST_COLUMNS, "convert": FLAG}
+_CSV_TYPES |= {"region": "string", "category": "string", "accounts": "bigint"}
 _MAX_STATES = 10_000
 
 

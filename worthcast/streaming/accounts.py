@@ -7,16 +7,16 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from worthcast.domain import ACCOUNT_COLUMNS, KEY, LABEL, TEST, TRAIN
-from worthcast.jobs.features import load_encodings
-from worthcast.operators.cleaning import FillValues, clean_accounts, fit_fill_values, impute_constant
+from worthcast.operators.cleaning import FillValues, clean_accounts, fit_fill_values
+from worthcast.operators.columns import present
 from worthcast.operators.encoding import apply_encodings, fallback_values, fit_encodings
-from worthcast.operators.features import add_derived_features, align_features, build_features
+from worthcast.operators.features import Batch, add_derived_features
 from worthcast.operators.joins import attach_rollups
 from worthcast.operators.quantiles import column_medians
 from worthcast.operators.rollups import roll_up
-from worthcast.operators.scoring import score_inputs
+from worthcast.operators.scoring import score_batch
 from worthcast.plans import book
-from worthcast.runtime import in_parallel, materialize
+from worthcast.runtime import in_parallel, materialize_columns
 from worthcast.sources.model_store import load_feature_order, load_model
 from worthcast.sources.workspace import Data, Workspace
 from worthcast.streaming.sinks import run_stream
@@ -40,8 +40,9 @@ def freeze_training_values(workspace: Workspace, features: Sequence[str]) -> Fro
         workspace.files.write_text(path, json.dumps(_store_training_tables(workspace, features), indent=2))
     constants = json.loads(workspace.files.read_text(path))
     peer_medians = workspace.read_output("frozen_peer_medians", made_by="score_accounts_stream")
+    encodings = workspace.read_output("frozen_encodings", made_by="score_accounts_stream")
     fills = FillValues(constants["modes"], peer_medians, constants["overall_medians"])
-    return FrozenValues(fills, load_encodings(workspace), constants["inputs"])
+    return FrozenValues(fills, encodings, constants["inputs"])
 
 
 def _store_training_tables(workspace: Workspace, features: Sequence[str]) -> dict:
@@ -50,21 +51,20 @@ def _store_training_tables(workspace: Workspace, features: Sequence[str]) -> dic
     fills, regions, rollup = in_parallel(
         spark, lambda: fit_fill_values(raw), workspace.regions, lambda: roll_up(book.raw_quotes(workspace, TRAIN))
     )
-    accounts = materialize(attach_rollups(clean_accounts(raw, regions, fills=fills), rollup))
-    encodings = workspace.write("encodings", fit_encodings(accounts))
+    quoted = attach_rollups(clean_accounts(raw, regions, fills=fills), rollup)
+    accounts = materialize_columns(add_derived_features(quoted))
 
-    def input_medians() -> dict:
-        inputs = align_features(build_features(accounts, encodings, training=True), features)
-        return column_medians(materialize(inputs.drop(KEY)), features)
+    def encoding_fallbacks() -> Mapping[str, float | None]:
+        encodings = workspace.write("frozen_encodings", fit_encodings(accounts))
+        return fallback_values(encodings, "median", per_account=False)
 
     medians, fallbacks, _ = in_parallel(
         spark,
-        input_medians,
-        lambda: fallback_values(encodings, "median", per_account=False),
+        lambda: column_medians(accounts, present(accounts, features)),
+        encoding_fallbacks,
         lambda: workspace.write("frozen_peer_medians", fills.peer_medians),
     )
-    inputs = medians | {name: value for name, value in fallbacks.items() if value is not None}
-    return {"modes": fills.modes, "overall_medians": fills.overall_medians, "inputs": inputs}
+    return {"modes": fills.modes, "overall_medians": fills.overall_medians, "inputs": {**medians, **fallbacks}}
 
 
 def score_accounts_stream(
@@ -88,8 +88,8 @@ def score_accounts_stream(
     def score(batch: DataFrame, batch_id: int) -> None:
         quoted = attach_rollups(clean_accounts(batch, regions, fills=frozen.fills), rollup)
         features = apply_encodings(add_derived_features(quoted), frozen.encodings)
-        inputs = impute_constant(align_features(features, model.features), frozen.inputs)
-        score_inputs(inputs, model).write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+        predictions = score_batch(Batch(features, model.features, frozen.inputs), model)
+        predictions.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
 
     run_stream(workspace, accounts.writeStream.foreachBatch(score), _OUTPUT, interval)
     schema = f"{KEY} string, {LABEL} double"
