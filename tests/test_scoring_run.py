@@ -41,7 +41,7 @@ def run_with_failures(spark, workspace, **failures) -> list[str]:
     """Run the scoring run, and return the stages that it called."""
     calls = []
     with pytest.MonkeyPatch.context() as patch:
-        for name in ("store_encodings", "store_cleaned_accounts", "store_feature_table", "store_predictions"):
+        for name in ("store_cleaned_accounts", "store_feature_table", "store_predictions"):
             patch.setattr(scoring_run, name, failing(getattr(scoring_run, name), failures.get(name, 0), calls))
         scoring_run.batch_scoring_run(spark, workspace)
     return calls
@@ -56,6 +56,7 @@ def test_a_run_retries_resumes_and_notices_new_input(spark, sample_dir, tmp_path
         run_with_failures(spark, workspace, store_cleaned_accounts=1, store_feature_table=2)
     assert run_with_failures(spark, workspace) == ["store_feature_table", "store_predictions"]
     assert_same_rows(spark.read.parquet(f"{tmp_path}/out/run_summary"), run_sql(folder, RUN_SUMMARY))
+    os.remove(f"{folder}/quotes_train.parquet")
     assert run_with_failures(spark, workspace) == []
 
     os.utime(f"{folder}/quotes_test.parquet")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from worthcast.domain import LABEL, TEST
 from worthcast.errors import ValidationError
 from worthcast.functions.numbers import parse_decimal
-from worthcast.jobs.features import store_encodings, store_feature_table
+from worthcast.jobs.features import ensure_encodings, has_encodings, store_feature_table
 from worthcast.jobs.prediction import describe_summary, store_predictions
 from worthcast.jobs.preparation import store_cleaned_accounts
 from worthcast.operators.columns import derive, present
@@ -36,9 +36,7 @@ def batch_scoring_run(spark: SparkSession, data: Data, strict: bool = False) ->
     """
     workspace = Workspace.of(spark, data)
     accounts, quotes = workspace.input_path("accounts_test"), workspace.input_path("quotes_test")
-    encodings = workspace.output_path("encodings")
-    has_encodings = workspace.files.exists(f"{encodings}/_SUCCESS")
-    training = [] if has_encodings else [workspace.input_path(name) for name in ("accounts_train", "quotes_train")]
+    training = () if has_encodings(workspace) else map(workspace.input_path, ("accounts_train", "quotes_train"))
     workspace.require(accounts, quotes, *model_paths(workspace), *training)
 
     with exclusive_run(workspace.files, workspace.output_path("_lease")):
@@ -46,12 +44,12 @@ def batch_scoring_run(spark: SparkSession, data: Data, strict: bool = False) ->
         model, *_ = in_parallel(
             spark,
             lambda: _retry_once("model", lambda: load_model(workspace)),
-            lambda: has_encodings or _retry_once("encodings", lambda: store_encodings(workspace)),
+            lambda: _retry_once("encodings", lambda: ensure_encodings(workspace)),
             lambda: _run_stage(
                 workspace, "cleaned_accounts_test", cleaning_inputs, lambda: store_cleaned_accounts(workspace, TEST)
             ),
         )
-        feature_inputs = [workspace.output_path("cleaned_accounts_test"), quotes, encodings]
+        feature_inputs = [workspace.output_path("cleaned_accounts_test"), quotes, workspace.output_path("encodings")]
         _run_stage(workspace, "features_test", feature_inputs, lambda: store_feature_table(workspace, TEST))
         scoring_inputs = [workspace.output_path("features_test"), *model_paths(workspace)]
         _run_stage(workspace, "predictions", scoring_inputs, lambda: store_predictions(workspace, model))

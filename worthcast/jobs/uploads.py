@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from worthcast.domain import ACCOUNT_COLUMNS, KEY, LABEL, QUOTE_COLUMNS, TEST
 from worthcast.functions.sql import listed
+from worthcast.jobs.features import ensure_encodings
 from worthcast.jobs.prediction import report_predictions
 from worthcast.operators import uploads
 from worthcast.operators.cleaning import clean_accounts
@@ -32,7 +33,7 @@ _UPLOADED_QUOTES = {"uploaded_quotes": "count(export_id)"}
 
 
 def _ingest(workspace: Workspace, kind: str) -> DataFrame:
-    files = workspace.read("upload_files").select("file_id", "kind", "content")
+    files = workspace.read_texts("upload_files").select("file_id", "kind", "content")
     records, _ = in_parallel(
         workspace.spark,
         lambda: workspace.write(f"ingested_{kind}", uploads.read_records(files, kind)),
@@ -57,13 +58,14 @@ def pending_deliveries(workspace: Workspace, kind: str, count: int) -> Iterator[
     A delivery enters the ledger when the caller comes back for the next one.
     """
     ledger = workspace.output_path(f"merged_{kind}_files")
-    files = workspace.read("upload_files").where(F.col("kind") == kind)
+    files = workspace.read_texts("upload_files").where(F.col("kind") == kind)
     if workspace.files.exists(ledger):
         files = files.join(workspace.spark.read.schema("file_id bigint").parquet(ledger), "file_id", "left_anti")
 
-    (last_ids,) = files.select(F.percentile_approx("file_id", [(part + 1) / count for part in range(count)])).first()
+    ends = F.percentile_approx("file_id", [(part + 1) / count for part in range(count)])
+    first, last_ids = files.select(F.min("file_id"), ends).first()
     for last in sorted(set(last_ids or ())):
-        delivery, files = files.where(f"file_id <= {last}L"), files.where(f"file_id > {last}L")
+        delivery, first = files.where(f"file_id BETWEEN {first}L AND {last}L"), last + 1
         yield delivery
         delivery.select("file_id").write.mode("append").parquet(ledger)
 
@@ -163,7 +165,7 @@ def rescore_after_uploads(spark: SparkSession, data: Data, deliveries: int = 1)
     model, encodings, original, updated = in_parallel(
         spark,
         lambda: load_model(workspace),
-        lambda: materialize(book.training_encodings(workspace)),
+        lambda: ensure_encodings(workspace),
         lambda: materialize_columns(book.quoted_accounts(workspace, TEST)),
         lambda: materialize_columns(updated_accounts()),
     )

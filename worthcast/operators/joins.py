@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from worthcast.domain import KEY
 from worthcast.operators.columns import null_non_finite
-from worthcast.operators.skew import lookup
+from worthcast.operators.skew import salted_join
 
 
 def attach_rollups(accounts: DataFrame, *rollups: DataFrame) -> DataFrame:
@@ -20,4 +20,4 @@ def attach_rollups(accounts: DataFrame, *rollups: DataFrame) -> DataFrame:
 
 def attach_accounts(quotes: DataFrame, accounts: DataFrame, how: str = "left") -> DataFrame:
     """Give each quote the attributes of its account, however many quotes one account has."""
-    return null_non_finite(lookup(quotes, accounts, [KEY], how))
+    return null_non_finite(salted_join(quotes, accounts, [KEY], how))

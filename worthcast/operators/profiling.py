@@ -5,12 +5,12 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from worthcast.domain import TEST, TRAIN
 from worthcast.functions.numbers import money_sum, varies
 from worthcast.functions.sql import listed, named, quoted, text
 from worthcast.operators.columns import melt, stack, union_all
-from worthcast.operators.quantiles import MEDIAN, QUARTILES, medians, quantiles
+from worthcast.operators.quantiles import QUARTILES, medians, quantiles
 from worthcast.operators.ranking import rank_all, rank_few, top
-from worthcast.runtime import in_parallel
 
 
 def count_keys(tables: Mapping[str, DataFrame], key: str) -> DataFrame:
@@ -129,24 +129,24 @@ def preview(rows: DataFrame, order: Sequence[str], n: int = 5) -> DataFrame:
 
 def feature_shift(train: DataFrame, test: DataFrame, features: Sequence[str]) -> DataFrame:
     """Gaps, mean and median of each feature in both tables, and the move of the mean in training deviations."""
-    shared = {"null_share": "avg(int({0} IS NULL))", "mean": "avg({0})"}
-    spread = {"std": f"CASE WHEN {varies('{0}')} THEN stddev_samp({{0}}) END"}
-    before, after = in_parallel(
-        train.sparkSession,
-        lambda: per_column(train, features, shared | spread, MEDIAN).alias("train"),
-        lambda: per_column(test, features, shared, MEDIAN).alias("test"),
-    )
-    return before.join(after, "column_name").selectExpr(
-        "column_name AS feature",
-        "train.null_share AS train_null_share",
-        "test.null_share AS test_null_share",
-        "train.mean AS train_mean",
-        "test.mean AS test_mean",
-        "train.quantiles[0] AS train_median",
-        "test.quantiles[0] AS test_median",
-        "try_divide(test.mean - train.mean, train.std) AS mean_shift",
+    both = stack({TRAIN: train, TEST: test}, "dataset")
+    cells = both.selectExpr("dataset", f"posexplode(array({listed(map(quoted, features))})) AS (slot, value)")
+    statistics = {
+        "null_share": "avg(int(value IS NULL))",
+        "mean": "avg(value)",
+        "std": f"CASE WHEN {varies('value')} THEN stddev_samp(value) END",
+    }
+    described = medians(cells, ["dataset", "slot"], ["value"], statistics).selectExpr(
+        "*", "value AS median", f"array({listed(map(text, features))})[slot] AS column_name"
     )
 
+    def of(dataset: str, statistic: str) -> str:
+        return f"max({statistic}) FILTER (WHERE dataset = {text(dataset)})"
+
+    columns = {f"{side}_{name}": of(side, name) for name in ("null_share", "mean", "median") for side in (TRAIN, TEST)}
+    columns["mean_shift"] = f"try_divide({of(TEST, 'mean')} - {of(TRAIN, 'mean')}, {of(TRAIN, 'std')})"
+    return _with_every_column(described, features).groupBy(F.col("column_name").alias("feature")).agg(*named(columns))
+
 
 def _with_every_column(counts: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Add an empty row per column, so that a column without values still forms a group."""

@@ -20,7 +20,6 @@ MAX_BROADCAST_BYTES = "spark.worthcast.maxBroadcastBytes"
 MAX_HOT_KEYS = 2_000
 # Rows that a group at the size limit is expected to leave in the sample. It is called hot from half as many.
 _SAMPLED_AT_LIMIT = 200
-_MAX_SALTS = 1_024
 _BYTES_PER_FIELD = 16
 
 
@@ -66,27 +65,38 @@ def lookup(
 ) -> DataFrame:
     """Give each row the other columns of its match in `table`, which has one row per key.
 
-    The table is measured, unless the caller already has, and broadcast if it is small. Otherwise
-    both sides are shuffled, and the rows of each hot key are spread over many tasks.
+    The table is measured, unless the caller already has. A small one is broadcast, and any other goes
+    through `salted_join`.
     """
     if table_bytes is None:
         table_bytes = table.selectExpr(total_bytes(table)).first()[0]
-    added = [name for name in table.columns if name not in keys]
-    result = [*(f"l.{quoted(name)}" for name in rows.columns), *(f"r.{quoted(name)}" for name in added)]
-
     if fits_broadcast(rows.sparkSession, table_bytes):
-        table = F.broadcast(table)
-    elif hashes := _hot_key_hashes(rows, keys):
-        salts = min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MAX_SALTS)
-        spread = f"if({_has_hash(keys, hashes)}, {salts}, 1)"
-        # Salting by input partition also separates identical rows, and gives the same salt on a retry.
-        rows = rows.withColumn("_salt", F.expr(f"spark_partition_id() % {spread}"))
-        table = table.withColumn("_salt", F.expr(f"explode(sequence(0, {spread} - 1))"))
-        keys = [*keys, "_salt"]
+        return _join(rows, F.broadcast(table), keys, how, match_nulls)
+    return salted_join(rows, table, keys, how, match_nulls=match_nulls)
+
+
+def salted_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", *, match_nulls: bool = False
+) -> DataFrame:
+    """The `lookup` for a table that grows with the data: the rows of each hot key are spread over many tasks."""
+    hashes = _hot_key_hashes(rows, keys)
+    if not hashes:
+        return _join(rows, table, keys, how, match_nulls)
+
+    spark = rows.sparkSession
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    spread = f"if({_has_hash(keys, hashes)}, {tasks}, 1)"
+    # Salting by input partition also separates identical rows, and gives the same salt on a retry.
+    rows = rows.withColumn("_salt", F.expr(f"spark_partition_id() % {spread}"))
+    table = table.withColumn("_salt", F.expr(f"explode(sequence(0, {spread} - 1))"))
+    return _join(rows, table, [*keys, "_salt"], how, match_nulls).drop("_salt")
+
 
+def _join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, match_nulls: bool) -> DataFrame:
     equal = "<=>" if match_nulls else "="
     matches = " AND ".join(f"l.{quoted(key)} {equal} r.{quoted(key)}" for key in keys)
-    return rows.alias("l").join(table.alias("r"), F.expr(matches), how).selectExpr(*result)
+    added = (f"r.{quoted(name)}" for name in table.columns if name not in keys)
+    return rows.alias("l").join(table.alias("r"), F.expr(matches), how).selectExpr("l.*", *added)
 
 
 def _key_hash(keys: Sequence[str]) -> str:

@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from worthcast.domain import ACCOUNT_CATEGORIES, KEY, LABEL, TEST, TRAIN
+from worthcast.domain import ACCOUNT_CATEGORIES, ACCOUNT_COLUMNS, KEY, LABEL, TEST, TRAIN
 from worthcast.functions.sql import listed, text
 from worthcast.operators import audits, profiling, uploads
-from worthcast.operators.cleaning import RESEARCH
+from worthcast.operators.cleaning import PRODUCTION, RESEARCH, CleaningPolicy, clean_accounts, fit_fill_values
 from worthcast.operators.encoding import CATEGORIES
 from worthcast.operators.features import align_features, candidate_inputs
 from worthcast.operators.requests import check_requests
@@ -32,13 +32,18 @@ def imputation_audit(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def cleaning_variant_skew(spark: SparkSession, data: Data) -> DataFrame:
-    """List the cells of the training accounts on which production and research cleaning disagree."""
+    """List the cells of the training accounts on which production and research cleaning disagree.
+
+    The two differ only in how they fill gaps, so complete accounts count for the statistics but need no comparing.
+    """
     workspace = Workspace.of(spark, data)
-    production, research = in_parallel(
-        spark,
-        lambda: book.cleaned_accounts(workspace, TRAIN),
-        lambda: book.cleaned_accounts(workspace, TRAIN, RESEARCH),
-    )
+    accounts, regions = book.raw_accounts(workspace, TRAIN), workspace.regions()
+    incomplete = accounts.where(" OR ".join(f"{name} IS NULL" for name in ACCOUNT_COLUMNS))
+
+    def clean(policy: CleaningPolicy) -> DataFrame:
+        return clean_accounts(incomplete, regions, policy, fit_fill_values(accounts, policy))
+
+    production, research = in_parallel(spark, lambda: clean(PRODUCTION), lambda: clean(RESEARCH))
     return audits.differing_cells({"production": production, "research": research})
 
 
@@ -76,16 +81,16 @@ def train_test_feature_shift(spark: SparkSession, data: Data) -> DataFrame:
 
 def validate_input_files(spark: SparkSession, data: Data) -> DataFrame:
     """Check every uploaded file for its required columns, and count its records of the wrong length."""
-    return uploads.check_files(Workspace.of(spark, data).read("upload_files"))
+    return uploads.check_files(Workspace.of(spark, data).read_texts("upload_files"))
 
 
 def infer_file_schemas(spark: SparkSession, data: Data) -> DataFrame:
     """Infer the column types of every uploaded file, which shows the number columns that a stray value spoils."""
-    return uploads.infer_types(Workspace.of(spark, data).read("upload_files"))
+    return uploads.infer_types(Workspace.of(spark, data).read_texts("upload_files"))
 
 
 def validate_requests(spark: SparkSession, data: Data) -> DataFrame:
     """Check each logged request against the model's features, and name those that it lacks."""
     workspace = Workspace.of(spark, data)
-    checked = check_requests(workspace.read("scoring_requests"), load_feature_order(workspace))
+    checked = check_requests(workspace.read_texts("scoring_requests"), load_feature_order(workspace))
     return checked.select("request_id", "verdict", "missing").distinct()

@@ -41,6 +41,11 @@ class Files:
             for found in system.globStatus(location) or ()
         ]
 
+    def size(self, path: str) -> int:
+        """The bytes of the file at `path`, or of all files below it."""
+        system, location = self._locate(path)
+        return system.getContentSummary(location).getLength()
+
     def fingerprint(self, path: str) -> str:
         """A text that changes when the file or folder at `path` is written again."""
         system, location = self._locate(path)

@@ -19,6 +19,7 @@ logger = logging.getLogger(__name__)
 _CSV_TYPES = {**ACCOUNT_COLUMNS, **QUOTE_COLUMNS, **REQUEST_COLUMNS, "convert": FLAG}
 _CSV_TYPES |= {"region": "string", "category": "string", "accounts": "bigint"}
 _MAX_STATES = 10_000
+_ROW_GROUP_BYTES = 64 << 20
 
 
 class Workspace:
@@ -67,6 +68,15 @@ class Workspace:
         """An input table."""
         return self.read_path(self.input_path(name))
 
+    def read_texts(self, name: str) -> DataFrame:
+        """An input table whose rows are costly to parse.
+
+        A small table may be a single row group, and so a single task; it is dealt out to all cores.
+        A large one has enough parts of its own, and is not shuffled.
+        """
+        rows, cores = self.read(name), self.spark.sparkContext.defaultParallelism
+        return rows.repartition(cores) if self.files.size(self.input_path(name)) < cores * _ROW_GROUP_BYTES else rows
+
     def read_output(self, name: str, made_by: str) -> DataFrame:
         """A table that the job `made_by` has stored."""
         return self.read_path(self.output_path(name), f"Run {made_by} first.")

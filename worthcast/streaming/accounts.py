@@ -15,6 +15,7 @@ from worthcast.operators.joins import attach_rollups
 from worthcast.operators.quantiles import column_medians
 from worthcast.operators.rollups import roll_up
 from worthcast.operators.scoring import score_batch
+from worthcast.operators.skew import lookup
 from worthcast.plans import book
 from worthcast.runtime import in_parallel, materialize_columns
 from worthcast.sources.model_store import load_feature_order, load_model
@@ -72,7 +73,8 @@ def score_accounts_stream(
 ) -> DataFrame:
     """Score test accounts as they arrive, filling every gap from training so that no batch sways a prediction.
 
-    Each micro-batch owns one folder of the stored table, which a replay simply writes again.
+    A micro-batch picks its own rows from the quote rollup, so that table is not shuffled again and again.
+    Each batch owns one folder of the stored predictions, which a replay simply writes again.
     """
     workspace = Workspace.of(spark, data)
     accounts = workspace.read_stream("accounts_test", ACCOUNT_COLUMNS, files_per_batch)
@@ -86,7 +88,8 @@ def score_accounts_stream(
     path = workspace.output_path(_OUTPUT)
 
     def score(batch: DataFrame, batch_id: int) -> None:
-        quoted = attach_rollups(clean_accounts(batch, regions, fills=frozen.fills), rollup)
+        own_rollup = lookup(rollup, batch.select(KEY).distinct(), [KEY], "inner")
+        quoted = attach_rollups(clean_accounts(batch, regions, fills=frozen.fills), own_rollup)
         features = apply_encodings(add_derived_features(quoted), frozen.encodings)
         predictions = score_batch(Batch(features, model.features, frozen.inputs), model)
         predictions.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")

@@ -1,13 +1,36 @@
 """Running a stream into a stored table so that a restart loses and doubles nothing."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from worthcast.sources.keyed_table import KeyedTable
 from worthcast.sources.workspace import Workspace
 
+# State has a row per request or per account and never expires, so it belongs on disk and not in the heap.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
+
+@contextmanager
+def _unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for a while, those settings on which the session has no opinion. A stream copies them as it starts."""
+    open_settings = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in open_settings:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in open_settings:
+            spark.conf.unset(name)
+
 
 def run_stream(workspace: Workspace, writer: DataStreamWriter, output: str, interval: str | None) -> None:
     """Run until the input is used up or, with an `interval` such as "1 minute", until stopped.
@@ -15,7 +38,9 @@ def run_stream(workspace: Workspace, writer: DataStreamWriter, output: str, inte
     Progress is saved in the output `<output>_progress`, which belongs with the table and moves with it.
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    query = writer.option("checkpointLocation", workspace.output_path(f"{output}_progress")).trigger(**trigger).start()
+    writer = writer.option("checkpointLocation", workspace.output_path(f"{output}_progress")).trigger(**trigger)
+    with _unless_set(workspace.spark, _STATE_SETTINGS):
+        query = writer.start()
     try:
         query.awaitTermination()
     finally:
