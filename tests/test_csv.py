@@ -27,6 +27,7 @@ def test_any_text_and_number_survives(spark, tmp_path):
     table = spark.createDataFrame(rows, "first string, x double, last string")
     write_csv(table, str(tmp_path / "out"))
     written = read_written_csv(spark, str(tmp_path / "out"))
+    assert_same_rows(written.drop("x"), table.drop("x"))
     assert_same_rows(apply_types(written, dict(table.dtypes)), without_marks(rows))
 
 

@@ -24,18 +24,18 @@ def names(spark):
 
 def test_a_hot_key_is_found_from_a_sample(spark):
     rows = spark.range(900_000).selectExpr("if(id % 3 = 0, -1, id) AS key")
-    ordinary, hot = skew.split_hot_groups(rows, ["key"])
-    assert (ordinary.count(), hot.count()) == (600_000, 300_000)
+    ordinary, hot, hot_groups = skew.split_hot_groups(rows, ["key"])
+    assert (ordinary.count(), hot.count(), hot_groups) == (600_000, 300_000, 1)
 
 
 def test_without_a_hot_key_the_rows_stay_together(spark):
     rows = spark.range(900_000)
-    assert skew.split_hot_groups(rows, ["id"]) == (rows, None)
+    assert skew.split_hot_groups(rows, ["id"]) == (rows, None, 0)
 
 
 def test_with_too_many_hot_keys_to_list_all_rows_count_as_hot(facts, cramped, monkeypatch):
     monkeypatch.setattr(skew, "MAX_HOT_KEYS", 1)
-    assert skew.split_hot_groups(facts, ["key"]) == (None, facts)
+    assert skew.split_hot_groups(facts, ["key"]) == (None, facts, 1)
 
 
 @pytest.mark.parametrize("how", ["left", "inner"])
@@ -53,6 +53,13 @@ def test_a_small_table_is_broadcast(spark, facts, names):
         assert "BroadcastHashJoin" in plan_of(skew.lookup(facts, names, ["key"]))
 
 
+def test_of_a_larger_table_only_the_hot_entries_are_broadcast(spark, facts, names, cramped):
+    with settings(spark, {skew.MAX_BROADCAST_BYTES: 100}):
+        joined = skew.lookup(facts, names, ["key"])
+    assert (plan_of(joined).count("BroadcastHashJoin"), plan_of(joined).count("SortMergeJoin")) == (1, 1)
+    assert_same_rows(joined, facts.join(names, "key", "left"))
+
+
 def test_a_large_table_is_shuffled_and_hot_keys_reach_many_tasks(spark, facts, names, cramped):
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         joined = skew.lookup(facts, names, ["key"])

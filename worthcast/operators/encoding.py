@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from worthcast.functions.sql import listed, named, text
 from worthcast.operators.columns import melt
-from worthcast.operators.quantiles import medians, weighted_medians
+from worthcast.operators.quantiles import MEDIAN, medians, weighted_quantiles
 from worthcast.operators.skew import lookup, total_bytes
 
 
@@ -95,7 +95,8 @@ def fallback_values(encodings: DataFrame, strategy: str, *, per_account: bool) -
         mean = "sum(value * accounts) / sum(accounts)" if per_account else "avg(value)"
         statistics = known.groupBy("encoding").agg(F.expr(mean))
     elif per_account:
-        statistics = weighted_medians(known, ["encoding"], "value", "accounts")
+        statistics = weighted_quantiles(known, ["encoding"], "value", "accounts", MEDIAN)
+        statistics = statistics.selectExpr("encoding", "value[0]")
     else:
         statistics = medians(known, ["encoding"], ["value"])
     values = dict(statistics.collect())

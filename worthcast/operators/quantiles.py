@@ -22,7 +22,6 @@ from worthcast.runtime import materialize
 MEDIAN = (Fraction(1, 2),)
 QUARTILES = (Fraction(1, 4), Fraction(1, 2), Fraction(3, 4))
 
-_FIRST_CELL_BITS = 8
 _CELLS_PER_SPAN = 4_096
 
 
@@ -46,12 +45,12 @@ def quantiles(
         sketches = {name: f"percentile_approx(double({quoted(name)}), {wanted}, {accuracy})" for name in columns}
         return rows.groupBy(*by).agg(*named({**aggregates, **sketches}))
 
-    ordinary, hot = split_hot_groups(rows, by)
+    ordinary, hot, hot_groups = split_hot_groups(rows, by)
     results = []
     if ordinary is not None:
         results.append(_quantiles_by_sorting(ordinary, by, columns, fractions, aggregates))
     if hot is not None:
-        results.append(quantiles_by_counting(hot, by, columns, fractions, aggregates))
+        results.append(_quantiles_by_counting(hot, by, columns, fractions, aggregates, hot_groups))
     return union_all(results)
 
 
@@ -72,33 +71,35 @@ def column_medians(rows: DataFrame, columns: Sequence[str], accuracy: int | None
     return medians(rows, [], columns, accuracy=accuracy).first().asDict() if columns else {}
 
 
-def weighted_medians(rows: DataFrame, by: Sequence[str], column: str, weight: str) -> DataFrame:
-    """The median of `column` per group that has values, each row counting `weight` times."""
+def weighted_quantiles(
+    rows: DataFrame, by: Sequence[str], column: str, weight: str, fractions: Sequence[Fraction]
+) -> DataFrame:
+    """Like `quantiles` for one column whose rows count `weight` times. Groups without values are left out."""
     values = rows.where(f"{quoted(column)} IS NOT NULL").selectExpr(
         *map(quoted, by), f"double({quoted(column)}) AS _value", f"{quoted(weight)} AS _weight"
     )
-    ordinary, hot = split_hot_groups(values, by)
+    ordinary, hot, hot_groups = split_hot_groups(values, by)
     spans = []
     if ordinary is not None:
-        spans.append(_wanted_spans(_first_cells(ordinary, "_value"), by, MEDIAN))
+        spans.append(_wanted_spans(_first_cells(ordinary, "_value"), by, fractions))
     if hot is not None:
-        spans.append(_narrow(hot, by, MEDIAN))
-    found = _interpolate(union_all(spans), by, MEDIAN)
-    return found.select(*by, *named({column: "_quantiles[0]"}))
+        spans.append(_narrow(hot, by, fractions, hot_groups))
+    return _interpolate(union_all(spans), by, fractions).withColumnRenamed("_quantiles", column)
 
 
-def quantiles_by_counting(
+def _quantiles_by_counting(
     rows: DataFrame,
     by: Sequence[str],
     columns: Sequence[str],
     fractions: Sequence[Fraction],
     aggregates: Mapping[str, str],
+    groups: int,
 ) -> DataFrame:
-    """The result of `quantiles` for groups that are known to be hot."""
     keys = [*by, "_column"]
     cells = f"array({listed(f'double({quoted(name)})' for name in columns)})"
     values = rows.selectExpr(*map(quoted, by), f"posexplode({cells}) AS (_column, _value)", "1 AS _weight")
-    found = _interpolate(_narrow(values.where("_value IS NOT NULL"), keys, fractions), keys, fractions)
+    spans = _narrow(values.where("_value IS NOT NULL"), keys, fractions, groups * len(columns))
+    found = _interpolate(spans, keys, fractions)
 
     # The totals also keep the groups that have no value at all.
     totals = rows.groupBy(*by).agg(*named({**aggregates, "_rows": "count(*)"}))
@@ -155,18 +156,20 @@ def _wanted_spans(values: DataFrame, keys: Sequence[str], fractions: Sequence[Fr
     return placed.where(f"exists({steps}, step -> {upper} >= _first AND {lower} < _end)")
 
 
-def _narrow(values: DataFrame, keys: Sequence[str], fractions: Sequence[Fraction]) -> DataFrame:
+def _narrow(values: DataFrame, keys: Sequence[str], fractions: Sequence[Fraction], groups: int) -> DataFrame:
     """Return spans of a single value each that together cover all wanted ranks.
 
-    A span within the size limit is divided by value, which ends it. A larger one is divided evenly,
-    which takes twelve of a double's 53 bits, so no distribution needs more than six steps.
+    The first cells lie on a logarithmic grid. The more `groups` there are, the coarser it is, so that a
+    task's counts stay far fewer than its rows. After that, a span within the size limit is divided by
+    value, which ends it. A larger one is divided evenly, which takes twelve of a double's 53 bits, so
+    the loop ends after a few steps for any distribution.
     """
     limit = max_group_rows(values.sparkSession)
     even_part = f"floor((_value - _low) / (_high - _low) * {_CELLS_PER_SPAN})"
     finer_cell = _cell_key(f"if(_rows <= {limit}, _value, {even_part})")
     cell_keys = [*keys, "_start", "_cell"]
 
-    values = _first_cells(values, leading_bits("_value", _FIRST_CELL_BITS))
+    values = _first_cells(values, leading_bits("_value", min(max(12 - groups.bit_length(), 3), 8)))
     settled = []
     while True:
         spans = materialize(_wanted_spans(values, keys, fractions))

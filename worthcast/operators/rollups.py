@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame
 from worthcast.domain import KEY, LABEL
 from worthcast.functions.numbers import money_sum, varies
 from worthcast.functions.ordered import array_quantile, longest_run
-from worthcast.functions.sql import named, text
+from worthcast.functions.sql import listed, named, text
 from worthcast.operators.columns import derive, melt, null_non_finite, union_all
-from worthcast.operators.quantiles import quantiles_by_counting
+from worthcast.operators.joins import attach_rollups
+from worthcast.operators.quantiles import weighted_quantiles
 from worthcast.operators.skew import lookup, split_hot_groups
 from worthcast.runtime import materialize
 
@@ -79,7 +80,7 @@ def roll_up(quotes: DataFrame, aggregates: Mapping[str, str] | None = None) -> D
     labelled = "convert" in quotes.columns
     totals = {**TOTALS, "_quotes": "count(*)", **({LABEL: ACCOUNT_VALUE} if labelled else {}), **(aggregates or {})}
 
-    ordinary, hot = split_hot_groups(keyed_quotes(quotes), [KEY])
+    ordinary, hot, _ = split_hot_groups(keyed_quotes(quotes), [KEY])
     rollups = []
     if ordinary is not None:
         rollups.append(_roll_up_from_lists(ordinary, totals))
@@ -102,16 +103,22 @@ def _roll_up_from_lists(quotes: DataFrame, totals: Mapping[str, str]) -> DataFra
 
 
 def _roll_up_from_counts(quotes: DataFrame, totals: Mapping[str, str]) -> DataFrame:
-    tallies = melt(quotes, list(_DISTINCT_COUNTS), [KEY]).groupBy(KEY, "column_name", "value").count()
+    """One scan tallies how often each product, carrier and premium occurs; the tallies give all that needs lists."""
+    texts = [f"{text(name)}, {name}, NULL" for name in _DISTINCT_COUNTS]
+    cells = f"stack({len(texts) + 1}, {listed(texts)}, 'premium', NULL, premium) AS (field, value, premium)"
+    tallies = materialize(quotes.selectExpr(KEY, cells).groupBy(KEY, "field", "value", "premium").count())
+
     statistics = {}
     for name, distinct in _DISTINCT_COUNTS.items():
-        own_values = f"column_name = {text(name)} AND value IS NOT NULL"
+        own_values = f"field = {text(name)} AND value IS NOT NULL"
         statistics[distinct] = f"count_if({own_values})"
         statistics[f"_top_{name}"] = f"max(count) FILTER (WHERE {own_values})"
-
-    quartiles = quantiles_by_counting(quotes, [KEY], ["premium"], (Fraction(1, 4), Fraction(3, 4)), totals)
-    spread = derive(quartiles, {"iqr_premium": "premium[1] - premium[0]"}).drop("premium")
-    return spread.join(tallies.groupBy(KEY).agg(*named(statistics)), KEY)
+    quartiles = weighted_quantiles(tallies, [KEY], "premium", "count", (Fraction(1, 4), Fraction(3, 4)))
+    return attach_rollups(
+        quotes.groupBy(KEY).agg(*named(totals)),
+        tallies.groupBy(KEY).agg(*named(statistics)),
+        quartiles.selectExpr(KEY, "premium[1] - premium[0] AS iqr_premium"),
+    )
 
 
 def dispersion(quotes: DataFrame) -> DataFrame:

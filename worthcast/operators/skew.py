@@ -7,6 +7,7 @@ Two session settings bound what a single task is asked to hold:
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from worthcast.functions.sql import listed, quoted
 MAX_GROUP_ROWS = "spark.worthcast.maxGroupRows"
 MAX_BROADCAST_BYTES = "spark.worthcast.maxBroadcastBytes"
 
-# No more hot keys than this are listed; any other key holds less than this share of the rows.
+# Only the hottest keys are listed. Any other key then holds less than one in this many rows.
 MAX_HOT_KEYS = 2_000
 # Rows that a group at the size limit is expected to leave in the sample. It is called hot from half as many.
 _SAMPLED_AT_LIMIT = 200
@@ -28,30 +29,33 @@ def max_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_GROUP_ROWS, "250000"))
 
 
-def fits_broadcast(spark: SparkSession, size: int | None) -> bool:
-    """Whether a table of `size` bytes may be sent to every executor."""
-    return (size or 0) <= int(spark.conf.get(MAX_BROADCAST_BYTES, str(32 << 20)))
-
-
 def total_bytes(table: DataFrame) -> str:
     """An aggregate that measures the uncompressed size of a table of numbers and texts."""
     texts = [f"coalesce(octet_length({quoted(name)}), 0)" for name, kind in table.dtypes if kind == "string"]
     return f"sum({' + '.join([f'{_BYTES_PER_FIELD * len(table.columns)}L', *texts])})"
 
 
-def split_hot_groups(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame | None, DataFrame | None]:
-    """Divide rows into those of ordinary and those of hot groups; a side that is not needed is None.
+class Division(NamedTuple):
+    """The rows of ordinary and of hot groups, None for a side that is not needed, and how many groups are hot."""
+
+    ordinary: DataFrame | None
+    hot: DataFrame | None
+    hot_groups: int
+
 
-    Every group lands whole on one side. Callers compute the same result on both, so the division
-    decides about speed and memory only. With very many hot groups, all rows are treated as hot.
+def split_hot_groups(rows: DataFrame, keys: Sequence[str]) -> Division:
+    """Divide rows by the size of their group. Every group lands whole on one side.
+
+    Callers compute the same result on both sides, so the division decides about speed and memory only.
+    With too many hot groups to list, all rows are treated as hot.
     """
     hashes = _hot_key_hashes(rows, keys)
     if not hashes:
-        return rows, None
+        return Division(rows, None, 0)
     if not keys or len(hashes) == MAX_HOT_KEYS:
-        return None, rows
+        return Division(None, rows, len(hashes))
     is_hot = _has_hash(keys, hashes)
-    return rows.where(f"NOT {is_hot}"), rows.where(is_hot)
+    return Division(rows.where(f"NOT {is_hot}"), rows.where(is_hot), len(hashes))
 
 
 def lookup(
@@ -65,24 +69,36 @@ def lookup(
 ) -> DataFrame:
     """Give each row the other columns of its match in `table`, which has one row per key.
 
-    The table is measured, unless the caller already has. A small one is broadcast, and any other goes
-    through `salted_join`.
+    The table is measured, unless the caller already has, and broadcast if it is small. If it is not,
+    its entries for the hot keys usually still are: a few hundred common categories, say, beside a long
+    tail of free text. Then these are broadcast, and only the rows in the tail are shuffled.
     """
-    if table_bytes is None:
-        table_bytes = table.selectExpr(total_bytes(table)).first()[0]
-    if fits_broadcast(rows.sparkSession, table_bytes):
+    if _fits_broadcast(table, table_bytes):
         return _join(rows, F.broadcast(table), keys, how, match_nulls)
-    return salted_join(rows, table, keys, how, match_nulls=match_nulls)
 
+    hashes = _hot_key_hashes(rows, keys)
+    is_hot = _has_hash(keys, hashes)
+    if not hashes or not _fits_broadcast(table.where(is_hot)):
+        return _salted_join(rows, table, keys, how, match_nulls, hashes)
+    common = _join(rows.where(is_hot), F.broadcast(table.where(is_hot)), keys, how, match_nulls)
+    return common.union(_join(rows.where(f"NOT {is_hot}"), table, keys, how, match_nulls))
+
+
+def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """A `lookup` in a table that is too large to be worth measuring. Hot keys are spread over many tasks."""
+    return _salted_join(rows, table, keys, how, False, _hot_key_hashes(rows, keys))
+
+
+def _fits_broadcast(table: DataFrame, size: int | None = None) -> bool:
+    size = table.selectExpr(total_bytes(table)).first()[0] if size is None else size
+    return (size or 0) <= int(table.sparkSession.conf.get(MAX_BROADCAST_BYTES, str(32 << 20)))
 
-def salted_join(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", *, match_nulls: bool = False
+
+def _salted_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, match_nulls: bool, hashes: Sequence[int]
 ) -> DataFrame:
-    """The `lookup` for a table that grows with the data: the rows of each hot key are spread over many tasks."""
-    hashes = _hot_key_hashes(rows, keys)
     if not hashes:
         return _join(rows, table, keys, how, match_nulls)
-
     spark = rows.sparkSession
     tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
     spread = f"if({_has_hash(keys, hashes)}, {tasks}, 1)"

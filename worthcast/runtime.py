@@ -1,10 +1,13 @@
 """The Spark session and the few services that every job takes from it."""
 
+import os
+import posixpath
 import tempfile
 import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
+from urllib.parse import urlparse
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -25,10 +28,18 @@ SESSION_DEFAULTS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+# On one machine a single JVM runs all tasks, and its Python workers are next door.
+SINGLE_MACHINE_DEFAULTS = {
+    "spark.sql.shuffle.partitions": str(os.cpu_count() or 1),
+    "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC",
+    "spark.python.unix.domain.socket.enabled": str(os.name == "posix").lower(),
+}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the library's defaults. Without `master`, spark-submit decides."""
-    builder = SparkSession.builder.appName("worthcast").config(map={**SESSION_DEFAULTS, **(settings or {})})
+    local = SINGLE_MACHINE_DEFAULTS if master and master.startswith("local") else {}
+    builder = SparkSession.builder.appName("worthcast").config(map={**SESSION_DEFAULTS, **local, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
@@ -44,7 +55,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise WorthcastError(f"Set {CHECKPOINT_DIR} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="worthcast-")
-    if current is None:
+    if current is None or posixpath.normpath(urlparse(folder).path or "/") not in current:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
 

@@ -1,5 +1,6 @@
 """CSV files with a header and RFC 4180 quoting."""
 
+import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,7 +29,8 @@ def write_csv(rows: DataFrame, path: str) -> None:
 
 def read_written_csv(spark: SparkSession, path: str) -> DataFrame:
     """The output of `write_csv` as text columns, exactly as written."""
-    return spark.read.options(**_DIALECT, lineSep="\n", multiLine=True).csv(path)
+    # With a null mark that no field holds, only a bare empty field is null, and a quoted one stays empty text.
+    return spark.read.options(**_DIALECT, lineSep="\n", multiLine=True, nullValue=uuid.uuid4().hex).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, types: Mapping[str, str] | None = None) -> DataFrame:
