@@ -129,23 +129,25 @@ def preview(rows: DataFrame, order: Sequence[str], n: int = 5) -> DataFrame:
 
 def feature_shift(train: DataFrame, test: DataFrame, features: Sequence[str]) -> DataFrame:
     """Gaps, mean and median of each feature in both tables, and the move of the mean in training deviations."""
-    both = stack({TRAIN: train, TEST: test}, "dataset")
-    cells = both.selectExpr("dataset", f"posexplode(array({listed(map(quoted, features))})) AS (slot, value)")
     statistics = {
         "null_share": "avg(int(value IS NULL))",
         "mean": "avg(value)",
         "std": f"CASE WHEN {varies('value')} THEN stddev_samp(value) END",
     }
-    described = medians(cells, ["dataset", "slot"], ["value"], statistics).selectExpr(
-        "*", "value AS median", f"array({listed(map(text, features))})[slot] AS column_name"
-    )
 
-    def of(dataset: str, statistic: str) -> str:
-        return f"max({statistic}) FILTER (WHERE dataset = {text(dataset)})"
+    def moments(rows: DataFrame, side: str) -> DataFrame:
+        cells = rows.selectExpr(f"posexplode(array({listed(map(quoted, features))})) AS (slot, value)")
+        return cells.groupBy("slot").agg(*named({f"{side}_{name}": formula for name, formula in statistics.items()}))
 
-    columns = {f"{side}_{name}": of(side, name) for name in ("null_share", "mean", "median") for side in (TRAIN, TEST)}
-    columns["mean_shift"] = f"try_divide({of(TEST, 'mean')} - {of(TRAIN, 'mean')}, {of(TRAIN, 'std')})"
-    return _with_every_column(described, features).groupBy(F.col("column_name").alias("feature")).agg(*named(columns))
+    spark = train.sparkSession
+    before, after = in_parallel(spark, lambda: column_medians(train, features), lambda: column_medians(test, features))
+    middles = spark.createDataFrame(
+        [(slot, name, before[name], after[name]) for slot, name in enumerate(features)],
+        "slot int, feature string, train_median double, test_median double",
+    )
+    both = middles.join(moments(train, TRAIN), "slot", "left").join(moments(test, TEST), "slot", "left")
+    columns = (f"{side}_{name}" for name in ("null_share", "mean", "median") for side in (TRAIN, TEST))
+    return both.selectExpr("feature", *columns, "try_divide(test_mean - train_mean, train_std) AS mean_shift")
 
 
 def _with_every_column(counts: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -118,7 +118,9 @@ def _quantiles_by_sorting(
     steps, parts = _steps(fractions)
     ordered = {name: f"sort_array(collect_list(double({quoted(name)})))" for name in columns}
     picked = {name: f"transform({steps}, step -> {array_quantile(quoted(name), 'step', parts)})" for name in columns}
-    return derive(rows.groupBy(*by).agg(*named({**aggregates, **ordered})), picked)
+    # Spark brings many groups together by sorting, which is quicker when the key starts with a number.
+    leading = named({"_hash": f"xxhash64({listed(map(quoted, by))})"}) if len(by) > 1 else []
+    return derive(rows.groupBy(*leading, *by).agg(*named({**aggregates, **ordered})), picked).drop("_hash")
 
 
 def _steps(fractions: Sequence[Fraction]) -> tuple[str, int]:

@@ -74,6 +74,10 @@ def lookup(
     tail of free text. Then these are broadcast, and only the rows in the tail are shuffled.
     """
     if _fits_broadcast(table, table_bytes):
+        if how == "inner" and len(keys) > 1:
+            # Probing with one number is several times cheaper than with a compound key, and sheds the misses.
+            wanted = table.selectExpr(f"{_key_hash(keys)} AS _wanted")
+            rows = rows.join(F.broadcast(wanted), F.expr(f"{_key_hash(keys)} = _wanted"), "left_semi")
         return _join(rows, F.broadcast(table), keys, how, match_nulls)
 
     hashes = _hot_key_hashes(rows, keys)
