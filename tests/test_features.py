@@ -1,13 +1,14 @@
 """Rollups, derived features and encodings on cases that were worked out by hand."""
 
 import random
+import statistics
 
 import pytest
 
 from tests.support import by_key, plan_of
 from worthcast.domain import LABELLED_QUOTE_COLUMNS
 from worthcast.errors import MissingColumnsError
-from worthcast.functions.numbers import money_sum, round_money
+from worthcast.functions.numbers import mean_of_rates, money_sum, round_money
 from worthcast.functions.sql import named, schema_of
 from worthcast.operators.encoding import fit_encodings
 from worthcast.operators.features import DERIVED_FEATURES, Batch, add_derived_features, add_encoded_features
@@ -60,6 +61,13 @@ def test_money_adds_up_exactly_in_any_order(spark):
         assert amounts.repartition(partitions).selectExpr(money_sum("x")).first()[0] == sum(cents) / 100
 
 
+def test_a_mean_of_rates_is_the_same_in_any_order(spark):
+    values = [random.Random(seed).uniform(0.01, 1) for seed in range(500)]
+    rates = spark.createDataFrame([(value,) for value in values], "x double")
+    for partitions in (1, 7):
+        assert rates.repartition(partitions).selectExpr(mean_of_rates("x")).first()[0] == statistics.fmean(values)
+
+
 def test_money_sums_keep_fractions_of_a_cent_and_huge_amounts(spark):
     amounts = spark.createDataFrame([(0.001, 1e307), (0.002, 1e307)], "small double, huge double")
     assert amounts.selectExpr(money_sum("small"), money_sum("huge")).first() == (0.003, 2e307)

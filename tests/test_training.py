@@ -3,6 +3,7 @@
 import math
 from collections import defaultdict
 from dataclasses import replace
+from functools import partial
 
 import pandas as pd
 import pytest
@@ -16,6 +17,7 @@ from worthcast.models.prediction import predict
 from worthcast.models.settings import BOOSTED_TREES
 from worthcast.operators.sampling import assign_folds
 from worthcast.plans import accuracy, book_sql, features, features_sql
+from worthcast.runtime import in_parallel
 from worthcast.sources.model_store import load_model
 from worthcast.sources.workspace import Workspace
 
@@ -51,13 +53,13 @@ def test_the_full_boosted_fit_is_accurate_on_held_out_accounts(spark, larger_dir
 
 
 def test_the_comparison_scores_the_models_of_the_single_fits(spark, sample_dir):
-    few = {"trees": 20, "max_depth": 3}
-    compared = by_key(training.compare_models(spark, sample_dir, **few), "model")
+    jobs = training.compare_models, training.fit_random_forest, training.fit_deep_boosted_trees
+    table, *singles = in_parallel(spark, *(partial(job, spark, sample_dir, trees=20, max_depth=3) for job in jobs))
+    compared = by_key(table, "model")
 
     assert [name for name, row in compared.items() if row["best"]] == [min(compared, key=lambda n: compared[n]["rmse"])]
-    singles = {"random_forest": training.fit_random_forest, "deep_boosted_trees": training.fit_deep_boosted_trees}
-    for name, fit in singles.items():
-        train, validation = (part for _, part in fit(spark, sample_dir, **few).toPandas().groupby("split"))
+    for name, scored in zip(("random_forest", "deep_boosted_trees"), singles):
+        train, validation = (part for _, part in scored.toPandas().groupby("split"))
         errors = validation.prediction - validation.account_value
         expected = {
             "train_rows": len(train),

@@ -12,6 +12,7 @@ from worthcast.errors import InvalidModelError, MissingInputError
 from worthcast.models import shapley
 from worthcast.models.prediction import predict
 from worthcast.models.trees import from_table, to_table
+from worthcast.plans.explanations import describe_model
 from worthcast.sources.model_store import load_model, save_model
 from worthcast.sources.workspace import Workspace
 
@@ -92,6 +93,7 @@ def test_a_stored_model_loads_back_unchanged(spark, model, model_trees, tmp_path
 
     assert (list(loaded.features), loaded.tree_ids, loaded.parameters) == (FEATURES, model.tree_ids, {"seed": 1})
     assert all(map(np.array_equal, loaded.trees, model.trees))
+    assert describe_model(spark, workspace).drop("nodes").first() == (11, 13, FEATURES, {"seed": "1"})
     nodes = [{"tree_id": tree["tree_id"], **node} for tree in model_trees for node in tree["nodes"]]
     assert_same_rows(to_table(spark, loaded).selectExpr("tree_id", "inline(nodes)"), nodes)
 

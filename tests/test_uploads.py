@@ -135,10 +135,14 @@ def test_column_types_are_inferred_file_by_file(spark, folder, files):
             numeric = records and None not in map(by_hand.decimal, given)
             column = {"file_id": file["file_id"], "column_no": place + 1, "column_name": name, "non_null": len(given)}
             expected.append({**column, "inferred_type": "text" if not numeric else "integer" if whole else "float"})
+    assert_same_rows(quality.infer_file_schemas(spark, folder), expected)
 
-    inferred = quality.infer_file_schemas(spark, folder)
-    assert "Exchange" not in plan_of(inferred)
-    assert_same_rows(inferred, expected)
+
+@pytest.mark.parametrize("report", [quality.infer_file_schemas, quality.validate_input_files])
+def test_only_a_small_table_of_files_is_shuffled(spark, folder, monkeypatch, report):
+    assert plan_of(report(spark, folder)).count("Exchange") == 1
+    monkeypatch.setattr("worthcast.sources.workspace._ROW_GROUP_BYTES", 1)
+    assert "Exchange" not in plan_of(report(spark, folder))
 
 
 @pytest.mark.parametrize(

@@ -52,7 +52,10 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logger.setLevel(logging.INFO)
 
-    config = _load_config(options.config) if options.config else {}
+    try:
+        config = _load_config(options.config) if options.config else {}
+    except (OSError, ValueError, WorthcastError) as problem:
+        parser.error(f"cannot read the configuration: {problem}")
     input_dir, output_dir = options.input or config.get("input"), options.output or config.get("output")
     if not input_dir or not (output_dir or options.command in REPORTS):
         parser.error("name the folders with --input and --output, or in the configuration file")

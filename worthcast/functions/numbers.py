@@ -34,6 +34,15 @@ def money_sum(amount: str) -> str:
     return f"coalesce(sum({cents}) / 100 + sum(({amount}) - {cents} / 100), 0)"
 
 
+def mean_of_rates(rate: str) -> str:
+    """The mean of numbers of about the size of 1, independent of the order of the rows.
+
+    The leading and the trailing bits are added up apart, and each sum has room to stay exact.
+    """
+    leading = f"(rint({rate} * {2**24}) / {2**24})"
+    return f"try_divide(sum({leading}) + sum({rate} - {leading}), count({rate}))"
+
+
 def varies(value: str) -> str:
     """Whether a group has two different values. A computed variance can miss zero by a hair."""
     return f"(min({value}) < max({value}))"

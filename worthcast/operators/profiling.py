@@ -9,8 +9,9 @@ from worthcast.domain import TEST, TRAIN
 from worthcast.functions.numbers import money_sum, varies
 from worthcast.functions.sql import listed, named, quoted, text
 from worthcast.operators.columns import melt, stack, union_all
-from worthcast.operators.quantiles import QUARTILES, medians, quantiles
+from worthcast.operators.quantiles import QUARTILES, column_medians, medians, quantiles
 from worthcast.operators.ranking import rank_all, rank_few, top
+from worthcast.runtime import in_parallel
 
 
 def count_keys(tables: Mapping[str, DataFrame], key: str) -> DataFrame:

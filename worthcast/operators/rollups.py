@@ -9,7 +9,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 
 from worthcast.domain import KEY, LABEL
-from worthcast.functions.numbers import money_sum, varies
+from worthcast.functions.numbers import mean_of_rates, money_sum, varies
 from worthcast.functions.ordered import array_quantile, longest_run
 from worthcast.functions.sql import listed, named, text
 from worthcast.operators.columns import derive, melt, null_non_finite, union_all
@@ -146,10 +146,7 @@ def fit_conversion_rates(quotes: DataFrame) -> DataFrame:
 def mean_conversion_rates(quotes: DataFrame, rates: DataFrame) -> DataFrame:
     """The means of the fitted rates over each account's quotes. Quotes without a rate are skipped."""
     quotes = keyed_quotes(quotes.select(KEY, *CONVERSION_FEATURES))
-    means = {}
     for name, feature in CONVERSION_FEATURES.items():
-        # Decimals add up alike in any order, which keeps a model that is fitted on the means reproducible.
-        columns = {name: "value", feature: "cast(rate AS decimal(18, 17))"}
-        quotes = lookup(quotes, rates.where(f"column_name = {text(name)}").select(*named(columns)), [name])
-        means[feature] = f"double(avg({feature}))"
-    return quotes.groupBy(KEY).agg(*named(means))
+        own_rates = rates.where(f"column_name = {text(name)}").select(*named({name: "value", feature: "rate"}))
+        quotes = lookup(quotes, own_rates, [name])
+    return quotes.groupBy(KEY).agg(*named({name: mean_of_rates(name) for name in CONVERSION_FEATURES.values()}))

@@ -8,7 +8,7 @@ from worthcast.domain import TEST
 from worthcast.operators import explanations
 from worthcast.plans import book
 from worthcast.runtime import materialize
-from worthcast.sources.model_store import model_paths
+from worthcast.sources.model_store import load_model, model_paths
 from worthcast.sources.workspace import Data, Workspace
 
 # The feature whose dependence is shown unless another is asked for.
@@ -20,6 +20,15 @@ def _explained_batch(spark: SparkSession, data: Data) -> tuple[DataFrame, Sequen
     return explanations.explain(batch, model), model.features
 
 
+def describe_model(spark: SparkSession, data: Data) -> DataFrame:
+    """Check that the model in service loads, and give its size, its inputs in order, and its parameters."""
+    model = load_model(Workspace.of(spark, data))
+    size = len(model.trees), sum(map(len, model.trees)), max(int(tree["depth"].max()) for tree in model.trees)
+    parameters = {name: str(value) for name, value in model.parameters.items()}
+    schema = "trees int, nodes int, max_depth int, features array<string>, parameters map<string, string>"
+    return spark.createDataFrame([(*size, list(model.features), parameters)], schema)
+
+
 def feature_importances(spark: SparkSession, data: Data) -> DataFrame:
     """Rank the inputs of the model in service by the mean gain of their splits."""
     workspace = Workspace.of(spark, data)
