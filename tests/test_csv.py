@@ -46,6 +46,11 @@ def test_columns_bind_by_name_and_undeclared_ones_are_inferred(spark, tmp_path):
     ]
 
 
+def test_a_byte_order_mark_is_no_part_of_the_first_name(spark, tmp_path):
+    (tmp_path / "in.csv").write_text('"a","b"\nx,y\n', encoding="utf-8-sig")
+    assert rows_of(read_csv(spark, str(tmp_path / "in.csv"))) == [{"a": "x", "b": "y"}]
+
+
 def test_an_output_location_can_ask_for_csv(spark, tmp_path):
     workspace = Workspace(spark, tmp_path, tmp_path, {"totals": tmp_path / "totals.csv"})
     table = spark.sql("SELECT 'a' AS name, 7 AS rank, 8L AS accounts, 0.5D AS share, true AS best")

@@ -1,6 +1,8 @@
 """Streams reach the batch result however their input arrives, and wherever they are stopped."""
 
+import time
 from collections import Counter, defaultdict
+from functools import partial
 from pathlib import Path
 from statistics import fmean
 
@@ -10,6 +12,7 @@ from tests import by_hand
 from tests.books import write_book, write_table
 from tests.support import assert_same_rows, read_rows, rows_of, run_sql
 from worthcast.plans import book_sql
+from worthcast.runtime import in_parallel
 from worthcast.sources.workspace import Workspace
 from worthcast.streaming import accounts, quotes, quotes_sql, requests
 
@@ -90,6 +93,28 @@ def test_a_stream_without_input_gives_an_empty_table(spark, sample_dir, tmp_path
     assert stream(spark, Workspace(spark, sample_dir, tmp_path / "out", locations)).count() == 0
 
 
+def test_with_an_interval_a_stream_waits_for_new_files(spark, awkward_dir, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    workspace = Workspace(spark, awkward_dir, tmp_path / "out", {"quotes_train": tmp_path / "inbox"})
+
+    def deliver_and_stop():
+        deadline = time.monotonic() + 60
+        while not spark.streams.active and time.monotonic() < deadline:
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            (tmp_path / "inbox" / "late.parquet").hardlink_to(f"{awkward_dir}/quotes_train.parquet")
+            while not any(progress.numInputRows for progress in query.recentProgress) and time.monotonic() < deadline:
+                query.processAllAvailable()
+        finally:
+            query.stop()
+
+    stream = partial(quotes.segment_premium_stream, spark, workspace, interval="200 milliseconds")
+    stored, _ = in_parallel(spark, stream, deliver_and_stop)
+    assert_same_rows(stored, run_sql(awkward_dir, quotes_sql.SEGMENT_PREMIUMS))
+
+
 def frozen_inputs() -> str:
     """The model inputs of the test accounts, with every fill value taken from the training accounts."""
     of_training = "median({0}) FILTER (WHERE dataset = 'train') OVER"

@@ -13,12 +13,12 @@ FLAG = "flag"
 
 _FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
-_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 
 def split_records(content: str) -> str:
     """The records of a file, the header first, without a byte-order mark or empty lines."""
-    unmarked = f"if(startswith({content}, {text(_BYTE_ORDER_MARK)}), substr({content}, 2), {content})"
+    unmarked = f"if(startswith({content}, {text(BYTE_ORDER_MARK)}), substr({content}, 2), {content})"
     return f"regexp_extract_all({unmarked}, {text(_RECORD)}, 0)"
 
 

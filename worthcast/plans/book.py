@@ -6,7 +6,6 @@ the same time. Nothing is kept from one call to the next.
 
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
-from itertools import repeat
 
 from pyspark.sql import DataFrame
 
@@ -110,23 +109,24 @@ def batches(
     def accounts_of(dataset: str) -> DataFrame:
         return materialize_columns(quoted_accounts(workspace, dataset, policy))
 
-    *tables, fitted = in_parallel(
-        spark,
-        *(partial(accounts_of, dataset) for dataset in datasets),
-        lambda: None if TRAIN in datasets else training_encodings(workspace),
-    )
-    accounts = dict(zip(datasets, tables))
+    steps = [partial(accounts_of, dataset) for dataset in datasets]
+    if TRAIN in datasets:
+        tables = in_parallel(spark, *steps)
+        training = tables[datasets.index(TRAIN)]
+    else:
+        *tables, training = in_parallel(spark, *steps, lambda: materialize(encoding_inputs(workspace)))
 
-    def encode_all() -> list[DataFrame]:
-        encodings = materialize(fit_encodings(accounts[TRAIN]) if fitted is None else fitted)
-        encode = partial(add_encoded_features, encodings=encodings, fallback=fallback)
-        return in_parallel(spark, *(partial(encode, accounts[name], training=name == TRAIN) for name in datasets))
+    def encode_tables() -> list[DataFrame]:
+        encode = partial(add_encoded_features, encodings=materialize(fit_encodings(training)), fallback=fallback)
+        return [encode(table, training=dataset == TRAIN) for dataset, table in zip(datasets, tables)]
 
-    features, *medians = in_parallel(spark, encode_all, *(partial(unencoded_medians, table, names) for table in tables))
-    return {dataset: Batch(*parts) for dataset, *parts in zip(datasets, features, repeat(names), medians)}
+    encoded, *medians = in_parallel(
+        spark, encode_tables, *(partial(_unencoded_medians, table, names) for table in tables)
+    )
+    return {dataset: Batch(table, names, own) for dataset, table, own in zip(datasets, encoded, medians)}
 
 
-def unencoded_medians(accounts: DataFrame, names: Sequence[str]) -> Mapping[str, float | None]:
+def _unencoded_medians(accounts: DataFrame, names: Sequence[str]) -> Mapping[str, float | None]:
     """The medians of a batch, before it is encoded. A fallback leaves the encoded columns no gap to fill."""
     return Batch.of(accounts, present(accounts, names)).medians
 

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from worthcast.functions.csv_text import typed_value
+from worthcast.functions.csv_text import BYTE_ORDER_MARK, typed_value
 from worthcast.functions.numbers import parse_decimal
 from worthcast.functions.sql import quoted
 from worthcast.operators.columns import derive
@@ -35,7 +35,9 @@ def read_written_csv(spark: SparkSession, path: str) -> DataFrame:
 
 def read_csv(spark: SparkSession, path: str, types: Mapping[str, str] | None = None) -> DataFrame:
     """Read a CSV file, or a folder of files with the same header, binding `types` by column name."""
-    return apply_types(spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False).csv(path), types or {})
+    fields = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False).csv(path)
+    marked = {name: name[1:].strip('"') for name in fields.columns[:1] if name.startswith(BYTE_ORDER_MARK)}
+    return apply_types(fields.withColumnsRenamed(marked), types or {})
 
 
 def apply_types(fields: DataFrame, types: Mapping[str, str]) -> DataFrame:
