@@ -28,19 +28,15 @@ SESSION_DEFAULTS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
-# On one machine a single JVM runs all tasks, and its Python workers are next door.
-SINGLE_MACHINE_DEFAULTS = {
-    "spark.sql.shuffle.partitions": str(os.cpu_count() or 1),
-    "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC",
-    "spark.python.unix.domain.socket.enabled": str(os.name == "posix").lower(),
-}
-
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the library's defaults. Without `master`, spark-submit decides."""
-    local = SINGLE_MACHINE_DEFAULTS if master and master.startswith("local") else {}
-    builder = SparkSession.builder.appName("worthcast").config(map={**SESSION_DEFAULTS, **local, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("worthcast").config(map=SESSION_DEFAULTS)
+    if master:
+        builder = builder.master(master)
+    if master and master.startswith("local"):
+        builder = builder.config("spark.sql.shuffle.partitions", os.cpu_count() or 1)
+    return builder.config(map=dict(settings or {})).getOrCreate()
 
 
 def shared_folder(spark: SparkSession) -> str:
