@@ -57,3 +57,8 @@ def stable_order(keys: np.ndarray) -> np.ndarray:
     if keys.max(initial=0) < 1 << 16:
         return order
     return order.take(np.argsort((keys >> 16).astype(np.uint16).take(order), kind="stable"))
+
+
+def logistic(margins: np.ndarray) -> np.ndarray:
+    """Log-odds as probabilities, without overflow."""
+    return 0.5 + 0.5 * np.tanh(0.5 * margins)

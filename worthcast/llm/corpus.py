@@ -5,16 +5,21 @@ compare documents tell them apart by id and text together: rows that agree in bo
 and a null id is an id like any other, which sorts last.
 """
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
+from itertools import batched
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from worthcast.runtime import materialize_columns
 from worthcast.sources.files import Files
 
 _SMALL_TABLE_BYTES = 64 << 20
+_ROWS_AT_ONCE = 256
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
@@ -32,6 +37,11 @@ def text_or_empty(name: str = "text") -> Column:
     return F.coalesce(F.col(name).cast("string"), F.lit(""))
 
 
+def words_of(text: Column) -> Column:
+    """The runs of characters between ASCII white space."""
+    return F.regexp_extract_all(text, F.lit(r"[^\x20\x09-\x0D]+"), 0)
+
+
 def document_key(alias: str | None = None) -> Column:
     """The identity of a document: its id, and a hash that tells apart different texts under one id."""
     prefix = f"{alias}." if alias else ""
@@ -54,6 +64,23 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def map_to_rows(rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[tuple]], schema: str) -> DataFrame:
+    """`mapInArrow` for work that yields its results one by one, as tuples."""
+    layout = pa.struct(to_arrow_schema(StructType.fromDDL(schema)))
+
+    def in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for results in batched(work(batches), _ROWS_AT_ONCE):
+            yield pa.RecordBatch.from_struct_array(pa.array(results, layout))
+
+    return rows.mapInArrow(in_batches, schema)
+
+
+def sample_rows(rows: DataFrame, by: str, size: int) -> DataFrame:
+    """At most `size` rows, chosen by a hash of the column `by`. Few more than these ever leave their task."""
+    draw = F.pmod(F.xxhash64(by), F.lit(max(rows.count(), 1)))
+    return rows.where(draw < 2 * size).orderBy(draw, by).limit(size)
+
+
 def task_count(spark: SparkSession) -> int:
     """The number of tasks for a step whose rows are small but costly, and so must not be merged by their size."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
