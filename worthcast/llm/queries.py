@@ -1,10 +1,22 @@
 """Each corpus operator applied to its table in a folder of Parquet tables, with the production settings."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from worthcast.llm.corpus import read_table
+from worthcast.llm.decontamination import find_contamination
+from worthcast.llm.extraction import extract_main_text, fit_extractor, layout_examples
+from worthcast.llm.licences import scan_licences
+from worthcast.llm.pieces import decode_pieces, encode_pieces
+from worthcast.llm.quality import fit_quality, score_quality
 from worthcast.llm.repeats import cut_repeats
+from worthcast.llm.rules import apply_rules
+from worthcast.llm.simhash import simhash_groups
+from worthcast.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
+
+# The number of folds, and the one whose labels a classifier never sees.
+QUALITY_FOLD = 3, 1
+TOXICITY_FOLD = 5, 0
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
@@ -16,3 +28,68 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's SimHash fingerprint, and the smallest id that it reaches by steps of two bits at most."""
+    groups = simhash_groups(read_table(spark, folder, "documents"))
+    return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's quality score, and whether it is in the third that the classifier did not learn from."""
+    docs = read_table(spark, folder, "documents")
+    model = fit_quality(docs, _training_labels(spark, folder, "quality", QUALITY_FOLD))
+    return score_quality(docs, model).select("doc_id", _held_out(*QUALITY_FOLD).alias("held_out"), "score", "predicted")
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents that hold a benchmark item, with each item, its similarity and the word at which it starts."""
+    return find_contamination(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark")).drop("key")
+
+
+def document_licences(spark: SparkSession, folder: str) -> DataFrame:
+    """The licences that each document states."""
+    return scan_licences(read_table(spark, folder, "documents"))
+
+
+def toxicity_model(spark: SparkSession, folder: str) -> ToxicityModel:
+    """The toxicity classifier, fitted on the labelled documents outside the held-out fifth."""
+    return fit_toxicity(read_table(spark, folder, "documents"), _training_labels(spark, folder, "toxic", TOXICITY_FOLD))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity score, and whether it is in the fifth that the classifier did not learn from."""
+    scored = score_toxicity(read_table(spark, folder, "documents"), toxicity_model(spark, folder))
+    return scored.select("doc_id", _held_out(*TOXICITY_FOLD).alias("held_out"), "score", "predicted")
+
+
+def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's SentencePiece ids, and whether they decode to its text."""
+    return checked_pieces(read_table(spark, folder, "documents"))
+
+
+def checked_pieces(docs: DataFrame) -> DataFrame:
+    """Per row: `doc_id`, `ids`, `n_tokens`, and as `round_trip` whether the decoded text has the hash of the text."""
+    decoded = decode_pieces(encode_pieces(docs))
+    round_trip = F.hash("text") == F.col("key.variant")
+    return decoded.select("doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"), round_trip.alias("round_trip"))
+
+
+def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's word, symbol and repetition counts, and whether it passes all quality rules."""
+    return apply_rules(read_table(spark, folder, "documents")).drop("rejected_by")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of each page."""
+    pages = read_table(spark, folder, "pages")
+    return extract_main_text(pages, fit_extractor(layout_examples(pages)))
+
+
+def _held_out(folds: int, fold: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % folds == fold
+
+
+def _training_labels(spark: SparkSession, folder: str, column: str, held_out: tuple[int, int]) -> DataFrame:
+    return read_table(spark, folder, "labels").where(~_held_out(*held_out)).select("doc_id", F.col(column).alias("label"))
