@@ -151,9 +151,19 @@ def node_features(nodes: Nodes) -> np.ndarray:
     place = [path_sums(nodes, np.ones(len(index))), (before - before[root]) / (chars[root] + 1), texts, is_text]
     among = [siblings, alike[family], chars / (chars[parent] + 1), (links[parent] - links) / (chars[parent] - chars + 1)]
     above = [values[up] for up in (parent, parent[parent]) for values in (link_share, page_share)]
-
-    flags = [nodes.kind == kind for kind in range(len(TAG_GROUPS))]
-    flags += [nodes.hints >> bit & 1 == 1 for bit in range(len(TOKEN_GROUPS))]
-    on_path = [path_sums(nodes, flag.astype(float)) for flag in flags]
-    on_page = [subtree_sums(nodes, own_chars * (inside > 0))[root] > 0 for inside in (on_path[0], on_path[len(TAG_GROUPS)])]
-    return np.array([*own, *place, *among, *above, *on_path, *on_page], np.float32)
+    return np.array([*own, *place, *among, *above, *_markup_features(nodes, root, own_chars)], np.float32)
+
+
+def _markup_features(nodes: Nodes, root: np.ndarray, own_chars: np.ndarray) -> list[np.ndarray]:
+    """How often each group of tags and of tokens occurs on the path to a node, one by one and taken together."""
+    tags = {name: nodes.kind == kind for kind, name in enumerate(TAG_GROUPS)}
+    tokens = {name: nodes.hints >> bit & 1 == 1 for bit, name in enumerate(TOKEN_GROUPS)}
+    is_clutter = tags["navigation"] | tags["aside"] | tags["footer"] | tags["form"] | (nodes.hints > 1)
+    is_content = (tags["main"] | tokens["content"]) & ~is_clutter
+    # What encloses the first content of a page is a wrapper, whatever it is called.
+    seen = np.cumsum(is_content)
+    wraps = subtree_sums(nodes, is_content & (seen == seen[root] + 1)) > 0
+    in_clutter, in_content = path_sums(nodes, is_clutter & ~wraps), path_sums(nodes, is_content)
+    free_chars, content_chars = (subtree_sums(nodes, own_chars * inside) for inside in (in_clutter == 0, in_content > 0))
+    together = [wraps, in_clutter, in_content, content_chars, content_chars[root], free_chars / (free_chars[root] + 1)]
+    return [*(path_sums(nodes, flag) for flag in [*tags.values(), *tokens.values()]), *together]

@@ -22,7 +22,7 @@ _BYTES_AT_ONCE = 1 << 20
 _FEATURES = len(node_features(parse_pages([""])))
 
 
-def layout_examples(pages: DataFrame, count: int = 500) -> DataFrame:
+def layout_examples(pages: DataFrame, count: int = 1_000) -> DataFrame:
     """`count` labelled pages (`html`, `text`) in random layouts, with the prose of a sample of as many pages."""
 
     def examples(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
@@ -71,7 +71,7 @@ def decode_tree(nodes: Nodes, log_odds: np.ndarray) -> np.ndarray:
     for index in range(len(gains) - 1, -1, -1):
         if gains[index] > 0 and parents[index] != index:
             gains[parents[index]] += gains[index]
-    return path_sums(nodes, (np.array(gains) <= 0).astype(float)) == 0
+    return path_sums(nodes, np.array(gains) <= 0) == 0
 
 
 def _labelled_nodes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -20,22 +20,30 @@ class _Page:
         self.tagged, self.named = self.random.choice([(0.9, 0.3), (0.9, 0.9), (0.4, 1), (0, 1), (0, 1), (0, 0)])
 
     def html(self) -> str:
-        clutter = [self._links, self._notice, self._advert, self._form]
-        middle = [self._main(), *self._some(0.5, self._comments), *self._some(0.3, self._advert)]
-        middle.insert(self.random.choice([0, len(middle)]), "".join(self._some(0.6, self._sidebar)))
-        top = self._some(0.7, self._header, self._menu) + self._some(0.3, *clutter)
-        bottom = self._some(0.2, *clutter) + self._some(0.9, self._footer)
-        return f"<html><body>{self._wrapped(''.join([*top, self._wrapped(''.join(middle)), *bottom]))}</body></html>"
+        clutter, busy = [self._links, self._notice, self._advert, self._form], self.random.choice([0.2, 0.6, 1, 1])
+        middle = [self._main(), *self._some(0.5, self._comments), *self._some(0.3 * busy, self._advert)]
+        middle.insert(self.random.choice([0, len(middle)]), "".join(self._some(0.6 * busy, self._sidebar)))
+        top = self._some(0.8 * busy, self._header, self._menu) + self._some(0.3 * busy, *clutter)
+        bottom = self._some(0.2 * busy, *clutter) + self._some(busy, self._footer)
+        body = self._wrapped("".join([*top, self._wrapped("".join(middle)), *bottom]))
+        if self._chance(0.15 * (self.named > 0.5)):
+            # Some sites put the whole page into a form, or name it after a part that it has.
+            misnamed = self._box("div", self.random.choice(["aside", "navigation", "advert", "comments"]), body)
+            return self.random.choice([f"<form>{body}</form>", misnamed, misnamed])
+        return body
 
     def _main(self) -> str:
         title = self._block("h1", 1, 12)
         parts = [f"<header>{title}</header>" if self._chance(0.15 * self.tagged) else title]
-        for _ in range(self._between(1, 4)):
-            blocks = [self._article_part() for _ in range(self._between(1, 14))]
-            parts += [f"<section>{''.join(blocks)}</section>"] if self._chance(0.2) else [self._wrapped("".join(blocks))]
+        for _ in range(self._between(1, 3)):
+            blocks = "".join(self._article_part() for _ in range(self._between(1, 14)))
+            parts.append(f"<section>{blocks}</section>" if self._chance(0.2) else self._wrapped(blocks))
         parts += self._some(0.25 * max(self.tagged, self.named), self._footer, self._links)
         parts += self._some(0.3 * self.named, self._comments)
-        return self._box(self.random.choice(["article", "article", "main"]), "content", "".join(parts))
+        main = "".join(parts)
+        for _ in range(self.random.choice([1, 1, 2] if self.tagged or self.named else [0, 1, 1])):
+            main = self._box("article", "content", main)
+        return main
 
     def _article_part(self) -> str:
         items = range(self._between(2, 6))
@@ -59,7 +67,8 @@ class _Page:
         return f"<{tag}>{' <a href=/>'.join(map(escape, parts))}{'</a>' * (len(parts) - 1)}</{tag}>"
 
     def _header(self) -> str:
-        return self._box("header", "frame", self._filler("h1", 1, 5) + "".join(self._some(0.5, self._menu, self._note)))
+        name = self._filler("h1", 1, 5) if self._chance(self.tagged + self.named / 2) else self._filler("a", 1, 5)
+        return self._box("header", "frame", name + "".join(self._some(0.5, self._menu, self._note)))
 
     def _footer(self) -> str:
         return self._box("footer", "frame", self._note() + "".join(self._some(0.4, self._anchors, self._note)))
