@@ -55,7 +55,8 @@ def route_windows(pieces: DataFrame, window_bytes: int, reach: int, max_count: i
 def _pack_anchors(
     batches: Iterable[pa.RecordBatch], window_bytes: int, reach: int, max_count: int, buckets: int
 ) -> Iterator[pa.RecordBatch]:
-    found = (_find_anchors(batch, window_bytes, reach) for batch in in_portions(batches, "bytes", _HASHED_BYTES_AT_ONCE))
+    portions = in_portions(batches, "bytes", _HASHED_BYTES_AT_ONCE)
+    found = (_find_anchors(batch, window_bytes, reach) for batch in portions)
     for parts in batched(found, _RUNS_AT_ONCE * (reach + 2) // (2 * _HASHED_BYTES_AT_ONCE)):
         yield _parcels(_salt_frequent(np.frombuffer(b"".join(parts), _RUN), max_count), "label", buckets)
 
@@ -128,7 +129,8 @@ def _join_neighbours(runs: np.ndarray) -> pa.RecordBatch:
         opens[1:] |= runs[name][1:] != runs[name][:-1]
     heads = runs.compress(opens)
     stops = np.maximum.reduceat(runs["stop"], np.flatnonzero(opens))
-    columns = [heads["piece"].astype(np.int64), heads["first"], stops, heads["label"].astype(np.int64), heads["crowded"]]
+    piece, group = (heads[name].astype(np.int64) for name in ("piece", "label"))
+    columns = [piece, heads["first"], stops, group, heads["crowded"]]
     return pa.record_batch([column.copy() for column in columns], ["piece", "first", "stop", "group", "crowded"])
 
 

@@ -42,7 +42,8 @@ def fit_boosted(columns: np.ndarray, labels: np.ndarray, trees: int, depth: int,
             feature, last_bin = _best_splits(binned, node, 1 << level, slopes, curvatures)
             node = 2 * node + (binned[feature[node], np.arange(len(node))] > last_bin[node])
             features, bins = [*features, *feature], [*bins, *last_bin]
-        leaves = rate * np.bincount(node, slopes, 1 << depth) / (np.bincount(node, curvatures, 1 << depth) + _LEAF_PENALTY)
+        slope, curvature = (np.bincount(node, values, 1 << depth) for values in (slopes, curvatures))
+        leaves = rate * slope / (curvature + _LEAF_PENALTY)
         margins += leaves[node]
         fitted.append((features, edges[features, bins], leaves))
     return BoostedTrees(*map(np.array, zip(*fitted)))
@@ -58,7 +59,8 @@ def _bin_edges(column: np.ndarray) -> np.ndarray:
 
 def _best_splits(binned: np.ndarray, node: np.ndarray, nodes: int, *weights: np.ndarray) -> tuple[np.ndarray, ...]:
     first_cell = node * _BINS
-    sums = [[np.bincount(cells, weight, nodes * _BINS) for weight in weights] for cells in map(first_cell.__add__, binned)]
+    cells = (first_cell + bins for bins in binned)
+    sums = [[np.bincount(own, weight, nodes * _BINS) for weight in weights] for own in cells]
     left = np.reshape(sums, (len(binned), 2, nodes, _BINS)).transpose(1, 2, 0, 3).cumsum(axis=3)
     gains = sum(slope**2 / (curvature + _LEAF_PENALTY) for slope, curvature in (left, left[..., -1:] - left))
     return np.divmod(gains.reshape(nodes, -1).argmax(axis=1), _BINS)

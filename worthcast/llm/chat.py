@@ -76,7 +76,7 @@ class ChatTemplate:
             name = _choose(head, {role.prefix: name for name, role in self.roles.items()}, stranger)
             return F.struct(name.alias("role"), self.unescape(body).alias("text"))
 
-        return F.zip_with(F.regexp_extract_all(formatted, pattern, 1), F.regexp_extract_all(formatted, pattern, 2), turn)
+        return F.zip_with(*(F.regexp_extract_all(formatted, pattern, group) for group in (1, 2)), turn)
 
     def _escapes(self) -> list[tuple[str, str]]:
         return [(mark, f"{_ESCAPE}{number};") for number, mark in enumerate([_ESCAPE, *self.marks])]
@@ -140,7 +140,10 @@ def format_conversations(turns: DataFrame, template: ChatTemplate = INSTRUCT, pa
     return (
         format_turns(turns, template, part_turns)
         .groupBy("conv_id", F.expr(f"position div {part_turns} AS part"))
-        .agg(F.flatten(in_order["segments"]).alias("segments"), F.sort_array(F.collect_set("violation")).alias("violations"))
+        .agg(
+            F.flatten(in_order["segments"]).alias("segments"),
+            F.sort_array(F.collect_set("violation")).alias("violations"),
+        )
         .select("conv_id", "part", F.array_join("segments.text", "").alias("text"), "segments", "violations")
     )
 
@@ -173,7 +176,7 @@ def _in_order(turns: DataFrame, block_turns: int) -> DataFrame:
     blocks before it, and a long conversation is spread over many tasks.
     """
     place = F.struct(F.col("conv_id").cast("long").alias("conv_id"), F.expr(f"turn div {block_turns} AS number"))
-    rows = turns.select(place.alias("block"), "turn", text_or_empty("role").alias("role"), text_or_empty().alias("text"))
+    rows = turns.select(place.alias("block"), "turn", *(text_or_empty(name).alias(name) for name in ("role", "text")))
     across = Window.partitionBy("block.conv_id").orderBy(F.asc_nulls_last("block.number"))
     within = Window.partitionBy("block").orderBy("turn", "role", "text")
     blocks = rows.groupBy("block").agg(F.count("*").alias("size"), F.max(F.struct("turn", "role")).alias("last"))
@@ -201,6 +204,8 @@ def _digests(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
         for part in parts:
             turns.update(part["turns"].encode())
             loss.update(part["loss"].encode())
-            n_turns, loss_chars, chars = n_turns + part["n_turns"], loss_chars + len(part["loss"]), chars + part["chars"]
+            n_turns += part["n_turns"]
+            loss_chars += len(part["loss"])
+            chars += part["chars"]
             valid &= part["valid"]
         yield conv_id, n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), chars, valid

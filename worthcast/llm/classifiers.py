@@ -74,7 +74,8 @@ def descend(
         def fit_shard(shard: pa.Table) -> pa.Table:
             parameters, passes = before.copy(), max(_SHARD_ROWS // len(shard), 1)
             batches = shard.sort_by([("draw", "ascending"), ("label", "ascending")]).to_batches() * passes
-            portions = (examples(part["text"].to_pylist(), part["label"].to_pylist()) for part in text_portions(batches))
+            parts = text_portions(batches)
+            portions = (examples(part["text"].to_pylist(), part["label"].to_pylist()) for part in parts)
             for step, example in enumerate(example for portion in portions for example in portion):
                 update(parameters, example, 1 - (number + step / (passes * len(shard))) / rounds)
             return pa.table({"parameters": [parameters.tobytes()]})

@@ -16,7 +16,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     links, before = store(links.select("high", "low").distinct()), None
     # A step can only merge links or lower their ends, so with the same count and sum it has changed nothing.
-    while (state := links.select(F.count("*"), F.sum(F.col("high").cast("decimal(20)") + F.col("low"))).first()) != before:
+    while (state := links.selectExpr("count(*)", "sum(cast(high AS decimal(20)) + low)").first()) != before:
         links, before = store(_small_star(_large_star(links))), state
     return links.select(F.col("high").alias("node"), F.col("low").alias("root"))
 

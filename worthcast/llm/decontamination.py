@@ -63,7 +63,8 @@ def find_contamination(
     index = _blocks(own_windows, radius).selectExpr("block", "item", "start AS offset", "fingerprint AS item_print")
     index, texts = store(index, _SMALL_METHODS), keyed_texts(docs)
     probes = _blocks(_windows(texts.select("key", _words(F.col("text")).alias("words")), sizes, _STRIDE), radius)
-    places = (_places(probes, index.where(F.pmod(F.hash("item", "offset"), parts) == part), radius) for part in range(parts))
+    own_part = F.pmod(F.hash("item", "offset"), parts)
+    places = (_places(probes, index.where(own_part == part), radius) for part in range(parts))
     candidates = reduce(DataFrame.union, (store(found, _SMALL_METHODS) for found in places))
 
     candidates = lookup(candidates, items.select("item", F.size("words").alias("length")), ["item"], "inner")
@@ -157,4 +158,4 @@ def _similarity(left: Column, right: Column, shingle_words: int) -> Column:
         return F.aggregate(found, F.lit(0).cast("long"), lambda total, shingle: total + F.length(shingle))
 
     both = F.transform(F.array(F.split(left, " "), F.split(right, " ")), shingles)
-    return bind(both, lambda sets: weight(F.array_intersect(sets[0], sets[1])) / weight(F.array_union(sets[0], sets[1])))
+    return bind(both, lambda two: weight(F.array_intersect(two[0], two[1])) / weight(F.array_union(two[0], two[1])))

@@ -147,9 +147,10 @@ def node_features(nodes: Nodes) -> np.ndarray:
     siblings, largest = np.bincount(parent, is_child, len(index))[parent], np.zeros_like(chars)
     np.maximum.at(largest, parent, chars * is_child)
     _, family, alike = np.unique(parent * (TEXT + 1) + nodes.kind, return_inverse=True, return_counts=True)
-    own = [chars, link_share, page_share, chars / (nodes.end - index), chars / (texts + 1), chars / (largest[parent] + 1)]
+    own = [chars, link_share, page_share, chars / (nodes.end - index), chars / (texts + 1)]
     place = [path_sums(nodes, np.ones(len(index))), (before - before[root]) / (chars[root] + 1), texts, is_text]
-    among = [siblings, alike[family], chars / (chars[parent] + 1), (links[parent] - links) / (chars[parent] - chars + 1)]
+    among = [siblings, alike[family], chars / (chars[parent] + 1), chars / (largest[parent] + 1)]
+    among.append((links[parent] - links) / (chars[parent] - chars + 1))
     above = [values[up] for up in (parent, parent[parent]) for values in (link_share, page_share)]
     return np.array([*own, *place, *among, *above, *_markup_features(nodes, root, own_chars)], np.float32)
 
@@ -164,6 +165,7 @@ def _markup_features(nodes: Nodes, root: np.ndarray, own_chars: np.ndarray) -> l
     seen = np.cumsum(is_content)
     wraps = subtree_sums(nodes, is_content & (seen == seen[root] + 1)) > 0
     in_clutter, in_content = path_sums(nodes, is_clutter & ~wraps), path_sums(nodes, is_content)
-    free_chars, content_chars = (subtree_sums(nodes, own_chars * inside) for inside in (in_clutter == 0, in_content > 0))
+    free_chars = subtree_sums(nodes, own_chars * (in_clutter == 0))
+    content_chars = subtree_sums(nodes, own_chars * (in_content > 0))
     together = [wraps, in_clutter, in_content, content_chars, content_chars[root], free_chars / (free_chars[root] + 1)]
     return [*(path_sums(nodes, flag) for flag in [*tags.values(), *tokens.values()]), *together]

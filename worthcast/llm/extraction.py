@@ -62,7 +62,8 @@ def extract_main_text(pages: DataFrame, model: BoostedTrees) -> DataFrame:
             yield batch.drop_columns("html").append_column("text", pa.array(texts, pa.string()))
 
     rows = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), text_or_empty("html").alias("html"))
-    return rows.mapInArrow(extract, "page_id long, url string, text string").withColumn("n_chars", F.length("text").cast("long"))
+    extracted = rows.mapInArrow(extract, "page_id long, url string, text string")
+    return extracted.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def decode_tree(nodes: Nodes, log_odds: np.ndarray) -> np.ndarray:
@@ -83,4 +84,5 @@ def _labelled_nodes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             if text and wanted.startswith(f"{text} ", done):
                 is_main[index], done = True, done + len(text) + 1
         features = pa.FixedSizeListArray.from_arrays(node_features(nodes).T.ravel(), _FEATURES)
-        yield pa.record_batch({"features": features.cast(pa.list_(pa.float32())), "label": subtree_sums(nodes, is_main) > 0})
+        labels = subtree_sums(nodes, is_main) > 0
+        yield pa.record_batch({"features": features.cast(pa.list_(pa.float32())), "label": labels})

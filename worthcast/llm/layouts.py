@@ -80,7 +80,8 @@ class _Page:
         return self._box("div", "aside", self._anchors(12))
 
     def _sidebar(self) -> str:
-        parts = [self._filler("h3", 1, 4), *self._some(0.5, self._links, self._note, lambda: self._filler("p", 10, 120))]
+        contents = self._some(0.5, self._links, self._note, lambda: self._filler("p", 10, 120))
+        parts = [self._filler("h3", 1, 4), *contents]
         return self._box("aside", "aside", "".join(parts))
 
     def _notice(self) -> str:

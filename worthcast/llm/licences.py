@@ -46,7 +46,7 @@ def scan_licences(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFr
     catalogue = builtin_catalogue(docs.sparkSession) if catalogue is None else catalogue
     entry = F.struct("licence_id", "category")
     known = (
-        catalogue.select(entry.alias("entry"), F.explode(F.array(_joined(canonical_lines(text_or_empty())))).alias("text"))
+        catalogue.select(entry.alias("entry"), _joined(canonical_lines(text_or_empty())).alias("text"))
         .where("text != ''")
         .groupBy(F.sha2("text", 256).alias("digest"))
         .agg(F.min("entry").alias("entry"))
@@ -56,10 +56,11 @@ def scan_licences(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFr
     matched = lookup(units.withColumn("digest", F.sha2("unit", 256)), store(known), ["digest"])
     found = matched.groupBy("key").agg(
         F.max(F.when(F.col("level") == 0, F.col("digest"))).alias("digest"),
-        F.collect_set(F.when(F.col("licence_id").isNotNull(), F.struct("level", "licence_id", "category"))).alias("hits"),
+        F.expr("collect_set(struct(level, licence_id, category)) FILTER (WHERE licence_id IS NOT NULL) AS hits"),
     )
     grants = F.filter("hits", lambda hit: hit["licence_id"] != RESERVED.licence_id)
-    strictness = F.transform("hits.category", lambda name: F.struct(F.array_position(F.lit(list(CATEGORIES)), name), name.alias("name")))
+    order = F.lit(list(CATEGORIES))
+    strictness = F.transform("hits.category", lambda name: F.struct(F.array_position(order, name), name.alias("name")))
     return found.withColumn("hits", F.when(F.size(grants) > 0, grants).otherwise(F.col("hits"))).select(
         "key.doc_id",
         "digest",
@@ -92,7 +93,8 @@ def builtin_catalogue(spark: SparkSession) -> DataFrame:
 def canonical_lines(text: Column) -> Column:
     """The canonical form of a text, still with its line breaks and with one before the first line."""
     lines = F.concat(F.lit("\n"), F.replace(F.lower(text), F.lit("&"), F.lit("and")))
-    letters = F.regexp_replace(F.regexp_replace(lines, f"{_MARGIN}(?:{_COPYRIGHT}|{_LIST_MARK})", "\n"), r"[^\p{L}\p{N}\n]+", "")
+    unmarked = F.regexp_replace(lines, f"{_MARGIN}(?:{_COPYRIGHT}|{_LIST_MARK})", "\n")
+    letters = F.regexp_replace(unmarked, r"[^\p{L}\p{N}\n]+", "")
 
     def respelled(plain: Column) -> Column:
         replaced = reduce(lambda result, pair: F.replace(result, *map(F.lit, pair)), SPELLINGS.items(), plain)

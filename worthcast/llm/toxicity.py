@@ -43,7 +43,8 @@ class ToxicityModel(NamedTuple):
 
     def scores(self, texts: list[str]) -> np.ndarray:
         """The probability that each text is toxic."""
-        return logistic(np.array([self.weights.take(found).sum(dtype=float) for found in _ngram_sets(texts, self.weights)]))
+        margins = [self.weights.take(found).sum(dtype=float) for found in _ngram_sets(texts, self.weights)]
+        return logistic(np.array(margins))
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000) -> ToxicityModel:
@@ -65,7 +66,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000)
 
     start = np.zeros_like(ratios)
     start[_INTERCEPT] = np.log((counts[1, _INTERCEPT] + 1) / (counts[0, _INTERCEPT] + 1.1))
-    return ToxicityModel(ratios * descend(labelled_sample(docs, labels, max_examples), start, examples, _update, _ROUNDS))
+    sample = labelled_sample(docs, labels, max_examples)
+    return ToxicityModel(ratios * descend(sample, start, examples, _update, _ROUNDS))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
