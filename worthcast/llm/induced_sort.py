@@ -19,7 +19,7 @@ from worthcast.llm.spilling import PriorityQueue, Spill
 # A suffix's key is twice its first symbol, plus one if it rises. `before` is the key of the suffix that starts
 # one symbol earlier, and `lcp` the length of the prefix shared with the previous suffix in the order.
 SUFFIX = np.dtype([("key", np.int32), ("before", np.int32), ("lcp", np.int32), ("position", np.int32)])
-MAX_SYMBOLS = (1 << 31) - 8
+MAX_SYMBOLS = (1 << 31) - 16
 
 _UNKNOWN = -1
 _BUCKETS = 24
@@ -55,7 +55,7 @@ class _Level:
         self.spill, self.top = spill, 2 * alphabet - 1
         padded = _suffix_keys(text, self.top, spill)
         self.keys = padded[: len(text)]
-        self.words = np.ndarray(len(text), "V8", padded, strides=padded.strides)
+        self.words = padded.view(np.uint64)
         self.bounds = self._bucket_bounds()
         rises = ((block.start, padded[block.start : block.stop + 1] & 1) for block in spill.blocks(len(text)))
         self.valleys = spill.joined((start + 1 + np.flatnonzero(up[1:] > up[:-1]) for start, up in rises), np.int32)
@@ -101,8 +101,7 @@ class _Level:
         """
         queue = PriorityQueue(self.top + 1 - self.bounds[::-1] if descending else self.bounds, SUFFIX, self.spill)
         for batch in seeds:
-            if descending:
-                batch["key"], batch["before"] = self.top - batch["key"], self.top - batch["before"]
+            batch = self._mirrored(batch) if descending else batch
             keys = batch["key"]
             queue.push(batch if np.all(keys[1:] >= keys[:-1]) else batch.take(stable_order(keys)))
 
@@ -127,6 +126,10 @@ class _Level:
         batch["lcp"], batch["position"] = _UNKNOWN, positions
         return batch
 
+    def _mirrored(self, batch: np.ndarray) -> np.ndarray:
+        batch["key"], batch["before"] = self.top - batch["key"], self.top - batch["before"]
+        return batch
+
     def _step_back(self, batch: np.ndarray, descending: bool) -> np.ndarray:
         """Turn each suffix into the one that starts a symbol earlier. The whole text gets its own key as `before`."""
         positions = batch["position"] - 1
@@ -137,16 +140,21 @@ class _Level:
 
     def _with_chains(self, batch: np.ndarray, open_key: int, descending: bool) -> np.ndarray:
         """Insert the suffixes that a batch induces below `open_key`, and so among its own; they bypass the queue."""
-        layers, inducers, offset = [batch], [], 0
-        while len(ranks := _inducers(layers[-1], 0, open_key)):
+        inducers, offset = [_inducers(batch, 0, open_key)], len(batch)
+        layers = [batch["position"].take(inducers[0]).astype(np.int64) - 1]
+        while len(positions := layers[-1]):
+            before = self.keys[positions - 1]
+            before = self.top - before if descending else before
+            (ranks,) = ((before & 1 == 0) & (before < open_key) & (positions > 0)).nonzero()
             inducers.append(offset + ranks)
-            offset += len(layers[-1])
-            layers.append(self._step_back(layers[-1].take(ranks), descending))
-        if not inducers:
+            layers.append(positions[ranks] - 1)
+            offset += len(positions)
+        if offset == len(batch):
             return batch
 
-        merged, inducer = np.frombuffer(b"".join(layers), SUFFIX), np.concatenate(inducers)
-        keys = merged["key"][len(batch) :].astype(np.int64)
+        chained, inducer = self._suffixes_at(np.concatenate(layers)), np.concatenate(inducers)
+        chained = self._mirrored(chained) if descending else chained
+        merged, keys = np.frombuffer(b"".join([batch, chained]), SUFFIX), chained["key"].astype(np.int64)
         slots = np.searchsorted(batch["key"], keys, "right")
         follows = np.maximum(inducer - len(batch), 0)
         # Suffixes sort by key, then by the place of their inducer. Chains that tie there are compared further on.
@@ -181,10 +189,14 @@ class _Level:
 
     def _common_in_word(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         symbol_bits = np.full(8 // self.keys.itemsize, -2, self.keys.dtype).view(np.uint64)[0]
-        here, there = (self.words[starts.astype(np.int64)].view("<u8") for starts in (left, right))
-        differing = (here ^ there) & symbol_bits
+        differing = (self._word_at(left) ^ self._word_at(right)) & symbol_bits
         return np.bitwise_count((differing - np.uint64(1)) & ~differing) // (8 * self.keys.itemsize)
 
+    def _word_at(self, positions: np.ndarray) -> np.ndarray:
+        bits = positions.astype(np.int64) * (8 * self.keys.itemsize)
+        index, shift = bits >> 6, (bits & 63).view(np.uint64)
+        return self.words.take(index) >> shift | self.words[1:].take(index) << 64 - shift
+
     def _bucket_bounds(self) -> np.ndarray:
         """Ranges of keys that hold about one batch of suffixes at most; a frequent key has a range of its own."""
         counts = self.spill.zeros(self.top + 1, np.int64)
@@ -203,7 +215,7 @@ class _Level:
 
 def _suffix_keys(text: np.ndarray, top: int, spill: Spill) -> np.ndarray:
     """The key of each suffix, and then enough zeros to read a machine word from the last."""
-    keys = spill.zeros(len(text) + 4, np.int16 if top < (1 << 15) - 1 else np.int32)
+    keys = spill.zeros(len(text) // 4 * 4 + 8, np.int16 if top < (1 << 15) - 1 else np.int32)
     keys[len(text) - 1] = 1
     for block in reversed(spill.blocks(len(text) - 1)):
         here, after = text[block], text[block.start + 1 : block.stop + 1]

@@ -5,8 +5,8 @@ in a document with a smaller id, or further up in the same one. Suffix arrays of
 byte. Hashes only see to it that equal windows meet in one shard, so a collision cannot change the result.
 
 1. Windows that may have an equal are routed to shards by their anchors; see `anchors`.
-2. Each shard is sorted by external induced sorting. In a run of suffixes that share `min_bytes` bytes, all
-   windows but the earliest are repeated.
+2. The distinct passages of each shard are sorted by external induced sorting. In a run of suffixes that share
+   `min_bytes` bytes, all windows but the earliest are repeated.
 3. The windows of a very frequent anchor are dealt over many shards. Those that are the earliest in their
    shard go through the same steps again, with longer anchors, until no anchor is that frequent.
 """
@@ -44,8 +44,8 @@ def repeated_spans(
     docs: DataFrame,
     min_bytes: int = 100,
     *,
-    max_anchor_count: int = 256,
-    shard_bytes: int = 4 << 20,
+    max_anchor_count: int = 128,
+    shard_bytes: int = 3 << 20,
     memory_bytes: int = 128 << 20,
 ) -> DataFrame:
     """The `key` of each document with repeated windows, and the maximal `spans` (`start`, `stop`) that they cover.
@@ -118,7 +118,9 @@ def _cut_into_pieces(docs: DataFrame, min_bytes: int) -> DataFrame:
     )
 
 
-def _deal_to_shards(pieces: DataFrame, routes: DataFrame, min_bytes: int, tasks: int, shards_per_task: int) -> DataFrame:
+def _deal_to_shards(
+    pieces: DataFrame, routes: DataFrame, min_bytes: int, tasks: int, shards_per_task: int
+) -> DataFrame:
     """The routed passages, shard after shard, and within a shard in the order of the corpus."""
     first, stop = F.col("first"), F.col("stop")
     passage = F.substring("bytes", first + 1, stop - first + min_bytes - 1)
@@ -169,8 +171,9 @@ def _judge_shards(batches: Iterable[pa.RecordBatch], min_bytes: int, spill: Spil
         with spill.file() as file:
             head = next(shard)
             with pa.ipc.new_stream(file, head.schema) as writer:
-                for batch in chain([head], shard):
-                    writer.write(batch)
+                for distinct, copies in _set_copies_aside(chain([head], shard), spill.share):
+                    writer.write(distinct)
+                    yield _stretches(copies, _window_starts(copies, min_bytes), min_bytes, undecided=False)
 
             text = spill.joined(chain(map(_symbols, _replay(file)), [np.zeros(1)]), np.uint16)
             is_window = spill.joined((_window_starts(batch, min_bytes) for batch in _replay(file)), bool)
@@ -192,6 +195,20 @@ def _by_shard(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from (batch.filter(pc.equal(batch["shard"], shard)) for shard in pc.unique(batch["shard"]))
 
 
+def _set_copies_aside(batches: Iterable[pa.RecordBatch], memory_bytes: int) -> Iterator[tuple[pa.RecordBatch, ...]]:
+    """Each batch's new passages, and those that equal an earlier one. A forgotten passage is merely sorted again."""
+    seen, size = set(), 0
+    for batch in batches:
+        is_copy = np.ones(len(batch), bool)
+        for row, passage in enumerate(batch["bytes"].to_pylist()):
+            if passage not in seen:
+                seen.add(passage)
+                is_copy[row], size = False, size + len(passage)
+        yield batch.filter(~is_copy), batch.filter(is_copy)
+        if size > memory_bytes:
+            seen, size = set(), 0
+
+
 def _replay(file) -> pa.RecordBatchReader:
     file.seek(0)
     return pa.ipc.open_stream(file)
