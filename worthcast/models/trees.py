@@ -108,6 +108,12 @@ class Rows:
             total += self.leaf_values(tree)
         return total
 
+    def subtract(self, values: np.ndarray, trees: Sequence[np.ndarray]) -> np.ndarray:
+        """The values less each tree in turn, which rounds the same however the trees are spread over calls."""
+        for tree in trees:
+            values = values - self.leaf_values(tree)
+        return values
+
 
 def values_at(tree: np.ndarray, places: np.ndarray) -> np.ndarray:
     """The values of a tree's nodes at the given places."""

@@ -41,3 +41,17 @@ def rank_all(rows: DataFrame, order: Order, by: Sequence[str] = (), rank_type: s
     offsets = materialize(runs.select(*by, "_range", (earlier - F.col("_first") + 1).alias("_offset")))
     placed = lookup(ordered, offsets, [*by, "_range"], match_nulls=True)
     return placed.select(*rows.columns, F.expr("_place + _offset").cast(rank_type).alias("rank"))
+
+
+def with_total_below(rows: DataFrame, by: str, column: str, weight: str) -> DataFrame:
+    """Add `below`: the total `weight` of the rows of the same group with a smaller `column`, which has no ties.
+
+    There must be few groups, but each may be of any size: it is cut into ranges, and only their totals meet.
+    """
+    ranged = materialize(rows.repartitionByRange(by, column).withColumn("_range", F.spark_partition_id()))
+    totals = ranged.groupBy(by, "_range").agg(F.sum(weight).alias("_total"))
+    earlier = F.sum("_total").over(Window.partitionBy(by).orderBy("_range")) - F.col("_total")
+    offsets = F.broadcast(totals.select(by, "_range", earlier.alias("_earlier")))
+    within = F.sum(weight).over(Window.partitionBy(by, "_range").orderBy(column)) - F.col(weight)
+    placed = ranged.join(offsets, [by, "_range"]).withColumn("below", F.col("_earlier") + within)
+    return placed.drop("_range", "_earlier")
