@@ -2,7 +2,9 @@
 
 import random
 
-from tests.support import assert_same_rows, rows_of
+import pytest
+
+from tests.support import assert_same_rows, rows_of, settings
 from worthcast.domain import MISSING_MARKS
 from worthcast.sources.csv import apply_types, read_csv, read_written_csv, write_csv
 from worthcast.sources.workspace import Workspace
@@ -55,3 +57,14 @@ def test_an_output_location_can_ask_for_csv(spark, tmp_path):
     workspace = Workspace(spark, tmp_path, tmp_path, {"totals": tmp_path / "totals.csv"})
     table = spark.sql("SELECT 'a' AS name, 7 AS rank, 8L AS accounts, 0.5D AS share, true AS best")
     assert workspace.write("totals", table).collect() == table.collect()
+
+
+@pytest.mark.parametrize("note", ['a, "b"', "two\nlines"])
+def test_one_large_file_is_read_in_parts_unless_a_field_spans_lines(spark, tmp_path, note):
+    field = note.replace('"', '""')
+    (tmp_path / "in.csv").write_text("number,note\n" + "".join(f'{number},"{field}"\n' for number in range(5_000)))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 10_000}):
+        table = read_csv(spark, str(tmp_path / "in.csv"))
+        assert_same_rows(table, [{"number": float(number), "note": note} for number in range(5_000)])
+        assert table.rdd.getNumPartitions() > 1
+    assert table.inputFiles()[0].endswith(".parquet" if "\n" in note else ".csv")

@@ -13,7 +13,7 @@ from worthcast import cli
 from worthcast.domain import INPUT_TABLES
 from worthcast.errors import MissingColumnsError, MissingInputError, RunInProgressError
 from worthcast.jobs import scoring_run
-from worthcast.jobs.features import features_from_cleaned
+from worthcast.jobs.features import build_test_features, features_from_cleaned, store_encodings
 from worthcast.jobs.prediction import predict_from_features
 from worthcast.jobs.preparation import preprocess_accounts
 from worthcast.jobs.scoring_run_sql import RUN_SUMMARY
@@ -114,7 +114,7 @@ def test_stages_fail_clearly_without_what_they_need(spark, sample_dir, tmp_path)
 
 
 def test_the_stages_run_one_by_one_on_csv_inputs(spark, sample_dir, tmp_path):
-    for table in INPUT_TABLES:
+    for table in (*INPUT_TABLES, "state_regions"):
         run_sql(sample_dir, f"FROM {table}").to_pandas().to_csv(tmp_path / f"{table}.csv", index=False)
     locations = {"model": sample_dir, "features_test": f"{tmp_path}/out/features.csv"}
     config = tmp_path / "config.json"
@@ -143,3 +143,29 @@ def test_a_report_takes_parameters_and_is_stored(spark, sample_dir, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/reports/top_quoted_accounts").count() == 3
     with pytest.raises(SystemExit):
         cli.main([*command, "--set", "colour=red"], spark)
+
+
+def test_a_store_without_a_success_marker_is_used_and_left_unchanged(spark, sample_dir, tmp_path):
+    fitted = store_encodings(Workspace(spark, sample_dir))
+    fitted.drop("value").selectExpr("*", "7D AS value").write.parquet(f"{tmp_path}/encodings")
+    (tmp_path / "encodings" / "_SUCCESS").unlink()
+    before = {file: file.read_bytes() for file in (tmp_path / "encodings").iterdir()}
+
+    elsewhere = Workspace(spark, sample_dir, locations={"encodings": tmp_path / "encodings"})
+    for workspace in (Workspace(spark, sample_dir, tmp_path), elsewhere):
+        assert build_test_features(spark, workspace).select("industry_revenue_encoded").distinct().collect() == [(7,)]
+    assert {file: file.read_bytes() for file in (tmp_path / "encodings").iterdir()} == before
+
+
+@pytest.mark.parametrize("job", [build_test_features, scoring_run.batch_scoring_run])
+def test_scoring_fails_without_the_configured_encodings(spark, sample_dir, tmp_path, job):
+    with pytest.raises(MissingInputError, match="mistyped"):
+        job(spark, Workspace(spark, sample_dir, locations={"encodings": tmp_path / "mistyped"}))
+    assert not (tmp_path / "mistyped").exists()
+
+
+def test_cleaning_fails_without_the_regions(spark, sample_dir, tmp_path):
+    folder = write_book(tmp_path, sample_dir)
+    (tmp_path / "state_regions.parquet").unlink()
+    with pytest.raises(MissingInputError, match="state_regions"):
+        preprocess_accounts(spark, folder)

@@ -46,11 +46,3 @@ STATE_ALIASES = {
     "PA - Pennsylvania": "PA",
     "Washington DC": "DC",
 }
-
-# US census regions, with DC counted to the Northeast. Used where no state_regions table is given.
-REGION_STATES = {
-    "Northeast": "CT DC MA ME NH NJ NY PA RI VT",
-    "Midwest": "IA IL IN KS MI MN MO ND NE OH SD WI",
-    "South": "AL AR DE FL GA KY LA MD MS NC OK SC TN TX VA WV",
-    "West": "AK AZ CA CO HI ID MT NM NV OR UT WA WY",
-}

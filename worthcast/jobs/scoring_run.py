@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from worthcast.domain import LABEL, TEST
 from worthcast.errors import ValidationError
 from worthcast.functions.numbers import parse_decimal
-from worthcast.jobs.features import ensure_encodings, has_encodings, store_feature_table
+from worthcast.jobs.features import ensure_encodings, must_fit_encodings, store_feature_table
 from worthcast.jobs.prediction import describe_summary, store_predictions
 from worthcast.jobs.preparation import store_cleaned_accounts
 from worthcast.operators.columns import derive, present
@@ -30,17 +30,18 @@ _STAGE_MARKER = "_STAGE_INPUTS"
 def batch_scoring_run(spark: SparkSession, data: Data, strict: bool = False) -> DataFrame:
     """Clean, featurize, score and validate the test batch, and return one row about the written predictions.
 
-    The stored encodings are used; only if there are none are they first fitted on the training tables.
+    The stored encodings are used; only a fresh output folder has them fitted first on the training tables.
     Run again on the same outputs, it skips the stages that are finished and whose inputs are unchanged.
     Predictions that fail validation stay written; with `strict`, the run then ends in an error.
     """
     workspace = Workspace.of(spark, data)
-    accounts, quotes = workspace.input_path("accounts_test"), workspace.input_path("quotes_test")
-    training = () if has_encodings(workspace) else map(workspace.input_path, ("accounts_train", "quotes_train"))
-    workspace.require(accounts, quotes, *model_paths(workspace), *training)
+    accounts, quotes, regions = map(workspace.input_path, ("accounts_test", "quotes_test", "state_regions"))
+    training = map(workspace.input_path, ("accounts_train", "quotes_train"))
+    encodings = training if must_fit_encodings(workspace) else [workspace.output_path("encodings")]
+    workspace.require(accounts, quotes, regions, *model_paths(workspace), *encodings)
 
     with exclusive_run(workspace.files, workspace.output_path("_lease")):
-        cleaning_inputs = [accounts, workspace.input_path("state_regions")]
+        cleaning_inputs = [accounts, regions]
         model, *_ = in_parallel(
             spark,
             lambda: _retry_once("model", lambda: load_model(workspace)),

@@ -3,7 +3,6 @@
 import os
 import posixpath
 import tempfile
-import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
@@ -25,6 +24,7 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
@@ -42,7 +42,7 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that all executors can reach, as named in `spark.checkpoint.dir`.
 
-    Only a session on a single machine falls back to a temporary folder.
+    Only a session on a single machine falls back to a temporary folder, which goes when the application ends.
     """
     context = spark.sparkContext
     current = context.getCheckpointDir()
@@ -50,17 +50,12 @@ def shared_folder(spark: SparkSession) -> str:
     if folder is None:
         if not context.master.startswith("local"):
             raise WorthcastError(f"Set {CHECKPOINT_DIR} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="worthcast-")
+        folder = Files(spark).scratch_folder(tempfile.gettempdir())
     if current is None or posixpath.normpath(urlparse(folder).path or "/") not in current:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 
-def fresh_folder(spark: SparkSession) -> str:
-    """Name a folder below the shared one that no other run uses."""
-    return f"{shared_folder(spark)}/worthcast-{uuid.uuid4().hex}"
-
-
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)

@@ -4,11 +4,13 @@ import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from worthcast.functions.csv_text import BYTE_ORDER_MARK, typed_value
 from worthcast.functions.numbers import parse_decimal
 from worthcast.functions.sql import quoted
 from worthcast.operators.columns import derive
+from worthcast.runtime import materialize_columns
 
 _DIALECT = {
     "header": True,
@@ -20,6 +22,8 @@ _DIALECT = {
 }
 # A file whose fields may span lines is read by a single task, so no file is allowed to grow large.
 _RECORDS_PER_FILE = 1_000_000
+_FIELD = '(?:(?:"[^"]*+")++|(?!")[^,]*+)'
+_WHOLE_RECORD = rf"\A{BYTE_ORDER_MARK}?+{_FIELD}(?:,{_FIELD})*+\z"
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -34,8 +38,14 @@ def read_written_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_csv(spark: SparkSession, path: str, types: Mapping[str, str] | None = None) -> DataFrame:
-    """Read a CSV file, or a folder of files with the same header, binding `types` by column name."""
-    fields = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False).csv(path)
+    """Read a CSV file, or a folder of files with the same header, binding `types` by column name.
+
+    If a parallel scan finds every line to be a whole record, the files are read in splits. If a quoted field
+    spans lines, only one task can read each file, so it does so once, into Parquet.
+    """
+    spans_lines = not spark.read.text(path).where(~F.col("value").rlike(_WHOLE_RECORD)).isEmpty()
+    fields = spark.read.options(**_DIALECT, multiLine=spans_lines, enforceSchema=False).csv(path)
+    fields = materialize_columns(fields) if spans_lines else fields
     marked = {name: name[1:].strip('"') for name in fields.columns[:1] if name.startswith(BYTE_ORDER_MARK)}
     return apply_types(fields.withColumnsRenamed(marked), types or {})
 

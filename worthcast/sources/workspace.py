@@ -1,16 +1,17 @@
 """The named inputs and outputs of a job."""
 
 import logging
+import uuid
 from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from worthcast.domain import ACCOUNT_COLUMNS, QUOTE_COLUMNS, REGION_STATES, REQUEST_COLUMNS
+from worthcast.domain import ACCOUNT_COLUMNS, QUOTE_COLUMNS, REQUEST_COLUMNS
 from worthcast.errors import MissingInputError
 from worthcast.functions.csv_text import FLAG
 from worthcast.functions.sql import schema_of
-from worthcast.runtime import collect_bounded, fresh_folder, in_parallel
+from worthcast.runtime import collect_bounded, in_parallel, shared_folder
 from worthcast.sources.csv import read_csv, write_csv
 from worthcast.sources.files import Files
 
@@ -40,7 +41,9 @@ class Workspace:
         self.spark = spark
         self.files = Files(spark)
         self.input_dir = str(input_dir).rstrip("/")
-        self.output_dir = str(output_dir).rstrip("/") if output_dir else fresh_folder(spark)
+        self._output_dir = str(output_dir).rstrip("/") if output_dir else None
+        self._own_folder = f"worthcast-{uuid.uuid4().hex}"
+        self._schemas = {}
         self.locations = {name: str(path) for name, path in (locations or {}).items()}
 
     @classmethod
@@ -48,6 +51,11 @@ class Workspace:
         """Accept a workspace, or just the folder of the input tables."""
         return data if isinstance(data, Workspace) else cls(spark, data)
 
+    @property
+    def output_dir(self) -> str:
+        """The folder of the outputs. Reports that store nothing never ask for it, and so need no shared folder."""
+        return self._output_dir or f"{shared_folder(self.spark)}/{self._own_folder}"
+
     def input_path(self, name: str) -> str:
         """The location of an input, whether or not it exists."""
         if name in self.locations:
@@ -84,7 +92,13 @@ class Workspace:
     def read_path(self, path: str, advice: str = "") -> DataFrame:
         """The table at a location."""
         self.require(path, advice=advice)
-        return read_csv(self.spark, path, _CSV_TYPES) if path.endswith(".csv") else self.spark.read.parquet(path)
+        if path.endswith(".csv"):
+            return read_csv(self.spark, path, _CSV_TYPES)
+        # Reading a schema takes a job, so it is kept for as long as the files stay the same.
+        state = self.files.fingerprint(path)
+        if state not in self._schemas:
+            self._schemas[state] = self.spark.read.parquet(path).schema
+        return self.spark.read.schema(self._schemas[state]).parquet(path)
 
     def read_stream(self, name: str, columns: Mapping[str, str], files_per_batch: int | None = None) -> DataFrame:
         """A Parquet input as a stream of the files that are in it or arrive later."""
@@ -98,11 +112,8 @@ class Workspace:
         return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(path)
 
     def regions(self) -> dict[str, str]:
-        """The region of each state: from the `state_regions` table, or the US census regions without one."""
-        path = self.input_path("state_regions")
-        if "state_regions" not in self.locations and not self.files.exists(path):
-            return {state: region for region, states in REGION_STATES.items() for state in states.split()}
-        table = collect_bounded(self.read_path(path), _MAX_STATES, "state_regions table")
+        """The region of each state, from the `state_regions` table."""
+        table = collect_bounded(self.read("state_regions"), _MAX_STATES, "state_regions table")
         return dict(zip(table["state"].to_pylist(), table["region"].to_pylist()))
 
     def write(self, name: str, rows: DataFrame) -> DataFrame:
@@ -114,6 +125,7 @@ class Workspace:
         else:
             rows.write.mode("overwrite").parquet(path)
             stored = self.spark.read.schema(rows.schema).parquet(path)
+            self._schemas[self.files.fingerprint(path)] = stored.schema
         logger.info("Wrote %s to %s", name, path)
         return stored
 
