@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, plan_of, settings
 from worthcast.errors import TooLargeError
-from worthcast.operators import skew
+from worthcast.operators import rollups, skew
 from worthcast.operators.ranking import rank_all
-from worthcast.runtime import collect_bounded
+from worthcast.operators.rollups import roll_up
+from worthcast.runtime import collect_bounded, materialize
 
 
 @pytest.fixture
@@ -79,3 +80,14 @@ def test_a_table_that_outgrows_its_bound_is_refused(spark):
     assert collect_bounded(spark.range(10), 10, "list").num_rows == 10
     with pytest.raises(TooLargeError):
         collect_bounded(spark.range(11), 10, "list")
+
+
+def test_the_rollup_reads_the_quotes_of_hot_accounts_once_by_a_pushed_filter(spark, sample_dir, monkeypatch):
+    quotes, tallied = spark.read.parquet(f"{sample_dir}/quotes_train.parquet"), []
+    expected = roll_up(quotes).collect()
+    monkeypatch.setattr(rollups, "materialize", lambda rows: tallied.append(plan_of(rows)) or materialize(rows))
+    with settings(spark, {skew.MAX_GROUP_ROWS: 100, "spark.sql.maxMetadataStringLength": 10_000}):
+        rollup = roll_up(quotes)
+        assert [plan.count("FileScan") for plan in (*tallied, plan_of(rollup))] == [1, 1]
+        assert "In(account_uuid" in tallied[0] or "EqualTo(account_uuid" in tallied[0]
+        assert sorted(rollup.collect()) == sorted(expected)

@@ -24,14 +24,15 @@ def round_money(amount: str) -> str:
     return f"(rint(({amount}) * 100) / 100)"
 
 
-def money_sum(amount: str) -> str:
-    """The sum of finite amounts, or 0 without any, independent of the order of the rows.
+def money_sum(amount: str, times: str | None = None) -> str:
+    """The sum of finite amounts, each counted `times` times, or 0 without any, independent of the order of the rows.
 
     Whole cents add up exactly in a double. What they leave over, nothing for a price in dollars
     and cents, is added separately.
     """
     cents = f"(CASE WHEN abs({amount}) < 1e13 THEN rint(({amount}) * 100) ELSE 0 END)"
-    return f"coalesce(sum({cents}) / 100 + sum(({amount}) - {cents} / 100), 0)"
+    weight = f" * {times}" if times else ""
+    return f"coalesce(sum({cents}{weight}) / 100 + sum((({amount}) - {cents} / 100){weight}), 0)"
 
 
 def mean_of_rates(rate: str) -> str:

@@ -42,6 +42,7 @@ class FillValues:
     modes: Mapping[str, str]
     peer_medians: DataFrame | None
     overall_medians: Mapping[str, float | None]
+    peer_bytes: int | None = None
 
 
 def normalize_aliases(rows: DataFrame, column: str, aliases: Mapping[str, str]) -> DataFrame:
@@ -59,10 +60,17 @@ def map_category(rows: DataFrame, column: str, mapping: Mapping[str, str], outpu
 
 def column_modes(rows: DataFrame, columns: Sequence[str]) -> dict[str, str]:
     """The commonest non-null value of each text column that has one; the smallest wins a tie."""
+    return _modes_and_size(rows, columns)[0]
+
+
+def _modes_and_size(rows: DataFrame, columns: Sequence[str]) -> tuple[dict[str, str], int | None]:
+    """The counts behind the modes also give the number of rows, if there is a column to count."""
     if not columns:
-        return {}
-    counts = melt(rows, columns).where("value IS NOT NULL").groupBy("column_name", "value").count()
-    return dict(counts.groupBy("column_name").agg(F.expr("min_by(value, struct(-count, value))")).collect())
+        return {}, None
+    mode = F.expr("min_by(value, struct(-count, value)) FILTER (WHERE value IS NOT NULL)")
+    counts = melt(rows, columns).groupBy("column_name", "value").count()
+    found = counts.groupBy("column_name").agg(mode, F.sum("count")).collect()
+    return {name: value for name, value, _ in found if value is not None}, max((size for *_, size in found), default=0)
 
 
 def impute_constant(rows: DataFrame, values: Mapping[str, str | float | None]) -> DataFrame:
@@ -71,10 +79,12 @@ def impute_constant(rows: DataFrame, values: Mapping[str, str | float | None]) -
     return rows.fillna(usable) if usable else rows
 
 
-def impute_from_groups(rows: DataFrame, group_values: DataFrame, by: Sequence[str]) -> DataFrame:
+def impute_from_groups(
+    rows: DataFrame, group_values: DataFrame, by: Sequence[str], table_bytes: int | None = None
+) -> DataFrame:
     """Fill nulls from the equally named columns of the row's group in `group_values`."""
     spares = {name: f"_spare_{name}" for name in group_values.columns if name not in by}
-    joined = lookup(rows, group_values.withColumnsRenamed(spares), by, match_nulls=True)
+    joined = lookup(rows, group_values.withColumnsRenamed(spares), by, match_nulls=True, table_bytes=table_bytes)
     filled = {name: f"coalesce({quoted(name)}, {quoted(spares[name])})" for name in present(rows, spares)}
     return derive(joined, filled).drop(*spares.values())
 
@@ -82,7 +92,7 @@ def impute_from_groups(rows: DataFrame, group_values: DataFrame, by: Sequence[st
 def gap_medians(rows: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
     """The exact median of each column that has a null to fill."""
     total, *given = rows.selectExpr("count(*)", *(f"count({quoted(name)})" for name in columns)).first()
-    return column_medians(rows, [name for name, count in zip(columns, given) if count < total])
+    return column_medians(rows, [name for name, count in zip(columns, given) if count < total], most_rows=total)
 
 
 def standardize(accounts: DataFrame) -> DataFrame:
@@ -95,7 +105,7 @@ def fit_fill_values(
 ) -> FillValues:
     """Learn modes and medians from raw accounts. With `accuracy` the medians are approximate."""
     accounts = standardize(accounts)
-    modes = column_modes(accounts, present(accounts, policy.by_mode))
+    modes, size = _modes_and_size(accounts, present(accounts, policy.by_mode))
     peers, numbers = present(accounts, PEER_COLUMNS), present(accounts, ACCOUNT_NUMBERS)
     if not peers or not numbers:
         return FillValues(modes, None, {})
@@ -103,8 +113,8 @@ def fit_fill_values(
     categorized = impute_constant(accounts, {**modes, **policy.by_constant})
     peer_medians, overall_medians = in_parallel(
         accounts.sparkSession,
-        lambda: materialize(medians(categorized, peers, numbers, accuracy=accuracy)),
-        lambda: column_medians(accounts, numbers, accuracy),
+        lambda: materialize(medians(categorized, peers, numbers, accuracy=accuracy, most_rows=size)),
+        lambda: column_medians(accounts, numbers, accuracy, size),
     )
     return FillValues(modes, peer_medians, overall_medians)
 
@@ -130,7 +140,8 @@ def clean_accounts(
         accounts = impute_constant(map_category(accounts, "state", regions, "region"), categories)
 
     if fills.peer_medians is not None:
-        accounts = impute_from_groups(accounts, fills.peer_medians, present(fills.peer_medians, PEER_COLUMNS))
+        peers = present(fills.peer_medians, PEER_COLUMNS)
+        accounts = impute_from_groups(accounts, fills.peer_medians, peers, fills.peer_bytes)
     return impute_constant(accounts, fills.overall_medians)
 
 

@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from worthcast.functions.sql import listed, named, text
-from worthcast.operators.columns import melt
+from worthcast.operators.columns import derive, melt
 from worthcast.operators.quantiles import MEDIAN, medians, weighted_quantiles
-from worthcast.operators.skew import lookup, total_bytes
+from worthcast.operators.skew import fits_broadcast, lookup, total_bytes
 
 
 class Encoding(NamedTuple):
@@ -64,18 +64,34 @@ def fit_encodings(accounts: DataFrame, accuracy: int | None = None) -> DataFrame
     )
 
 
-def apply_encodings(accounts: DataFrame, encodings: DataFrame) -> DataFrame:
+def encoding_sizes(encodings: DataFrame) -> dict[str, int]:
+    """The bytes of each encoding, which decide whether it is broadcast."""
+    return dict(encodings.groupBy("encoding").agg(F.expr(total_bytes(encodings))).collect())
+
+
+def apply_encodings(accounts: DataFrame, encodings: DataFrame, sizes: Mapping[str, int] | None = None) -> DataFrame:
     """Add the encoded columns. They are null for a null or unseen category."""
-    sizes = dict(encodings.groupBy("encoding").agg(F.expr(total_bytes(encodings))).collect())
+    sizes = encoding_sizes(encodings) if sizes is None else sizes
+    names = {measure: [own.name for own in ENCODINGS if own.measure == measure] for measure in MEASURES}
+    values = {
+        f"_{measure}": f"max(value) FILTER (WHERE encoding IN ({listed(map(text, own))}))"
+        for measure, own in names.items()
+    }
+    source = f"map({listed(f'{text(own.name)}, {text(own.category)}' for own in ENCODINGS)})[encoding]"
+    table = encodings.groupBy(*named({"_source": source}), "category").agg(*named(values))
+    # If all encodings fit in one broadcast, the four lookups share it.
+    shared = fits_broadcast(table, sum(sizes.values()))
     for category in CATEGORIES:
-        own = {encoding.name: encoding.column for encoding in ENCODINGS if encoding.category == category}
-        values = {column: f"max(value) FILTER (WHERE encoding = {text(name)})" for name, column in own.items()}
-        table = (
-            encodings.where(f"encoding IN ({listed(map(text, own))})")
-            .groupBy(*named({category: "category"}))
-            .agg(*named(values))
+        own = [encoding for encoding in ENCODINGS if encoding.category == category]
+        entries = table if shared else table.where(f"_source = {text(category)}")
+        accounts = lookup(
+            derive(accounts, {"_entry": f"concat({text(category)}, ' ', {category})"}),
+            entries.selectExpr("concat(_source, ' ', category) AS _entry", *values),
+            ["_entry"],
+            table_bytes=sum(sizes.values()) if shared else max(sizes.get(encoding.name, 0) for encoding in own),
         )
-        accounts = lookup(accounts, table, [category], table_bytes=max(sizes.get(name, 0) for name in own))
+        columns = {encoding.column: f"_{encoding.measure}" for encoding in own}
+        accounts = derive(accounts, columns).drop("_entry", *values)
     return accounts
 
 

@@ -32,12 +32,14 @@ def quantiles(
     fractions: Sequence[Fraction],
     aggregates: Mapping[str, str] | None = None,
     accuracy: int | None = None,
+    most_rows: int | None = None,
 ) -> DataFrame:
     """One row per group, in which each of `columns` holds the array of its quantiles.
 
     Values must be finite or null; nulls are skipped, and a null key is a group like any other.
     `aggregates` are further named formulas for the same groups. With `accuracy`, quantiles come
     from a sketch in a single scan and their rank may be off by `1 / accuracy` of the group.
+    `most_rows` is a bound on the size of a group, if the caller knows one.
     """
     aggregates = aggregates or {}
     if accuracy is not None:
@@ -45,7 +47,7 @@ def quantiles(
         sketches = {name: f"percentile_approx(double({quoted(name)}), {wanted}, {accuracy})" for name in columns}
         return rows.groupBy(*by).agg(*named({**aggregates, **sketches}))
 
-    ordinary, hot, hot_groups = split_hot_groups(rows, by)
+    ordinary, hot, hot_groups = split_hot_groups(rows, by, most_rows)
     results = []
     if ordinary is not None:
         results.append(_quantiles_by_sorting(ordinary, by, columns, fractions, aggregates))
@@ -60,15 +62,18 @@ def medians(
     columns: Sequence[str],
     aggregates: Mapping[str, str] | None = None,
     accuracy: int | None = None,
+    most_rows: int | None = None,
 ) -> DataFrame:
     """Like `quantiles`, with each of `columns` holding just its median."""
-    middle = quantiles(rows, by, columns, MEDIAN, aggregates, accuracy)
+    middle = quantiles(rows, by, columns, MEDIAN, aggregates, accuracy, most_rows)
     return derive(middle, {name: f"{quoted(name)}[0]" for name in columns})
 
 
-def column_medians(rows: DataFrame, columns: Sequence[str], accuracy: int | None = None) -> dict[str, float | None]:
+def column_medians(
+    rows: DataFrame, columns: Sequence[str], accuracy: int | None = None, most_rows: int | None = None
+) -> dict[str, float | None]:
     """The median of each column over the whole table."""
-    return medians(rows, [], columns, accuracy=accuracy).first().asDict() if columns else {}
+    return medians(rows, [], columns, accuracy=accuracy, most_rows=most_rows).first().asDict() if columns else {}
 
 
 def weighted_quantiles(

@@ -58,6 +58,7 @@ _RATIOS = {
     "carrier_concentration": "nullif(_top_carrier_id, 0) / _quotes",
     "product_concentration": "nullif(_top_product, 0) / _quotes",
 }
+_COUNTS = {"product": "num_quotes", "carrier_id": "total_quotes"}
 _DISTINCT_COUNTS = {"product": "num_products_requested", "carrier_id": "num_carriers"}
 
 
@@ -85,7 +86,7 @@ def roll_up(quotes: DataFrame, aggregates: Mapping[str, str] | None = None) -> D
     if ordinary is not None:
         rollups.append(_roll_up_from_lists(ordinary, totals))
     if hot is not None:
-        rollups.append(_roll_up_from_counts(hot, totals))
+        rollups.append(_roll_up_from_counts(hot, aggregates))
 
     columns = [name for name in ROLLUP_COLUMNS if labelled or name != LABEL]
     return derive(union_all(rollups), _RATIOS).selectExpr(KEY, *columns, *(aggregates or ()))
@@ -102,22 +103,33 @@ def _roll_up_from_lists(quotes: DataFrame, totals: Mapping[str, str]) -> DataFra
     return derive(accounts, statistics).drop(*lists)
 
 
-def _roll_up_from_counts(quotes: DataFrame, totals: Mapping[str, str]) -> DataFrame:
-    """One scan tallies how often each product, carrier and premium occurs; the tallies give all that needs lists."""
+def _roll_up_from_counts(quotes: DataFrame, aggregates: Mapping[str, str] | None) -> DataFrame:
+    """One scan tallies how often each product, carrier and premium occurs, and the tallies give all statistics.
+
+    The `value` of a premium's tally tells whether it was bought. Only further `aggregates` take another scan.
+    """
     texts = [f"{text(name)}, {name}, NULL" for name in _DISTINCT_COUNTS]
-    cells = f"stack({len(texts) + 1}, {listed(texts)}, 'premium', NULL, premium) AS (field, value, premium)"
+    bought = "CASE WHEN convert = 1 THEN 'bought' END" if "convert" in quotes.columns else "NULL"
+    cells = f"stack({len(texts) + 1}, {listed(texts)}, 'premium', {bought}, premium) AS (field, value, premium)"
     tallies = materialize(quotes.selectExpr(KEY, cells).groupBy(KEY, "field", "value", "premium").count())
 
-    statistics = {}
+    total = money_sum("premium", "count")
+    statistics = {name: TOTALS[name] for name in ("min_premium", "max_premium", "premium_range")} | {
+        "_quotes": "sum(count) FILTER (WHERE field = 'premium')",
+        "sum_premium": total,
+        "avg_premium": f"try_divide({total}, sum(count) FILTER (WHERE premium IS NOT NULL))",
+        LABEL: money_sum("(CASE WHEN value = 'bought' THEN premium END)", "count"),
+    }
     for name, distinct in _DISTINCT_COUNTS.items():
         own_values = f"field = {text(name)} AND value IS NOT NULL"
+        statistics[_COUNTS[name]] = f"coalesce(sum(count) FILTER (WHERE {own_values}), 0)"
         statistics[distinct] = f"count_if({own_values})"
         statistics[f"_top_{name}"] = f"max(count) FILTER (WHERE {own_values})"
     quartiles = weighted_quantiles(tallies, [KEY], "premium", "count", (Fraction(1, 4), Fraction(3, 4)))
     return attach_rollups(
-        quotes.groupBy(KEY).agg(*named(totals)),
         tallies.groupBy(KEY).agg(*named(statistics)),
         quartiles.selectExpr(KEY, "premium[1] - premium[0] AS iqr_premium"),
+        *([quotes.groupBy(KEY).agg(*named(aggregates))] if aggregates else []),
     )
 
 

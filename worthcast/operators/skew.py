@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from worthcast.functions.sql import listed, quoted
+from worthcast.functions.sql import listed, quoted, text
 
 MAX_GROUP_ROWS = "spark.worthcast.maxGroupRows"
 MAX_BROADCAST_BYTES = "spark.worthcast.maxBroadcastBytes"
@@ -43,19 +43,30 @@ class Division(NamedTuple):
     hot_groups: int
 
 
-def split_hot_groups(rows: DataFrame, keys: Sequence[str]) -> Division:
+class _HotKeys(NamedTuple):
+    """How many keys are hot, and a condition, never null, that their rows meet."""
+
+    count: int
+    condition: str
+
+
+def split_hot_groups(rows: DataFrame, keys: Sequence[str], most_rows: int | None = None) -> Division:
     """Divide rows by the size of their group. Every group lands whole on one side.
 
     Callers compute the same result on both sides, so the division decides about speed and memory only.
-    With too many hot groups to list, all rows are treated as hot.
+    With too many hot groups to list, all rows are treated as hot. A caller who knows that no group has
+    more than `most_rows` may spare the scan that looks for hot ones.
     """
-    hashes = _hot_key_hashes(rows, keys)
-    if not hashes:
+    if most_rows is not None and most_rows <= max_group_rows(rows.sparkSession):
         return Division(rows, None, 0)
-    if not keys or len(hashes) == MAX_HOT_KEYS:
-        return Division(None, rows, len(hashes))
-    is_hot = _has_hash(keys, hashes)
-    return Division(rows.where(f"NOT {is_hot}"), rows.where(is_hot), len(hashes))
+    if most_rows is not None and not keys:
+        return Division(None, rows, 1)
+    hot = _hot_keys(rows, keys)
+    if not hot.count:
+        return Division(rows, None, 0)
+    if not keys or hot.count == MAX_HOT_KEYS:
+        return Division(None, rows, hot.count)
+    return Division(rows.where(f"NOT {hot.condition}"), rows.where(hot.condition), hot.count)
 
 
 def lookup(
@@ -73,39 +84,40 @@ def lookup(
     its entries for the hot keys usually still are: a few hundred common categories, say, beside a long
     tail of free text. Then these are broadcast, and only the rows in the tail are shuffled.
     """
-    if _fits_broadcast(table, table_bytes):
+    if fits_broadcast(table, table_bytes):
         if how == "inner" and len(keys) > 1:
             # Probing with one number is several times cheaper than with a compound key, and sheds the misses.
             wanted = table.selectExpr(f"{_key_hash(keys)} AS _wanted")
             rows = rows.join(F.broadcast(wanted), F.expr(f"{_key_hash(keys)} = _wanted"), "left_semi")
         return _join(rows, F.broadcast(table), keys, how, match_nulls)
 
-    hashes = _hot_key_hashes(rows, keys)
-    is_hot = _has_hash(keys, hashes)
-    if not hashes or not _fits_broadcast(table.where(is_hot)):
-        return _salted_join(rows, table, keys, how, match_nulls, hashes)
+    hot = _hot_keys(rows, keys)
+    is_hot = hot.condition
+    if not hot.count or not fits_broadcast(table.where(is_hot)):
+        return _salted_join(rows, table, keys, how, match_nulls, hot)
     common = _join(rows.where(is_hot), F.broadcast(table.where(is_hot)), keys, how, match_nulls)
     return common.union(_join(rows.where(f"NOT {is_hot}"), table, keys, how, match_nulls))
 
 
 def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """A `lookup` in a table that is too large to be worth measuring. Hot keys are spread over many tasks."""
-    return _salted_join(rows, table, keys, how, False, _hot_key_hashes(rows, keys))
+    return _salted_join(rows, table, keys, how, False, _hot_keys(rows, keys))
 
 
-def _fits_broadcast(table: DataFrame, size: int | None = None) -> bool:
+def fits_broadcast(table: DataFrame, size: int | None = None) -> bool:
+    """Whether a table may be sent to every executor. It is measured unless its `size` in bytes is given."""
     size = table.selectExpr(total_bytes(table)).first()[0] if size is None else size
     return (size or 0) <= int(table.sparkSession.conf.get(MAX_BROADCAST_BYTES, str(32 << 20)))
 
 
 def _salted_join(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, match_nulls: bool, hashes: Sequence[int]
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, match_nulls: bool, hot: _HotKeys
 ) -> DataFrame:
-    if not hashes:
+    if not hot.count:
         return _join(rows, table, keys, how, match_nulls)
     spark = rows.sparkSession
     tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    spread = f"if({_has_hash(keys, hashes)}, {tasks}, 1)"
+    spread = f"if({hot.condition}, {tasks}, 1)"
     # Salting by input partition also separates identical rows, and gives the same salt on a retry.
     rows = rows.withColumn("_salt", F.expr(f"spark_partition_id() % {spread}"))
     table = table.withColumn("_salt", F.expr(f"explode(sequence(0, {spread} - 1))"))
@@ -123,21 +135,24 @@ def _key_hash(keys: Sequence[str]) -> str:
     return f"xxhash64({listed(['0', *map(quoted, keys)])})"
 
 
-def _has_hash(keys: Sequence[str], hashes: Sequence[int]) -> str:
-    return f"({_key_hash(keys)} IN ({listed(f'{value}L' for value in hashes)}))"
-
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> _HotKeys:
+    """The keys that may exceed the group limit, estimated without shuffling every key.
 
-def _hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """Hashes of the keys that may exceed the group limit, estimated without shuffling every key."""
+    A key of one text column is named by its value, which a Parquet scan can filter on; any other by its hash.
+    """
+    by_value = [kind for _, kind in rows.select(*map(quoted, keys)).dtypes] == ["string"]
+    key, literal = (quoted(keys[0]), text) if by_value else (_key_hash(keys), "{}L".format)
     limit = max_group_rows(rows.sparkSession)
     fraction = min(1.0, _SAMPLED_AT_LIMIT / limit)
     hottest = (
-        rows.selectExpr(f"{_key_hash(keys)} AS key_hash")
+        rows.selectExpr(f"{key} AS key")
         .sample(fraction=fraction, seed=0)
-        .groupBy("key_hash")
+        .groupBy("key")
         .count()
         .where(f"count > {limit * fraction / 2}")
         .orderBy(F.desc("count"))
         .take(MAX_HOT_KEYS)
     )
-    return [row.key_hash for row in hottest]
+    values = [literal(row.key) for row in hottest if row.key is not None]
+    is_listed = f"{key} IS NOT NULL AND {key} IN ({listed(values)})" if values else "false"
+    return _HotKeys(len(hottest), f"({is_listed} OR {key} IS NULL)" if len(values) < len(hottest) else f"({is_listed})")
