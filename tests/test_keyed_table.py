@@ -14,11 +14,11 @@ def rows(spark, **values):
 def test_updates_replace_rows_and_folders_are_reused(spark, tmp_path):
     expected = {}
     for step in range(7):
-        table = KeyedTable(spark, str(tmp_path), ["key"], max_changes=3)
+        table = KeyedTable(spark, str(tmp_path), ["key"], max_changes=3, buckets=2)
         table.upsert(rows(spark, shared=step, **{f"k{step}": "NULL"}))
         expected |= {"shared": step, f"k{step}": None}
         assert sorted(KeyedTable(spark, str(tmp_path), ["key"]).read().collect()) == sorted(expected.items())
-    assert len(list(tmp_path.iterdir())) == 5
+    assert max(len(list(bucket.iterdir())) for bucket in tmp_path.glob("rows/_bucket=*")) == 5
 
 
 def test_a_replayed_version_is_ignored(spark, tmp_path):
@@ -28,14 +28,28 @@ def test_a_replayed_version_is_ignored(spark, tmp_path):
     assert (table.version(), table.read().collect()) == (4, [("a", 1)])
 
 
-def test_an_unfinished_update_is_invisible_and_compaction_gives_plain_parquet(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), ["key"])
+def test_an_unfinished_update_is_invisible(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["key"], buckets=1)
     table.upsert(rows(spark, a=1, b=1))
-    rows(spark, a=99).write.parquet(f"{tmp_path}/changes-1")
+    rows(spark, a=99).write.parquet(f"{tmp_path}/rows/_bucket=0/_slot=2")
+    (tmp_path / "manifest-1.json").write_text('{"commit": 1, "ver')
     assert sorted(table.read().collect()) == [("a", 1), ("b", 1)]
 
     table.upsert(rows(spark, b=2))
-    assert sorted(spark.read.parquet(table.compact()).collect()) == [("a", 1), ("b", 2)]
+    assert sorted(table.read().collect()) == [("a", 1), ("b", 2)]
+
+
+def test_updating_one_key_neither_writes_nor_reads_other_buckets(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["key"], max_changes=2)
+    table.upsert(rows(spark, **{f"k{number}": 0 for number in range(100)}))
+    before = set(tmp_path.glob("rows/*/*/*.parquet"))
+    for step in range(3):
+        table.upsert(rows(spark, k7=step))
+
+    changed = {file.parts[-3] for file in before ^ set(tmp_path.glob("rows/*/*/*.parquet"))}
+    assert len(before) == 8 and len(changed) == 1
+    assert {file.split("/")[-3] for file in table.read(near=rows(spark, k7=0)).inputFiles()} == changed
+    assert dict(table.read().collect()) == {f"k{number}": 0 for number in range(100)} | {"k7": 2}
 
 
 def test_reading_before_the_first_update_fails(spark, tmp_path):

@@ -7,6 +7,7 @@ from pathlib import Path
 from statistics import fmean
 
 import pytest
+from pyspark.sql.streaming import DataStreamWriter
 
 from tests import by_hand
 from tests.books import write_book, write_table
@@ -84,8 +85,33 @@ def test_quote_totals_lose_and_double_nothing(spark, awkward_dir, tmp_path, stre
     assert_same_rows(stop_and_go(spark, stream, awkward_dir, "quotes_train", tmp_path), run_sql(awkward_dir, sql))
 
 
+def stream_plan(spark, monkeypatch, stream, folder: str) -> str:
+    """The physical plan of a stream's last micro-batch."""
+    started, start = [], DataStreamWriter.start
+    monkeypatch.setattr(DataStreamWriter, "start", lambda writer: started.append(start(writer)) or started[-1])
+    stream(spark, folder)
+    return started[-1]._jsq.explainInternal(False)
+
+
+def test_quote_totals_read_a_batch_once_and_without_python(spark, awkward_dir, monkeypatch):
+    plan = stream_plan(spark, monkeypatch, quotes.quote_totals_stream, awkward_dir)
+    assert plan.count("FileScan") == 1 and "partial_count" in plan and "Arrow" not in plan
+
+
+def test_no_request_body_is_shuffled(spark, requests_dir, monkeypatch):
+    plan = stream_plan(spark, monkeypatch, requests.score_requests_stream, requests_dir)
+    after_answering = plan.partition("ArrowEvalPython")[0]
+    assert after_answering.count("Exchange") == plan.count("Exchange") == 1 and "body" not in after_answering
+
+
 @pytest.mark.parametrize(
-    "stream", [requests.score_requests_stream, requests.request_traffic_stream, quotes.segment_premium_stream]
+    "stream",
+    [
+        requests.score_requests_stream,
+        requests.request_traffic_stream,
+        quotes.quote_totals_stream,
+        quotes.segment_premium_stream,
+    ],
 )
 def test_a_stream_without_input_gives_an_empty_table(spark, sample_dir, tmp_path, stream):
     (tmp_path / "inbox").mkdir()

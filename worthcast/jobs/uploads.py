@@ -85,7 +85,7 @@ class AccountBook:
         """Store the records of `files` that are newer than what is stored, and set those without a key aside."""
         records = materialize(uploads.read_records(files, uploads.ACCOUNTS).select(*ACCOUNT_COLUMNS, *uploads.RECENCY))
         recency = f"struct({listed(uploads.RECENCY)})"
-        stored = self._accounts.read().where("file_id IS NOT NULL").selectExpr(KEY, f"{recency} AS _stored")
+        stored = self._accounts.read(near=records).where("file_id IS NOT NULL").selectExpr(KEY, f"{recency} AS _stored")
         candidates = uploads.newest_records(records).join(stored, KEY, "left")
         newer = candidates.where(f"_stored IS NULL OR {recency} > _stored")
         in_parallel(

@@ -1,102 +1,117 @@
 """A stored table with one current row per key, for clusters without a table format that can merge."""
 
-from collections.abc import Sequence
+import json
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from worthcast.errors import MissingInputError
-from worthcast.operators.columns import union_all
+from worthcast.runtime import materialize
 from worthcast.sources.files import Files
 
-_MARKER = "_VERSION_"
-_SNAPSHOTS = ("snapshot-a", "snapshot-b")
+# A bucket's snapshot alternates between the slots 0 and 1. Its batches of changes follow from this slot on.
+_FIRST_CHANGE = 2
 
 
 class KeyedTable:
-    """A Parquet snapshot and the few batches of changed rows that were written since.
+    """Parquet in buckets of keys. A bucket is a snapshot and the few batches of changed rows written since.
 
-    An update writes only the rows that it changes, and counts once its version marker exists; so a stop
-    at any moment leaves the previous version whole. Every `max_changes` batches are folded into
-    a new snapshot. Folders that are no longer current are reused, which bounds the space taken.
-    There must be one writer at a time, and keys must not be null.
+    An update writes only the rows that it changes, and a bucket is folded into a new snapshot only when
+    it has had `max_changes` updates itself. An update counts once the manifest names it, so a stop at any
+    moment leaves the previous version whole. Folders that are no longer current are reused, which bounds
+    the space taken. There must be one writer at a time.
+
+    Rows are bucketed by `bucket_by`, by default all keys. The number of `buckets` is fixed by the first
+    update; the default is the session's number of shuffle partitions.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], max_changes: int = 8):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        max_changes: int = 8,
+        buckets: int | None = None,
+        bucket_by: Sequence[str] | None = None,
+    ):
         self._spark = spark
         self._files = Files(spark)
         self._path = path
         self._keys = list(keys)
         self._max_changes = max_changes
-        self._schema = None
+        self._buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        self._bucket_by = list(bucket_by or keys)
 
     def version(self) -> int | None:
         """The version of the last completed update, or None before the first."""
-        return max(self._current_folders(), default=None)
+        return self._manifest().get("version")
 
-    def read(self) -> DataFrame:
-        """The current row of every key."""
-        folders = self._current_folders()
-        if not folders:
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """The current row of every key or, with `near`, of the keys in the buckets that its rows fall into."""
+        manifest = self._manifest()
+        if not manifest:
             raise MissingInputError([self._path])
-        snapshot, *changes = map(self._read_folder, folders.values())
-        if not changes:
-            return snapshot
-        if len(changes) == 1:
-            return self._overlay(snapshot, changes[0])
-
-        values = [name for name in snapshot.columns if name not in self._keys]
-        history = union_all(batch.withColumn("_age", F.lit(-place)) for place, batch in enumerate(changes))
-        latest = history.groupBy(*self._keys).agg(F.min_by(F.struct("_age", *values), "_age").alias("_row"))
-        return self._overlay(snapshot, latest.select(*self._keys, "_row.*").drop("_age"))
+        return self._read(manifest, range(len(manifest["slots"])) if near is None else self._touched(near, manifest))
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> bool:
         """Insert or replace `rows`, which have distinct keys and are computed once.
 
         A `version` that is already stored is not written again; the result tells whether it was new.
         """
-        folders = self._current_folders()
-        stored = max(folders, default=-1)
-        version = stored + 1 if version is None else version
-        if version <= stored:
+        empty = {"commit": -1, "version": -1, "schema": rows.schema.jsonValue(), "slots": [[]] * self._buckets}
+        manifest = self._manifest() or empty
+        version = manifest["version"] + 1 if version is None else version
+        if version <= manifest["version"]:
             return False
 
-        self._write(rows, f"changes-{len(folders)}" if folders else _SNAPSHOTS[0], version)
-        if not folders:
-            self._schema = rows.schema
-        elif len(folders) >= self._max_changes:
-            self.compact()
+        rows, slots = materialize(rows), manifest["slots"]
+        touched = self._touched(rows, manifest)
+        grown = {bucket: [*slots[bucket], len(slots[bucket]) + 1] if slots[bucket] else [0] for bucket in touched}
+        manifest = self._commit(rows, grown, manifest | {"version": version})
+        if full := {bucket: [1 - own[0]] for bucket, own in grown.items() if len(own) > self._max_changes}:
+            self._commit(self._read(manifest, full), full, manifest)
         return True
 
-    def compact(self) -> str:
-        """Fold the changes into a new snapshot, and return its folder: plain Parquet that any tool can read."""
-        folders = self._current_folders()
-        snapshot = next(iter(folders.values()), None)
-        if len(folders) != 1:
-            snapshot = next(name for name in _SNAPSHOTS if name != snapshot)
-            self._write(self.read(), snapshot, max(folders))
-        return f"{self._path}/{snapshot}"
-
-    def _write(self, rows: DataFrame, folder: str, version: int) -> None:
-        rows.write.mode("overwrite").parquet(f"{self._path}/{folder}")
-        self._files.write_text(f"{self._path}/{folder}/{_MARKER}{version}")
-
-    def _overlay(self, old: DataFrame, new: DataFrame) -> DataFrame:
-        return old.join(new, self._keys, "left_anti").unionByName(new).select(*old.columns)
-
-    def _read_folder(self, folder: str) -> DataFrame:
-        reader = self._spark.read.schema(self._schema) if self._schema else self._spark.read
-        rows = reader.parquet(f"{self._path}/{folder}")
-        self._schema = rows.schema
-        return rows
-
-    def _current_folders(self) -> dict[int, str]:
-        """The newest snapshot and the change batches after it, by ascending version."""
-        folders = {}
-        for marker in self._files.glob(f"{self._path}/*/{_MARKER}*"):
-            folder, name = marker.path.split("/")[-2:]
-            version = int(name.removeprefix(_MARKER))
-            if folder in _SNAPSHOTS or version not in folders:
-                folders[version] = folder
-        start = max((version for version, folder in folders.items() if folder in _SNAPSHOTS), default=0)
-        return {version: folders[version] for version in sorted(folders) if version >= start}
+    def _commit(self, rows: DataFrame, slots: dict[int, list[int]], manifest: dict) -> dict:
+        """Write the rows into the last of their bucket's new slots, and then make those slots the current ones."""
+        if slots:
+            last = ",".join(str(slots.get(bucket, [0])[-1]) for bucket in range(len(manifest["slots"])))
+            placed = rows.withColumn("_bucket", self._bucket(manifest))
+            placed = placed.withColumn("_slot", F.expr(f"array({last})[_bucket]"))
+            writer = placed.hint("rebalance", "_bucket").write.option("partitionOverwriteMode", "dynamic")
+            writer.mode("overwrite").partitionBy("_bucket", "_slot").parquet(f"{self._path}/rows")
+        current = [slots.get(bucket, own) for bucket, own in enumerate(manifest["slots"])]
+        manifest = manifest | {"commit": manifest["commit"] + 1, "slots": current}
+        self._files.write_text(f"{self._path}/manifest-{manifest['commit'] % 2}.json", json.dumps(manifest) + "\n")
+        return manifest
+
+    def _read(self, manifest: dict, buckets: Iterable[int]) -> DataFrame:
+        schema = StructType.fromJson(manifest["schema"]).toNullable()
+        folders = [(bucket, slot) for bucket in buckets for slot in manifest["slots"][bucket]]
+        if not folders:
+            return self._spark.createDataFrame([], schema)
+        reader = self._spark.read.schema(schema).option("basePath", f"{self._path}/rows")
+        stored = reader.parquet(*(f"{self._path}/rows/_bucket={bucket}/_slot={slot}" for bucket, slot in folders))
+        if all(slot < _FIRST_CHANGE for _, slot in folders):
+            return stored.select(schema.names)
+
+        rows = stored.select(F.struct(self._keys).alias("key"), F.struct(schema.names).alias("row"), "_slot")
+        changes = rows.where(F.col("_slot") >= _FIRST_CHANGE).groupBy("key").agg(F.max_by("row", "_slot").alias("row"))
+        unchanged = stored.where(F.col("_slot") < _FIRST_CHANGE).select(schema.names)
+        changed = changes.select(F.col("key").alias("_key"))
+        unchanged = unchanged.join(changed, F.struct(self._keys) == F.col("_key"), "left_anti")
+        return unchanged.union(changes.select("row.*"))
+
+    def _bucket(self, manifest: dict) -> Column:
+        return F.pmod(F.xxhash64(*self._bucket_by), F.lit(len(manifest["slots"]))).cast("int")
+
+    def _touched(self, rows: DataFrame, manifest: dict) -> list[int]:
+        return rows.select(F.collect_set(self._bucket(manifest))).first()[0]
+
+    def _manifest(self) -> dict:
+        """The newer of the two manifests that are written in turn. One without its final line break is unfinished."""
+        texts = (self._files.read_text(entry.path) for entry in self._files.glob(f"{self._path}/manifest-*.json"))
+        finished = (json.loads(text) for text in texts if text.endswith("\n"))
+        return max(finished, key=lambda own: own["commit"], default={})

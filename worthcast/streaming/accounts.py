@@ -9,13 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from worthcast.domain import ACCOUNT_COLUMNS, KEY, LABEL, TEST, TRAIN
 from worthcast.operators.cleaning import FillValues, clean_accounts, fit_fill_values
 from worthcast.operators.columns import present
-from worthcast.operators.encoding import apply_encodings, fallback_values, fit_encodings
+from worthcast.operators.encoding import apply_encodings, encoding_sizes, fallback_values, fit_encodings
 from worthcast.operators.features import Batch, add_derived_features
 from worthcast.operators.joins import attach_rollups
 from worthcast.operators.quantiles import column_medians
 from worthcast.operators.rollups import roll_up
 from worthcast.operators.scoring import score_batch
-from worthcast.operators.skew import lookup
+from worthcast.operators.skew import lookup, total_bytes
 from worthcast.plans import book
 from worthcast.runtime import in_parallel, materialize_columns
 from worthcast.sources.model_store import load_feature_order, load_model
@@ -42,7 +42,8 @@ def freeze_training_values(workspace: Workspace, features: Sequence[str]) -> Fro
     constants = json.loads(workspace.files.read_text(path))
     peer_medians = workspace.read_output("frozen_peer_medians", made_by="score_accounts_stream")
     encodings = workspace.read_output("frozen_encodings", made_by="score_accounts_stream")
-    fills = FillValues(constants["modes"], peer_medians, constants["overall_medians"])
+    peer_bytes = peer_medians.selectExpr(total_bytes(peer_medians)).first()[0] or 0
+    fills = FillValues(constants["modes"], peer_medians, constants["overall_medians"], peer_bytes)
     return FrozenValues(fills, encodings, constants["inputs"])
 
 
@@ -85,12 +86,12 @@ def score_accounts_stream(
         workspace.regions,
         lambda: workspace.write("quote_rollup_test", roll_up(book.raw_quotes(workspace, TEST))),
     )
-    path = workspace.output_path(_OUTPUT)
+    path, sizes = workspace.output_path(_OUTPUT), encoding_sizes(frozen.encodings)
 
     def score(batch: DataFrame, batch_id: int) -> None:
         own_rollup = lookup(rollup, batch.select(KEY).distinct(), [KEY], "inner")
         quoted = attach_rollups(clean_accounts(batch, regions, fills=frozen.fills), own_rollup)
-        features = apply_encodings(add_derived_features(quoted), frozen.encodings)
+        features = apply_encodings(add_derived_features(quoted), frozen.encodings, sizes)
         predictions = score_batch(Batch(features, model.features, frozen.inputs), model)
         predictions.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
 

@@ -6,13 +6,32 @@ from worthcast.domain import KEY, LABEL, LABELLED_QUOTE_COLUMNS, TRAIN, UNKNOWN_
 from worthcast.functions.numbers import money_sum
 from worthcast.functions.sql import named
 from worthcast.operators.cleaning import impute_constant
-from worthcast.operators.columns import derive, melt, union_all
+from worthcast.operators.columns import derive, union_all
 from worthcast.operators.rollups import ACCOUNT_VALUE, TOTALS, account_totals, keyed_quotes
+from worthcast.operators.skew import lookup
 from worthcast.plans import book
+from worthcast.runtime import materialize
 from worthcast.sources.keyed_table import KeyedTable
 from worthcast.sources.workspace import Data, Workspace
 from worthcast.streaming.sinks import upsert_stream
-from worthcast.streaming.state import first_sightings
+
+_OFFER = (KEY, "product", "carrier_id")
+_OFFER_TALLIES = {
+    **{name: TOTALS[name] for name in ("num_quotes", "total_quotes", "sum_premium", "min_premium", "max_premium")},
+    "premiums": "count(premium)",
+    LABEL: ACCOUNT_VALUE,
+}
+_ACCOUNT_TOTALS = {
+    "num_quotes": "sum(num_quotes)",
+    "total_quotes": "sum(total_quotes)",
+    "num_products_requested": "count(DISTINCT product)",
+    "num_carriers": "count(DISTINCT carrier_id)",
+    "sum_premium": money_sum("sum_premium"),
+    "avg_premium": f"try_divide({money_sum('sum_premium')}, sum(premiums))",
+    "min_premium": "min(min_premium)",
+    "max_premium": "max(max_premium)",
+    LABEL: money_sum(LABEL),
+}
 
 _SEGMENT_COUNTS = {
     "quotes": "count(*)",
@@ -32,22 +51,23 @@ def quote_totals_stream(
 ) -> DataFrame:
     """Keep each account's quote counts, premium totals and realised value current as quotes arrive.
 
-    Distinct products and carriers are counted by their first sightings, not kept as sets, so every
-    row of state has a fixed size however large the account.
+    The state is one tally of fixed size per account, product and carrier, which Spark combines before the
+    shuffle. A micro-batch stores the tallies that it changed, and adds up those of the accounts that it names.
     """
     workspace = Workspace.of(spark, data)
     quotes = keyed_quotes(workspace.read_stream("quotes_train", LABELLED_QUOTE_COLUMNS, files_per_batch))
-    offered = melt(quotes, ["product", "carrier_id"], [KEY]).where("value IS NOT NULL")
-    events = union_all([quotes, first_sightings(offered, offered.columns).drop("value")])
+    stored = KeyedTable(spark, workspace.output_path("quote_tallies"), _OFFER, bucket_by=[KEY])
+
+    def changed_accounts(batch: DataFrame, batch_id: int | None, totals: KeyedTable) -> DataFrame:
+        tallies = materialize(batch)
+        if batch_id is not None:
+            stored.upsert(tallies, batch_id)
+        if totals.version() is not None:
+            tallies = lookup(stored.read(near=tallies), tallies.select(KEY).distinct(), [KEY], "inner")
+        return tallies.groupBy(KEY).agg(*named(_ACCOUNT_TOTALS))
 
-    totals = {
-        **{name: TOTALS[name] for name in ("num_quotes", "total_quotes")},
-        "num_products_requested": "count_if(column_name = 'product')",
-        "num_carriers": "count_if(column_name = 'carrier_id')",
-        **{name: TOTALS[name] for name in ("sum_premium", "avg_premium", "min_premium", "max_premium")},
-        LABEL: ACCOUNT_VALUE,
-    }
-    return upsert_stream(workspace, events.groupBy(KEY).agg(*named(totals)), "quote_totals", [KEY], interval)
+    offers = quotes.groupBy(*_OFFER).agg(*named(_OFFER_TALLIES))
+    return upsert_stream(workspace, offers, "quote_totals", [KEY], interval, changed_accounts)
 
 
 def segment_premium_stream(
@@ -63,7 +83,7 @@ def segment_premium_stream(
     industries = impute_constant(industries, {"industry": UNKNOWN_INDUSTRY})
     sums = {name: f"sum({name})" for name in _SEGMENT_COUNTS} | {name: money_sum(name) for name in _SEGMENT_AMOUNTS}
 
-    def changed_industries(batch: DataFrame, table: KeyedTable) -> DataFrame:
+    def changed_industries(batch: DataFrame, batch_id: int | None, table: KeyedTable) -> DataFrame:
         parts = [account_totals(batch, _SEGMENT_COUNTS | _SEGMENT_AMOUNTS).join(industries, KEY)]
         if table.version() is not None:
             parts.append(table.read())

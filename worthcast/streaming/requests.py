@@ -1,7 +1,7 @@
 """The prediction service as a stream.
 
 A request may be delivered again however late, so there is no watermark: the state keeps one id per
-request. The shuffle by that id also spreads the work of a batch that came as one file.
+request. Redeliveries are dropped after answering, so that only the short responses are shuffled.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +21,7 @@ _HOUR_START = "timestamp_seconds(unix_seconds(received_at) - pmod(unix_seconds(r
 def _responses(workspace: Workspace, files_per_batch: int | None) -> DataFrame:
     model = load_model(workspace)
     requests = workspace.read_stream("scoring_requests", REQUEST_COLUMNS, files_per_batch)
-    return answer_requests(first_sightings(requests, ["request_id"]), model)
+    return first_sightings(answer_requests(requests, model), ["request_id"])
 
 
 def score_requests_stream(

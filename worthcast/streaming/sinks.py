@@ -60,21 +60,22 @@ def upsert_stream(
     output: str,
     keys: Sequence[str],
     interval: str | None,
-    changes: Callable[[DataFrame, KeyedTable], DataFrame] = lambda batch, table: batch,
+    changes: Callable[[DataFrame, int | None, KeyedTable], DataFrame] = lambda batch, batch_id, table: batch,
 ) -> DataFrame:
     """Keep one current row per key from a stream, and return the table.
 
     `changes` turns a micro-batch into the rows to store. A batch's id is the table version that it
-    makes, so a batch that is replayed after a stop is not stored twice.
+    makes, so a batch that is replayed after a stop is not stored twice. If no batch has ever come,
+    `changes` is given an empty one without an id, for the columns of the result.
     """
     table = KeyedTable(workspace.spark, workspace.output_path(output), keys)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        if not table.upsert(changes(batch, table), batch_id):
+        if not table.upsert(changes(batch, batch_id, table), batch_id):
             # Spark saves an aggregation's state only while the batch is being computed.
             batch.write.format("noop").mode("overwrite").save()
 
     run_stream(workspace, rows.writeStream.outputMode("update").foreachBatch(store), output, interval)
     if table.version() is None:
-        return changes(workspace.spark.createDataFrame([], rows.schema), table)
+        return changes(workspace.spark.createDataFrame([], rows.schema), None, table)
     return table.read()
