@@ -7,7 +7,7 @@ from worthcast.operators import evaluation, explanations
 from worthcast.plans import book, exploration
 from worthcast.plans.accuracy import residuals_of
 from worthcast.plans.explanations import FOCUS_FEATURE, feature_importances
-from worthcast.runtime import in_parallel
+from worthcast.runtime import in_parallel, materialize_columns
 from worthcast.sources.model_store import load_model
 from worthcast.sources.workspace import Data, Workspace
 
@@ -15,18 +15,19 @@ from worthcast.sources.workspace import Data, Workspace
 def explore_accounts(spark: SparkSession, data: Data, current_year: int = 2025) -> DataFrame:
     """Store the raw training accounts with their value and quote count, and a profile of the data as reports."""
     workspace = Workspace.of(spark, data)
-    explored = workspace.write("explored_accounts", exploration.explored_accounts(workspace))
+    tallies = materialize_columns(exploration.quote_tallies(workspace))
+    explored = workspace.write("explored_accounts", exploration.explored_accounts(workspace, tallies))
     workspace.report(
         {
-            "key_cardinality": lambda: exploration.key_cardinality(spark, workspace),
-            "top_quoted_accounts": lambda: exploration.top_quoted_accounts(spark, workspace),
-            "describe_numeric_columns": lambda: exploration.describe_numeric_columns(spark, workspace),
+            "key_cardinality": lambda: exploration.cardinality_of(workspace, tallies),
+            "top_quoted_accounts": lambda: exploration.most_quoted_of(tallies),
+            "describe_numeric_columns": lambda: exploration.numbers_of(workspace, tallies),
             "describe_text_columns": lambda: exploration.describe_text_columns(spark, workspace),
             "column_profile": lambda: exploration.profile_of(explored),
             "future_year_accounts": lambda: exploration.future_year_accounts(spark, workspace, current_year),
             "negative_value_accounts": lambda: exploration.negative_value_accounts(spark, workspace),
             "median_premium_by_industry": lambda: exploration.median_premium_by_industry(spark, workspace),
-            "mean_premium_by_structure": lambda: exploration.mean_premium_by_structure(spark, workspace),
+            "mean_premium_by_structure": lambda: exploration.structure_premiums_of(workspace, tallies),
             "category_counts": lambda: exploration.category_counts(spark, workspace),
             "log_histograms": lambda: exploration.histograms_of(explored),
             "log_density_curves": lambda: exploration.densities_of(explored),

@@ -14,16 +14,19 @@ from worthcast.operators.ranking import rank_all, rank_few, top
 from worthcast.runtime import in_parallel
 
 
-def count_keys(tables: Mapping[str, DataFrame], key: str) -> DataFrame:
-    """The rows and the distinct keys of each table. Null counts as one key."""
-    counts = {"row_count": "coalesce(sum(count), 0)", "distinct_keys": "count(*)"}
-    return stack({name: rows.groupBy(key).count().agg(*named(counts)) for name, rows in tables.items()}, "table_name")
-
-
-def top_repeated_keys(rows: DataFrame, key: str, k: int = 10) -> DataFrame:
-    """The `k` commonest of the non-null keys that occur more than once, with their `count`."""
-    counts = rows.where(f"{quoted(key)} IS NOT NULL").groupBy(key).count()
-    return top(counts.where("count > 1"), [F.desc("count"), key], k)
+def count_keys(counts: Mapping[str, DataFrame]) -> DataFrame:
+    """The rows and the distinct keys of each table, from the `count` of each of its keys. Null counts as one key."""
+    totals = {"row_count": "coalesce(sum(count), 0)", "distinct_keys": "count(count)"}
+    spark = next(iter(counts.values())).sparkSession
+    listing = spark.sql(f"SELECT explode(array({listed(map(text, counts))})) AS table_name")
+    stacked = stack({name: rows.select("count") for name, rows in counts.items()}, "table_name")
+    return union_all([stacked, listing]).groupBy("table_name").agg(*named(totals))
+
+
+def top_repeated_keys(counts: DataFrame, key: str, k: int = 10) -> DataFrame:
+    """The `k` commonest of the non-null keys that occur more than once, from the `count` of each key."""
+    repeated = counts.where(f"{quoted(key)} IS NOT NULL AND count > 1").select(key, "count")
+    return top(repeated, [F.desc("count"), key], k)
 
 
 def per_column(

@@ -64,7 +64,8 @@ def boosting_error_curve(spark: SparkSession, data: Data) -> DataFrame:
 def preview_predictions(spark: SparkSession, data: Data, n: int = 5) -> DataFrame:
     """Show the first predictions of the test batch by key, and how many there are, as a smoke check."""
     model, batch = book.model_and_batch(Workspace.of(spark, data), TEST)
-    return profiling.preview(scoring.score_batch(batch, model), [KEY], n)
+    shown = batch._replace(features=profiling.preview(batch.features, [KEY], n))
+    return scoring.score_batch(shown, model, ["rank", "total_rows"]).select("rank", KEY, LABEL, "total_rows")
 
 
 def predicted_value_by_segment(spark: SparkSession, data: Data) -> DataFrame:

@@ -4,14 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from worthcast.domain import ACCOUNT_CATEGORIES, ACCOUNT_NUMBERS, INPUT_TABLES, KEY, LABEL, TRAIN, UNKNOWN_STRUCTURE
-from worthcast.functions.numbers import money_sum, round_money
+from worthcast.functions.numbers import round_money
+from worthcast.functions.sql import named
 from worthcast.operators import audits, distributions, profiling
 from worthcast.operators.cleaning import impute_constant
-from worthcast.operators.columns import derive, union_all
+from worthcast.operators.columns import derive, melt, null_non_finite, union_all
 from worthcast.operators.joins import attach_accounts, attach_rollups
 from worthcast.operators.quantiles import medians
 from worthcast.operators.ranking import rank_all
-from worthcast.operators.rollups import ACCOUNT_VALUE, TOTALS, account_totals
+from worthcast.operators.rollups import ACCOUNT_VALUE, TOTALS
 from worthcast.plans.book import account_labels, raw_accounts, raw_quotes
 from worthcast.runtime import in_parallel, materialize
 from worthcast.sources.workspace import Data, Workspace
@@ -19,15 +20,56 @@ from worthcast.sources.workspace import Data, Workspace
 SKEWED_COLUMNS = ("annual_revenue", "total_payroll", "num_employees", LABEL, "total_quoted_products")
 
 
-def quote_outcomes(workspace: Workspace) -> DataFrame:
+def quote_tallies(workspace: Workspace) -> DataFrame:
+    """One row per key of the training quotes, null included, with all that the reports need to know of its quotes."""
+    tallies = {
+        LABEL: ACCOUNT_VALUE,
+        "total_quoted_products": TOTALS["num_quotes"],
+        "count": "count(*)",
+        "sum_premium": TOTALS["sum_premium"],
+        "premiums": "count(premium)",
+    }
+    return null_non_finite(raw_quotes(workspace, TRAIN)).groupBy(KEY).agg(*named(tallies))
+
+
+def quote_outcomes(tallies: DataFrame) -> DataFrame:
     """The realised value and the number of quoted products of every key in the training quotes."""
-    outcomes = {LABEL: ACCOUNT_VALUE, "total_quoted_products": TOTALS["num_quotes"]}
-    return account_totals(raw_quotes(workspace, TRAIN), outcomes)
+    return tallies.where(f"{KEY} IS NOT NULL").select(KEY, LABEL, "total_quoted_products")
 
 
-def explored_accounts(workspace: Workspace) -> DataFrame:
+def explored_accounts(workspace: Workspace, tallies: DataFrame | None = None) -> DataFrame:
     """The raw training accounts with their quote outcomes."""
-    return attach_rollups(raw_accounts(workspace, TRAIN), quote_outcomes(workspace))
+    tallies = quote_tallies(workspace) if tallies is None else tallies
+    return attach_rollups(raw_accounts(workspace, TRAIN), quote_outcomes(tallies))
+
+
+def cardinality_of(workspace: Workspace, tallies: DataFrame) -> DataFrame:
+    """The rows and distinct keys of the input tables, given the tallies of the training quotes."""
+    counts = {name: workspace.read(name).groupBy(KEY).count() for name in INPUT_TABLES}
+    return profiling.count_keys(counts | {"quotes_train": tallies})
+
+
+def most_quoted_of(tallies: DataFrame, k: int = 10) -> DataFrame:
+    """The keys with the most training quotes."""
+    return profiling.top_repeated_keys(tallies, KEY, k).withColumnRenamed("count", "quotes")
+
+
+def numbers_of(workspace: Workspace, tallies: DataFrame) -> DataFrame:
+    """The summary of the raw numbers, and of the outcomes in materialized tallies."""
+    outcomes = quote_outcomes(tallies).drop(KEY)
+    summaries = in_parallel(
+        workspace.spark,
+        lambda: profiling.describe_numbers(raw_accounts(workspace, TRAIN), ACCOUNT_NUMBERS),
+        lambda: profiling.describe_numbers(outcomes, outcomes.columns),
+    )
+    return union_all(summaries)
+
+
+def structure_premiums_of(workspace: Workspace, tallies: DataFrame) -> DataFrame:
+    """The legal forms ranked by mean premium. The tallies leave the join one row per key."""
+    totals = tallies.selectExpr(KEY, "sum_premium AS sum", "premiums AS count")
+    ranked = profiling.rank_by_mean(totals.join(raw_accounts(workspace, TRAIN), KEY), "business_structure")
+    return ranked.withColumnsRenamed({"count": "premiums", "mean": "mean_premium"})
 
 
 def profile_of(explored: DataFrame) -> DataFrame:
@@ -55,27 +97,18 @@ def skewed_columns(workspace: Workspace) -> DataFrame:
 def key_cardinality(spark: SparkSession, data: Data) -> DataFrame:
     """Count the rows and the distinct account keys of the four input tables."""
     workspace = Workspace.of(spark, data)
-    return profiling.count_keys({name: workspace.read(name) for name in INPUT_TABLES}, KEY)
+    return cardinality_of(workspace, quote_tallies(workspace))
 
 
 def top_quoted_accounts(spark: SparkSession, data: Data, k: int = 10) -> DataFrame:
     """Rank the account keys that occur most often in the training quotes."""
-    quotes = raw_quotes(Workspace.of(spark, data), TRAIN)
-    return profiling.top_repeated_keys(quotes, KEY, k).withColumnRenamed("count", "quotes")
+    return most_quoted_of(quote_tallies(Workspace.of(spark, data)), k)
 
 
 def describe_numeric_columns(spark: SparkSession, data: Data) -> DataFrame:
     """Summarize the numbers of the raw training accounts, and the value and quote count per quoted key."""
     workspace = Workspace.of(spark, data)
-
-    def describe_outcomes() -> DataFrame:
-        outcomes = materialize(quote_outcomes(workspace).drop(KEY))
-        return profiling.describe_numbers(outcomes, outcomes.columns)
-
-    def describe_accounts() -> DataFrame:
-        return profiling.describe_numbers(raw_accounts(workspace, TRAIN), ACCOUNT_NUMBERS)
-
-    return union_all(in_parallel(spark, describe_accounts, describe_outcomes))
+    return numbers_of(workspace, materialize(quote_tallies(workspace)))
 
 
 def describe_account_value(spark: SparkSession, data: Data) -> DataFrame:
@@ -132,14 +165,9 @@ def median_premium_by_industry(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def mean_premium_by_structure(spark: SparkSession, data: Data) -> DataFrame:
-    """Rank the legal forms by the mean premium that their accounts were quoted.
-
-    Quotes are added up per account before the join, which leaves it one row per key.
-    """
+    """Rank the legal forms by the mean premium that their accounts were quoted."""
     workspace = Workspace.of(spark, data)
-    totals = account_totals(raw_quotes(workspace, TRAIN), {"sum": money_sum("premium"), "count": "count(premium)"})
-    ranked = profiling.rank_by_mean(totals.join(raw_accounts(workspace, TRAIN), KEY), "business_structure")
-    return ranked.withColumnsRenamed({"count": "premiums", "mean": "mean_premium"})
+    return structure_premiums_of(workspace, quote_tallies(workspace))
 
 
 def median_headcount_by_structure(spark: SparkSession, data: Data) -> DataFrame:
@@ -159,3 +187,15 @@ def log_histograms(spark: SparkSession, data: Data, bins: int = 30) -> DataFrame
 def log_density_curves(spark: SparkSession, data: Data, points: int = 200) -> DataFrame:
     """Give smooth density curves of the skewed money and count columns on a logarithmic scale."""
     return densities_of(skewed_columns(Workspace.of(spark, data)), points)
+
+
+def linear_histograms(spark: SparkSession, data: Data, bins: int = 30) -> DataFrame:
+    """Give histograms of the money and count columns as they are, with zeros and negative values."""
+    values = melt(skewed_columns(Workspace.of(spark, data)), SKEWED_COLUMNS).where("value IS NOT NULL")
+    return distributions.histograms(values, bins).withColumnRenamed("count", "accounts")
+
+
+def linear_density_curves(spark: SparkSession, data: Data, points: int = 200) -> DataFrame:
+    """Give smooth density curves of the money and count columns as they are, with zeros and negative values."""
+    values = melt(skewed_columns(Workspace.of(spark, data)), SKEWED_COLUMNS).where("value IS NOT NULL")
+    return distributions.density_curves(values, points, exact=True)
