@@ -142,3 +142,37 @@ def test_high_errors_are_flagged_and_absent_segments_skipped(spark):
     assert high_errors_by_segment(residuals).count() == 0
     in_west = residuals.selectExpr("*", "'West' AS region")
     assert high_errors_by_segment(in_west).collect() == [("region", "West", 5, 2, 40.0, 1)]
+
+
+def test_named_accounts_get_their_rows_of_the_whole_batch(spark, awkward_dir, accounts, caplog):
+    keys = ["test-042", "test-003", "test-042", "TEST-007", None]
+    expected = [
+        row | {"rank": rank, "prediction": row["base_value"] + sum(own["contribution"] for own in accounts[key])}
+        for key in keys[:2]
+        for rank, row in enumerate(accounts[key], 1)
+    ]
+    assert_same_rows(explanations.explain_named_accounts(spark, awkward_dir, "test", keys), expected)
+    assert "['TEST-007', None]" in caplog.text
+
+    steps = explanations.shapley_waterfall(spark, awkward_dir, keys=keys).where("step = 1")
+    leading = {key: accounts[key][0]["feature"] for key in keys[:2]}
+    assert dict(steps.select("account_uuid", "feature").collect()) == leading
+
+
+def test_by_default_the_worst_predictions_are_explained(spark, awkward_dir, slots):
+    explained = explanations.explain_named_accounts(spark, awkward_dir).groupBy("account_uuid", "prediction").count()
+    worst = f"SELECT account_uuid, prediction, {len(slots)} AS count FROM ({accuracy_sql.WORST_PREDICTIONS})"
+    assert_same_rows(explained, run_sql(awkward_dir, worst))
+
+
+def test_effects_by_decile_summarize_the_contributions(spark, awkward_dir, accounts, slots):
+    expected = []
+    for feature in slots:
+        values, contributions = (of_feature(accounts, feature, column) for column in ("feature_value", "contribution"))
+        deciles = 10 * (values.round(6)[:, None] > values.round(6)).sum(axis=1) // len(values)
+        for decile in set(deciles.tolist()):
+            own, effects = values[deciles == decile], contributions[deciles == decile]
+            spread = {"min_value": own.min(), "max_value": own.max(), "mean_contribution": effects.mean()}
+            spread |= {"min_contribution": effects.min(), "max_contribution": effects.max()}
+            expected.append({"feature": feature, "decile": decile, "accounts": len(own), **spread})
+    assert_same_rows(explanations.shapley_effect_by_decile(spark, awkward_dir), expected)

@@ -93,7 +93,9 @@ def test_a_stored_model_loads_back_unchanged(spark, model, model_trees, tmp_path
 
     assert (list(loaded.features), loaded.tree_ids, loaded.parameters) == (FEATURES, model.tree_ids, {"seed": 1})
     assert all(map(np.array_equal, loaded.trees, model.trees))
-    assert describe_model(spark, workspace).drop("nodes").first() == (11, 13, FEATURES, {"seed": "1"})
+    sizes = [len(tree) // 2 for tree in model.trees]
+    outline = FEATURES, 5, ["unused"], 11, sum(sizes), sum(sizes) + 11, 13, max(sizes) + 1
+    assert describe_model(spark, workspace).first() == (*outline, None if sizes[0] else model.trees[0]["value"][0])
     nodes = [{"tree_id": tree["tree_id"], **node} for tree in model_trees for node in tree["nodes"]]
     assert_same_rows(to_table(spark, loaded).selectExpr("tree_id", "inline(nodes)"), nodes)
 

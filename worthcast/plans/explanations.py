@@ -1,32 +1,48 @@
-"""Why the model in service predicts what it does for the test batch."""
+"""What the model in service is, and why it predicts what it does."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from worthcast.domain import TEST
+from worthcast.domain import DATASETS, KEY, TEST, TRAIN
 from worthcast.operators import explanations
+from worthcast.operators.evaluation import largest_errors
+from worthcast.operators.features import Batch
 from worthcast.plans import book
+from worthcast.plans.accuracy import residuals_of
 from worthcast.runtime import materialize
-from worthcast.sources.model_store import load_model, model_paths
+from worthcast.sources.model_store import model_paths
 from worthcast.sources.workspace import Data, Workspace
 
+logger = logging.getLogger(__name__)
+
 # The feature whose dependence is shown unless another is asked for.
 FOCUS_FEATURE = "avg_x_nproducts"
 
 
-def _explained_batch(spark: SparkSession, data: Data) -> tuple[DataFrame, Sequence[str]]:
+def _named_accounts(batch: Batch, keys: Sequence[str | None] | str) -> Batch:
+    """The accounts with these keys, still filled from the whole batch. Keys that match none are logged."""
+    keys = [keys] if isinstance(keys, str) else list(dict.fromkeys(keys))
+    found = materialize(batch.features.where(F.col(KEY).isin(keys)))
+    matched = {row[KEY] for row in found.select(KEY).collect()}
+    if unmatched := [key for key in keys if key not in matched]:
+        logger.warning("These keys match no account: %s", unmatched)
+    return batch._replace(features=found)
+
+
+def _explained_batch(
+    spark: SparkSession, data: Data, keys: Sequence[str] | None = None
+) -> tuple[DataFrame, Sequence[str]]:
     model, batch = book.model_and_batch(Workspace.of(spark, data), TEST)
-    return explanations.explain(batch, model), model.features
+    return explanations.explain(batch if keys is None else _named_accounts(batch, keys), model), model.features
 
 
 def describe_model(spark: SparkSession, data: Data) -> DataFrame:
-    """Check that the model in service loads, and give its size, its inputs in order, and its parameters."""
-    model = load_model(Workspace.of(spark, data))
-    size = len(model.trees), sum(map(len, model.trees)), max(int(tree["depth"].max()) for tree in model.trees)
-    parameters = {name: str(value) for name, value in model.parameters.items()}
-    schema = "trees int, nodes int, max_depth int, features array<string>, parameters map<string, string>"
-    return spark.createDataFrame([(*size, list(model.features), parameters)], schema)
+    """Give the inputs that the model in service expects, in order, and its size and shape."""
+    workspace = Workspace.of(spark, data)
+    return explanations.model_outline(*map(workspace.read_path, model_paths(workspace)))
 
 
 def feature_importances(spark: SparkSession, data: Data) -> DataFrame:
@@ -40,9 +56,33 @@ def shapley_values(spark: SparkSession, data: Data) -> DataFrame:
     return explanations.contribution_rows(*_explained_batch(spark, data))
 
 
-def shapley_waterfall(spark: SparkSession, data: Data, steps: int = 10) -> DataFrame:
-    """List each test account's largest contributions, with a running total from base value to prediction."""
-    return explanations.waterfall(*_explained_batch(spark, data), steps)
+def explain_named_accounts(
+    spark: SparkSession, data: Data, dataset: str = TRAIN, keys: Sequence[str | None] | None = None
+) -> DataFrame:
+    """Explain named accounts feature by feature; without `keys`, the ten training accounts with the largest errors.
+
+    An account's rows do not depend on which others are named. Keys that match no account are logged.
+    """
+    if dataset not in DATASETS or (keys is None and dataset != TRAIN):
+        raise ValueError(f"Choose the dataset {TRAIN!r}, or {TEST!r} together with keys")
+    model, batch = book.model_and_batch(Workspace.of(spark, data), dataset)
+    if keys is None:
+        keys = [row[KEY] for row in largest_errors(residuals_of(model, batch)).collect()]
+    return explanations.ranked_contributions(explanations.explain(_named_accounts(batch, keys), model), model.features)
+
+
+def shapley_waterfall(spark: SparkSession, data: Data, steps: int = 10, keys: Sequence[str] | None = None) -> DataFrame:
+    """List each test account's largest contributions, with a running total from base value to prediction.
+
+    With `keys`, only those accounts are explained.
+    """
+    return explanations.waterfall(*_explained_batch(spark, data, keys), steps)
+
+
+def shapley_effect_by_decile(spark: SparkSession, data: Data) -> DataFrame:
+    """Show the direction of each feature's effect on the test predictions, from its lowest values to its highest."""
+    model, batch = book.model_and_batch(Workspace.of(spark, data), TEST)
+    return explanations.effects_by_decile(explanations.explain(batch, model), model.features, batch.features.count())
 
 
 def shapley_summary(spark: SparkSession, data: Data) -> DataFrame:
