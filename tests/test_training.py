@@ -1,4 +1,7 @@
-"""The training jobs. One fit runs at full size; the tests of what surrounds a fit use short ensembles."""
+"""The training jobs. Accuracy is judged at the production settings; the other tests use short ensembles.
+
+The fits that take minutes are marked `slow`, and run with `-m slow`.
+"""
 
 import math
 from collections import defaultdict
@@ -16,7 +19,7 @@ from worthcast.models.fitting import Fit, fit_ensembles
 from worthcast.models.prediction import predict
 from worthcast.models.settings import BOOSTED_TREES
 from worthcast.operators.sampling import assign_folds
-from worthcast.plans import accuracy, book_sql, features, features_sql
+from worthcast.plans import accuracy, book_sql, explanations, features, features_sql
 from worthcast.runtime import in_parallel
 from worthcast.sources.model_store import load_model
 from worthcast.sources.workspace import Workspace
@@ -41,14 +44,61 @@ def labelled_inputs(folder: str) -> list[dict]:
     return rows_of(run_sql(folder, f"{sql} WHERE dataset = 'train'"))
 
 
-def test_the_full_boosted_fit_is_accurate_on_held_out_accounts(spark, larger_dir, tmp_path):
-    scored = training.fit_boosted_trees(spark, Workspace(spark, larger_dir, tmp_path))
+def run_together(spark, folder: str, scratch, *jobs) -> dict:
+    """The result and the workspace of each job at its production settings."""
+    workspaces = [Workspace(spark, folder, scratch.mktemp(job.__name__)) for job in jobs]
+    results = in_parallel(spark, *(partial(job, spark, workspace) for job, workspace in zip(jobs, workspaces)))
+    return {job.__name__: outcome for job, outcome in zip(jobs, zip(results, workspaces))}
+
+
+@pytest.fixture(scope="module")
+def full_fits(spark, larger_dir, tmp_path_factory) -> dict:
+    boosted = training.fit_boosted_trees, training.fit_log_target, training.fit_extended_features
+    jobs = *boosted, training.fit_random_forest, training.retrain_and_score
+    return run_together(spark, larger_dir, tmp_path_factory, *jobs)
+
+
+@pytest.fixture(scope="module")
+def long_fits(spark, larger_dir, tmp_path_factory) -> dict:
+    jobs = training.fit_deep_boosted_trees, training.publish_leafwise_model, training.tune_boosted_trees
+    return run_together(spark, larger_dir, tmp_path_factory, *jobs)
+
+
+@pytest.mark.parametrize(
+    ("job", "bound"), [("fit_random_forest", 0.6), ("fit_extended_features", 0.6), ("fit_log_target", 0.7)]
+)
+def test_full_fits_clearly_beat_the_mean(full_fits, job, bound):
+    assert error_against_mean(full_fits[job][0].toPandas()) <= bound
+
+
+def test_retrained_predictions_rank_accounts_by_what_they_were_quoted(spark, larger_dir, full_fits):
+    quoted = features.quote_rollup(spark, larger_dir).where("dataset = 'test' AND avg_premium > 0")
+    volumes = quoted.selectExpr("account_uuid", "avg_premium * num_products_requested AS volume")
+    ranks = volumes.join(full_fits["retrain_and_score"][0], "account_uuid").drop("account_uuid").toPandas().rank()
+    assert ranks.volume.corr(ranks.account_value) >= 0.8
+
+
+@pytest.mark.slow
+@pytest.mark.parametrize("job", ["fit_deep_boosted_trees", "publish_leafwise_model"])
+def test_deep_fits_clearly_beat_the_mean(long_fits, job):
+    assert error_against_mean(long_fits[job][1].read_output("fitted_values", job).toPandas()) <= 0.6
+
+
+@pytest.mark.slow
+def test_the_best_of_the_full_grid_scores_well_on_two_folds(long_fits):
+    scores, _ = long_fits["tune_boosted_trees"]
+    (best,) = scores.where("best").select("fold1_r2", "fold2_r2", "fold3_r2").collect()
+    assert scores.count() == 18 and sorted(best)[1] >= 0.4
+
+
+def test_the_full_boosted_fit_is_accurate_on_held_out_accounts(spark, larger_dir, full_fits):
+    scored, workspace = full_fits["fit_boosted_trees"]
 
     assert_same_rows(scored.select("account_uuid", "split"), features.stratified_split(spark, larger_dir).drop("bin"))
     assert_same_rows(scored.select("account_uuid", "account_value"), run_sql(larger_dir, book_sql.ACCOUNT_LABELS))
     frame = scored.toPandas()
     assert error_against_mean(frame) < 0.4
-    reported = spark.read.parquet(f"{tmp_path}/reports/validation_metrics").first()
+    reported = spark.read.parquet(workspace.output_path("reports/validation_metrics")).first()
     assert reported.validation_r2 == pytest.approx(r_squared(frame[frame.split == "validation"]))
 
 
@@ -134,6 +184,39 @@ def test_retraining_scores_the_test_batch_with_the_stored_model(spark, sample_di
     assert_same_rows(predictions, expected)
 
 
+def test_the_published_nodes_have_the_covers_values_and_gains_of_their_accounts(spark, sample_dir, tmp_path):
+    workspace = Workspace(spark, sample_dir, tmp_path)
+    nodes = rows_of(training.publish_leafwise_model(spark, workspace, trees=6, max_leaves=9))
+    splits = by_key(spark.read.parquet(f"{tmp_path}/fitted_values"))
+    inputs = labelled_inputs(sample_dir)
+    accounts = pd.DataFrame(row for row in inputs if splits[row["account_uuid"]]["split"] == "train")
+    trees = [by_key([node for node in nodes if node["tree_id"] == number], "node") for number in range(7)]
+    assert [node["leaf_value"] for node in trees[0].values()] == pytest.approx([accounts.account_value.mean()])
+    residuals = accounts.account_value - accounts.account_value.mean()
+
+    def checked_score(tree: dict, number: int, members: pd.Series) -> float:
+        node, total, cover = tree[number], residuals[members].sum(), members.sum()
+        excess = math.copysign(max(abs(total) - 1, 0), total)
+        assert node["cover"] == cover >= 20
+        if node["feature"] is None:
+            assert node["leaf_value"] == pytest.approx(0.01 * excess / (cover + 0.5), rel=1e-9)
+            residuals[members] -= node["leaf_value"]
+        else:
+            yes = accounts[node["feature"]] < node["threshold"]
+            children = (node["yes_node"], members & yes), (node["no_node"], members & ~yes)
+            sides = [checked_score(tree, *child) for child in children]
+            assert node["gain"] == pytest.approx(sum(sides) - excess**2 / (cover + 0.5), rel=1e-8)
+        return excess**2 / (cover + 0.5)
+
+    for tree in trees[1:]:
+        checked_score(tree, 0, residuals.notna())
+        assert len(tree) == 2 * 9 - 1
+    serving = Workspace(spark, sample_dir, locations={"model": tmp_path / "leafwise_model"})
+    reported = spark.read.parquet(f"{tmp_path}/reports/feature_importances")
+    assert_same_rows(explanations.feature_importances(spark, serving), reported)
+    assert explanations.shapley_values(spark, serving).count() == 200 * 37
+
+
 def test_refreshed_leaves_equal_boosting_tree_by_tree(spark, awkward_dir, tmp_path):
     workspace = Workspace(spark, awkward_dir, tmp_path)
     accounts = labelled_inputs(awkward_dir)
