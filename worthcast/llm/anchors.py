@@ -73,9 +73,16 @@ def _find_anchors(batch: pa.RecordBatch, window_bytes: int, reach: int) -> np.nd
     cuts = np.flatnonzero(opens)
     rows = np.searchsorted(offsets, cuts[:-1], "right") - 1
     inside = np.flatnonzero(cuts[:-1] < window_stops[rows])
-    rows, runs = rows[inside], np.zeros(len(inside), _RUN)
-    runs["label"], runs["piece"] = anchors[cuts[inside]], batch["piece"].to_numpy().view(np.uint64)[rows]
-    runs["first"], runs["stop"] = cuts[inside] - offsets[rows], cuts[inside + 1] - offsets[rows]
+    rows, labels = rows[inside], anchors[cuts[inside]]
+    # Periodic text has one anchor over and over. Two runs show that it is shared, so the rest join the second.
+    edges = np.ones(len(inside) + 1, bool)
+    again = (labels[1:] == labels[:-1]) & (rows[1:] == rows[:-1])
+    edges[2:-1] = ~(again[1:] & again[:-1])
+    heads, tails = np.flatnonzero(edges[:-1]), np.flatnonzero(edges[1:])
+
+    rows, runs = rows[heads], np.zeros(len(heads), _RUN)
+    runs["label"], runs["piece"] = labels[heads], batch["piece"].to_numpy().view(np.uint64)[rows]
+    runs["first"], runs["stop"] = cuts[inside[heads]] - offsets[rows], cuts[inside[tails] + 1] - offsets[rows]
     return runs
 
 
