@@ -33,7 +33,7 @@ _BUCKET_BITS = 20
 _INTERCEPT = 0
 _RATE = 0.3
 _ROUNDS = 3
-_STANDARD_ERRORS = 1.0
+_STANDARD_ERRORS = 1.5
 
 
 class ToxicityModel(NamedTuple):
