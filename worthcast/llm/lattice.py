@@ -7,19 +7,23 @@ recurrence serves both kinds of model.
 """
 
 from collections import Counter, defaultdict
+from collections.abc import Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 
 from worthcast.errors import InvalidModelError
-from worthcast.llm.arrays import ODD_MULTIPLIER, code_points, flat_bytes, offsets_of, spread, stable_order
+from worthcast.llm.arrays import ODD_MULTIPLIER, flat_bytes, offsets_of, spread, stable_order
 
 SPACE = "▁"
 
 _PROHIBITIVE = -1e30
 _CACHE_BITS = 21
+_PLACES_AT_ONCE = 1 << 14
 # Appended to a model, this protocol-buffer field turns off the dummy prefix and the squeezing of spaces.
 _VERBATIM = b"\x1a\x04\x18\x00\x20\x00"
 
@@ -74,7 +78,8 @@ def _trie(pieces: list[str], symbol_of: dict[str, int]) -> np.ndarray:
         node_of |= {prefix + char: base + symbol_of[char] for char in chars}
         size = base + max(codes) + 1
     id_of, table = {piece: index for index, piece in enumerate(pieces)}, np.full((size, 3), -1, np.int32)
-    table[list(node_of.values())] = [(base_of.get(text, 0), node_of[text[:-1]], id_of.get(text, -1)) for text in node_of]
+    for text, node in node_of.items():
+        table[node] = base_of.get(text, 0), node_of[text[:-1]], id_of.get(text, -1)
     table[0, 1:] = -1
     return table.T.copy()
 
@@ -84,6 +89,7 @@ class Lattice:
 
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
+        self.lengths = np.array([max(len(piece), 1) for piece in vocabulary.pieces])
         self._verbatim = SentencePieceProcessor(model_proto=vocabulary.model + _VERBATIM)
         self._known_pairs = np.full(1 << _CACHE_BITS, -1, np.int64)
 
@@ -97,20 +103,21 @@ class Lattice:
             spaces = np.flatnonzero((data[:-2] == first) & (data[1:-1] == second) & (data[2:] == third))
             is_cut[spaces[np.diff(spaces, prepend=-4) != 3]] = True
         cuts = np.flatnonzero(is_cut)
-        words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data)).dictionary_encode()
-        by_word = self._word_paths(words.dictionary.to_pylist(), byte_fallback).take(words.indices)
+        words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
+        words = words.dictionary_encode()
+        by_word = self._word_paths(words.dictionary, byte_fallback).take(words.indices)
         return pa.ListArray.from_arrays(by_word.offsets.take(np.searchsorted(cuts, offsets)), by_word.values)
 
-    def _word_paths(self, words: list[str], byte_fallback: bool) -> pa.ListArray:
-        points, offsets = code_points(words)
-        # After each word comes a place with the symbol 0, which no piece has.
-        symbols = np.insert(self.vocabulary.symbols.take(points, mode="clip"), offsets[1:], 0)
-        points, offsets = np.insert(points, offsets[1:], 0), offsets + np.arange(len(offsets))
-        last_piece, last_start = self._best_prefixes(symbols, offsets)
+    def _word_paths(self, words: pa.Array, byte_fallback: bool) -> pa.ListArray:
+        offsets = offsets_of(pc.utf8_length(words).to_numpy())
+        points = np.frombuffer(flat_bytes(words)[0].tobytes().decode().encode("utf-32-le"), np.uint32)
+        # After each word comes a place with a number beyond Unicode, which no piece has.
+        points, offsets = np.insert(points, offsets[1:], 0x110000), offsets + np.arange(len(offsets))
+        last_piece, last_length = self._best_prefixes(self.vocabulary.symbols.take(points, mode="clip"), offsets)
 
-        on_path, places = np.zeros(len(symbols), bool), offsets[1:] - 1
-        while len(places := places[last_start[places] >= 0]):
-            on_path[places], places = True, last_start[places]
+        on_path, places = np.zeros(len(points), bool), offsets[1:] - 1
+        while len(places := places[last_length[places] > 0]):
+            on_path[places], places = True, places - last_length[places]
         stops = np.flatnonzero(on_path)
         ids, offsets = last_piece[stops], np.searchsorted(stops, offsets)
         unknown = np.flatnonzero(ids == self.vocabulary.unknown)
@@ -123,35 +130,45 @@ class Lattice:
         return pa.ListArray.from_arrays(offsets.astype(np.int32), ids)
 
     def _best_prefixes(self, symbols: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For each place: the last piece of the best path to it from the start of its word, and where that starts."""
-        starts, stops, pieces = self._edges(symbols, offsets)
-        steps = (np.arange(len(symbols)) - np.repeat(offsets[:-1], np.diff(offsets))).astype(np.int32).take(starts)
-        best, last_start = np.full(len(symbols), -np.inf), np.full(len(symbols), -1, np.int32)
-        last_piece = np.full(len(symbols), self.vocabulary.unknown, np.int32)
-        best[offsets[:-1]] = 0
-        for edges in np.split(stable_order(steps), np.cumsum(np.bincount(steps))):
-            start, stop, piece = starts.take(edges), stops.take(edges), pieces.take(edges)
+        """For each place: the last piece of the best path to it from the start of its word, and that piece's length.
+
+        All words advance together, a character per step, so the places are laid out step by step meanwhile.
+        """
+        steps = (np.arange(len(symbols)) - np.repeat(offsets[:-1], np.diff(offsets))).astype(np.int32)
+        by_step, moved = stable_order(steps), np.empty(len(symbols), np.int64)
+        moved[by_step] = np.arange(len(symbols))
+        following = moved.take(by_step + 1, mode="clip")
+        following[moved[offsets[1:] - 1]] = -1
+
+        best, last_piece = np.full(len(symbols), -np.inf), np.full(len(symbols), self.vocabulary.unknown, np.int32)
+        best[: len(offsets) - 1] = 0
+        for start, stop, piece in self._edges(symbols.take(by_step), following, offsets_of(np.bincount(steps))):
             score = best.take(start) + self.vocabulary.scores.take(piece)
             score += _PROHIBITIVE * self._clash(last_piece.take(start), piece)
             better = np.flatnonzero(score > best.take(stop))
-            stop = stop.take(better).astype(np.int64)
-            best[stop], last_piece[stop], last_start[stop] = score.take(better), piece.take(better), start.take(better)
-        return last_piece, last_start
-
-    def _edges(self, symbols: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
-        """The start, stop and id of every piece in the words. A character that is no piece is the unknown one."""
-        trie, starts = self.vocabulary, np.delete(np.arange(len(symbols), dtype=np.int32), offsets[1:] - 1)
-        nodes, length, found = np.zeros(len(starts), np.int32), 1, [(starts[:0],) * 3]
-        while len(starts):
-            reached = trie.bases.take(nodes) + symbols.take(starts + (length - 1))
-            alive = trie.parents.take(reached, mode="wrap") == nodes
-            pieces = np.where(alive, trie.piece_at.take(reached, mode="wrap"), -1)
-            if length == 1:
-                pieces[pieces < 0] = trie.unknown
-            matched, alive = np.flatnonzero(pieces >= 0), np.flatnonzero(alive)
-            found.append((starts.take(matched), starts.take(matched) + length, pieces.take(matched)))
-            starts, nodes, length = starts.take(alive), reached.take(alive), length + 1
-        return [np.concatenate(column) for column in zip(*found)]
+            stop = stop.take(better)
+            best[stop], last_piece[stop] = score.take(better), piece.take(better)
+        last_piece = last_piece.take(moved)
+        return last_piece, np.minimum(self.lengths.take(last_piece), steps)
+
+    def _edges(self, symbols: np.ndarray, following: np.ndarray, step_offsets: np.ndarray) -> Iterator[np.ndarray]:
+        """The start, stop and id of the pieces in the words, step by step. A character that is no piece is unknown."""
+        trie = self.vocabulary
+        for low in range(0, len(symbols), _PLACES_AT_ONCE):
+            places = starts = low + np.flatnonzero(following[low : low + _PLACES_AT_ONCE] >= 0)
+            nodes, by_length = np.zeros(len(starts), np.int64), []
+            while len(starts):
+                reached = np.clip(trie.bases.take(nodes) + symbols.take(places), 0, len(trie.bases) - 1, dtype=np.int64)
+                alive, places = trie.parents.take(reached) == nodes, following.take(places)
+                pieces = (trie.piece_at.take(reached) + 1) * alive - 1
+                if not by_length:
+                    pieces[pieces < 0] = trie.unknown
+                matched, alive = np.flatnonzero(pieces >= 0), np.flatnonzero(alive)
+                by_length.append(np.stack([column.take(matched) for column in (starts, places, pieces)]))
+                starts, places, nodes = starts.take(alive), places.take(alive), reached.take(alive)
+            bounds = np.unique(step_offsets.clip(low, low + _PLACES_AT_ONCE))
+            for spans in zip(*(pairwise(np.searchsorted(edges[0], bounds).tolist()) for edges in by_length)):
+                yield np.concatenate([edges[:, start:stop] for edges, (start, stop) in zip(by_length, spans)], axis=1)
 
     def _clash(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Whether the model encodes each two pieces, written together, in another way."""

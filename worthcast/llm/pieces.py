@@ -12,6 +12,7 @@ from collections.abc import Iterable, Iterator
 from functools import partial, reduce
 from itertools import batched, product
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,15 +21,14 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from worthcast.llm.arrays import flat_bytes, in_portions, offsets_of
-from worthcast.llm.corpus import keyed_texts, map_to_rows, store, task_count
+from worthcast.llm.corpus import keyed_texts, map_to_rows, store
 from worthcast.llm.lattice import SPACE, Lattice, Vocabulary, read_vocabulary
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
-_BYTES_AT_ONCE = 2 << 20
+_BYTES_AT_ONCE = 3 << 20
 _WORD_START = re.compile(f"(?<!{SPACE}){SPACE}")
 _KEY = "key struct<doc_id: long, variant: int>"
-# A chunk owns the characters from `low` up to `high` of its text; the rest is a margin of one piece on either side.
 _CHUNK = f"{_KEY}, number int, text string, low int, high int"
 
 # A state is where the piece across a cut starts and stops, counted from the cut.
@@ -38,38 +38,69 @@ Transfer = dict[tuple[State, State], tuple[float, tuple[State, ...]]]
 _EDGE_OF_TEXT: State = (0, 0)
 
 
-def encode_pieces(docs: DataFrame, model_file: str | None = None, chunk_chars: int = 32_768) -> DataFrame:
+class _Chunk(NamedTuple):
+    """A chunk owns the characters from `low` up to `high` of its `text`; the rest is a margin on either side."""
+
+    key: dict
+    number: int
+    text: str
+    low: int
+    high: int
+
+    def without_inner_words(self) -> "_Chunk":
+        """Whole words between the cuts add the same to every entry of the matrix, so they are left out of it."""
+        first = _WORD_START.search(self.text, self.low + 1, self.high + 1)
+        if not first:
+            return self
+        last = len(self.text[: self.text.rindex(SPACE, 0, self.high + 1)].rstrip(SPACE))
+        return self._replace(text=self.text[: first.start()] + self.text[last:], high=self.high - last + first.start())
+
+    def reaches(self, pieces: set[str], longest: int) -> list[tuple[int, int]]:
+        """Each place where a piece across the first cut starts, with each where one across the second stops."""
+
+        def across(cut: int) -> list[State]:
+            spans = product(range(1 - longest, 1), range(1, min(longest, len(self.text) - cut) + 1))
+            found = [(a, b) for a, b in spans if cut and (b - a == 1 or self.text[cut + a : cut + b] in pieces)]
+            return found or [_EDGE_OF_TEXT]
+
+        return sorted({(start, stop) for (start, _), (_, stop) in product(across(self.low), across(self.high))})
+
+    def entry(self, start: int, stop: int, path: np.ndarray, lattice: Lattice) -> tuple[list[int], float] | None:
+        """The states and the score of a path, if its outer pieces do lie across the cuts. The last is not counted."""
+        is_first, is_last = self.number == 0, self.high == len(self.text)
+        first, last = lattice.lengths[path[[0, -1]]].tolist() if len(path) else (0, 0)
+        if (not is_first and start + first <= 0) or stop - last > 0:
+            return None
+        enters, leaves = (start, start + first * (not is_first)), (stop - last * (not is_last), stop)
+        return [*enters, *leaves], lattice.vocabulary.scores[path if is_last else path[:-1]].sum()
+
+
+def encode_pieces(
+    docs: DataFrame, model_file: str | None = None, chunk_chars: int = 32_768, *, and_decode: bool = False
+) -> DataFrame:
     """Per row: its `key`, `doc_id` and the `ids` of its text, as the SentencePiece library gives them.
 
     `model_file` defaults to `DEFAULT_MODEL` in the folder `TOKENIZER_DIR`. Only documents longer than `chunk_chars`
     are shuffled. Chunking changes no result, except for which of two unigram paths with equal scores is taken. A
     null or empty text has no ids. Repeated rows and null ids are rows like any other. Other columns are ignored,
     and an empty table gives no rows.
+
+    `and_decode` applies `decode_pieces` to the result in the same Python step.
     """
     vocabulary = read_vocabulary(_read_model(model_file))
     if chunk_chars < _longest_piece(vocabulary):
         raise ValueError("A chunk must be at least as long as the longest piece")
-    texts, is_giant = keyed_texts(docs), F.length("text") > chunk_chars
-    trace, tasks = partial(_trace, vocabulary=vocabulary), task_count(docs.sparkSession)
-    whole = texts.where(~is_giant).mapInArrow(partial(trace, normalize=True), f"{_KEY}, ids array<int>")
+    texts = keyed_texts(docs)
+    is_giant = (F.octet_length("text") > chunk_chars) & (F.length("text") > chunk_chars)
 
-    chunks = map_to_rows(texts.where(is_giant), partial(_split, vocabulary=vocabulary, size=chunk_chars), _CHUNK)
-    chunks = store(chunks).repartition(tasks, "key", "number")
-    entries = f"{_KEY}, number int, entries array<struct<states: array<int>, score: double>>"
-    matrices = map_to_rows(chunks, partial(_transfers, vocabulary=vocabulary), entries)
-    scanned = matrices.groupBy("key").agg(F.collect_list(F.struct("number", "entries")).alias("matrices"))
-    cuts = map_to_rows(scanned, _scan, f"{_KEY}, number int, start int, stop int, copies int")
-    own_text = F.expr("substring(text, low + start + 1, high + stop - low - start) AS text")
-    traced = (
-        chunks.dropDuplicates(["key", "number"])
-        .join(cuts, ["key", "number"])
-        .select("key", "number", "copies", own_text)
-        .mapInArrow(partial(trace, normalize=False), f"{_KEY}, number int, copies int, ids array<int>")
-    )
-    in_order = F.flatten(F.sort_array(F.collect_list(F.struct("number", "ids")))["ids"])
-    giants = traced.groupBy("key", "copies").agg(in_order.alias("ids"))
-    giants = giants.select(F.explode(F.array_repeat("key", F.col("copies"))).alias("key"), "ids")
-    return whole.union(giants).select("key", "key.doc_id", "ids")
+    def encode_whole(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoded = _trace(batches, vocabulary, normalize=True)
+        return _decode(encoded, vocabulary.model) if and_decode else encoded
+
+    giants = _encode_in_chunks(texts.where(is_giant), vocabulary, chunk_chars)
+    giants = decode_pieces(giants, model_file) if and_decode else giants
+    whole = texts.where(~is_giant).mapInArrow(encode_whole, giants.schema.toNullable())
+    return whole.union(giants).select("key", "key.doc_id", *giants.columns[1:])
 
 
 def decode_pieces(encoded: DataFrame, model_file: str | None = None) -> DataFrame:
@@ -92,6 +123,25 @@ def max_plus(left: Transfer, right: Transfer) -> Transfer:
     return combined
 
 
+def _encode_in_chunks(texts: DataFrame, vocabulary: Vocabulary, size: int) -> DataFrame:
+    chunks = store(map_to_rows(texts, partial(_split, vocabulary=vocabulary, size=size), _CHUNK))
+    chunks = chunks.repartition("key", "number")
+    entries = f"{_KEY}, number int, entries array<struct<states: array<int>, score: double>>"
+    matrices = map_to_rows(chunks, partial(_transfers, vocabulary=vocabulary), entries)
+    scanned = matrices.groupBy("key").agg(F.collect_list(F.struct("number", "entries")).alias("matrices"))
+    cuts = map_to_rows(scanned, _scan, f"{_KEY}, number int, start int, stop int, copies int")
+    trace = partial(_trace, vocabulary=vocabulary, normalize=False)
+    traced = (
+        chunks.dropDuplicates(["key", "number"])
+        .join(cuts, ["key", "number"])
+        .selectExpr("key", "number", "copies", "substring(text, low + start + 1, high + stop - low - start) AS text")
+        .mapInArrow(trace, f"{_KEY}, number int, copies int, ids array<int>")
+    )
+    in_order = F.flatten(F.sort_array(F.collect_list(F.struct("number", "ids")))["ids"])
+    joined = traced.groupBy("key", "copies").agg(in_order.alias("ids"))
+    return joined.select(F.explode(F.array_repeat("key", F.col("copies"))).alias("key"), "ids")
+
+
 def _read_model(model_file: str | None) -> bytes:
     return Path(model_file or Path(os.environ["TOKENIZER_DIR"]) / DEFAULT_MODEL).read_bytes()
 
@@ -107,14 +157,10 @@ def _trace(batches: Iterable[pa.RecordBatch], vocabulary: Vocabulary, normalize:
         yield batch.drop_columns("text").append_column("ids", lattice.paths(texts))
 
 
-def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
-    return (tuple(row.values()) for batch in in_portions(batches, "text", _BYTES_AT_ONCE) for row in batch.to_pylist())
-
-
 def _split(batches: Iterable[pa.RecordBatch], vocabulary: Vocabulary, size: int) -> Iterator[tuple]:
     processor, margin = SentencePieceProcessor(model_proto=vocabulary.model), _longest_piece(vocabulary)
-    for key, raw in _rows(batches):
-        text = processor.normalize(raw)
+    for row in (row for batch in in_portions(batches, "text", _BYTES_AT_ONCE) for row in batch.to_pylist()):
+        key, text = row["key"], processor.normalize(row["text"])
         for number, cut in enumerate(range(0, max(len(text), 1), size)):
             start = max(cut - margin, 0)
             yield key, number, text[start : cut + size + margin], cut - start, min(cut + size, len(text)) - start
@@ -126,35 +172,17 @@ def _transfers(batches: Iterable[pa.RecordBatch], vocabulary: Vocabulary) -> Ite
     Any part of a best path is the best path of its own text. So it is enough to take the best path from each
     possible start of the first piece to each possible stop of the last.
     """
-    lattice, known, longest = Lattice(vocabulary), set(vocabulary.pieces), _longest_piece(vocabulary)
-
-    def pieces_across(text: str, cut: int) -> list[State]:
-        spans = product(range(1 - longest, 1), range(1, min(longest, len(text) - cut) + 1))
-        return [(a, b) for a, b in spans if b - a == 1 or text[cut + a : cut + b] in known]
-
-    for key, number, text, low, high in _rows(batches):
-        if vocabulary.splits_at_spaces:
-            text, high = _without_inner_words(text, low, high)
-        is_first, is_last = number == 0, high == len(text)
-        starts = {0} if is_first else {start for start, _ in pieces_across(text, low)}
-        stops = {0} if is_last else {stop for _, stop in pieces_across(text, high)}
-        reaches, entries = list(product(sorted(starts), sorted(stops))), []
-        paths = lattice.paths([text[low + start : high + stop] for start, stop in reaches], byte_fallback=False)
-        for (start, stop), path in zip(reaches, paths.to_pylist()):
-            entry = _EDGE_OF_TEXT if is_first else (start, start + max(len(vocabulary.pieces[path[0]]), 1))
-            leave = _EDGE_OF_TEXT if is_last else (stop - max(len(vocabulary.pieces[path[-1]]), 1), stop)
-            if (is_first or entry[1] > 0) and leave[0] <= 0:
-                entries.append(([*entry, *leave], vocabulary.scores[path if is_last else path[:-1]].sum()))
-        yield key, number, entries
-
-
-def _without_inner_words(text: str, low: int, high: int) -> tuple[str, int]:
-    """Whole words between the cuts add the same to every entry of a matrix, so they are left out of it."""
-    first = _WORD_START.search(text, low + 1, high + 1)
-    if not first:
-        return text, high
-    last = len(text[: text.rindex(SPACE, 0, high + 1)].rstrip(SPACE))
-    return text[: first.start()] + text[last:], high - (last - first.start())
+    lattice, known = Lattice(vocabulary), set(vocabulary.pieces)
+    for batch in in_portions(batches, "text", _BYTES_AT_ONCE // 8):
+        chunks = [_Chunk(**row) for row in batch.to_pylist()]
+        chunks = [chunk.without_inner_words() if vocabulary.splits_at_spaces else chunk for chunk in chunks]
+        reaches = [chunk.reaches(known, int(lattice.lengths.max())) for chunk in chunks]
+        texts = [chunk.text[chunk.low + a : chunk.high + b] for chunk, own in zip(chunks, reaches) for a, b in own]
+        parts = in_portions([pa.record_batch({"text": texts})], "text", _BYTES_AT_ONCE)
+        paths = (path for part in parts for path in lattice.paths(part["text"].to_pylist(), byte_fallback=False))
+        for chunk, own in zip(chunks, reaches):
+            entries = (chunk.entry(*reach, path.values.to_numpy(), lattice) for reach, path in zip(own, paths))
+            yield chunk.key, chunk.number, list(filter(None, entries))
 
 
 def _scan(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:

@@ -7,7 +7,7 @@ from worthcast.llm.corpus import read_table
 from worthcast.llm.decontamination import find_contamination
 from worthcast.llm.extraction import extract_main_text, fit_extractor, layout_examples
 from worthcast.llm.licences import scan_licences
-from worthcast.llm.pieces import decode_pieces, encode_pieces
+from worthcast.llm.pieces import encode_pieces
 from worthcast.llm.quality import fit_quality, score_quality
 from worthcast.llm.repeats import cut_repeats
 from worthcast.llm.rules import apply_rules
@@ -45,7 +45,8 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """The documents that hold a benchmark item, with each item, its similarity and the word at which it starts."""
-    return find_contamination(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark")).drop("key")
+    docs, items = (read_table(spark, folder, name) for name in ("documents", "benchmark"))
+    return find_contamination(docs, items).drop("key")
 
 
 def document_licences(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,7 +72,7 @@ def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
 
 def checked_pieces(docs: DataFrame) -> DataFrame:
     """Per row: `doc_id`, `ids`, `n_tokens`, and as `round_trip` whether the decoded text has the hash of the text."""
-    decoded = decode_pieces(encode_pieces(docs))
+    decoded = encode_pieces(docs, and_decode=True)
     round_trip = F.hash("text") == F.col("key.variant")
     return decoded.select("doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"), round_trip.alias("round_trip"))
 
@@ -92,4 +93,5 @@ def _held_out(folds: int, fold: int) -> Column:
 
 
 def _training_labels(spark: SparkSession, folder: str, column: str, held_out: tuple[int, int]) -> DataFrame:
-    return read_table(spark, folder, "labels").where(~_held_out(*held_out)).select("doc_id", F.col(column).alias("label"))
+    labels = read_table(spark, folder, "labels").where(~_held_out(*held_out))
+    return labels.select("doc_id", F.col(column).alias("label"))
