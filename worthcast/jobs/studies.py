@@ -16,19 +16,24 @@ def explore_accounts(spark: SparkSession, data: Data, current_year: int = 2025)
     """Store the raw training accounts with their value and quote count, and a profile of the data as reports."""
     workspace = Workspace.of(spark, data)
     tallies = materialize_columns(exploration.quote_tallies(workspace))
-    explored = workspace.write("explored_accounts", exploration.explored_accounts(workspace, tallies))
+    explored, cardinality = in_parallel(
+        spark,
+        lambda: workspace.write("explored_accounts", exploration.explored_accounts(workspace, tallies)),
+        lambda: workspace.write("reports/key_cardinality", exploration.cardinality_of(workspace, tallies)).collect(),
+    )
+    sizes = {row.table_name: row for row in cardinality}
+    accounts, (_, quotes, keys) = sizes["accounts_train"].row_count, sizes["quotes_train"]
     workspace.report(
         {
-            "key_cardinality": lambda: exploration.cardinality_of(workspace, tallies),
             "top_quoted_accounts": lambda: exploration.most_quoted_of(tallies),
-            "describe_numeric_columns": lambda: exploration.numbers_of(workspace, tallies),
+            "describe_numeric_columns": lambda: exploration.numbers_of(workspace, tallies, accounts, keys),
             "describe_text_columns": lambda: exploration.describe_text_columns(spark, workspace),
             "column_profile": lambda: exploration.profile_of(explored),
             "future_year_accounts": lambda: exploration.future_year_accounts(spark, workspace, current_year),
             "negative_value_accounts": lambda: exploration.negative_value_accounts(spark, workspace),
-            "median_premium_by_industry": lambda: exploration.median_premium_by_industry(spark, workspace),
-            "mean_premium_by_structure": lambda: exploration.structure_premiums_of(workspace, tallies),
-            "category_counts": lambda: exploration.category_counts(spark, workspace),
+            "median_premium_by_industry": lambda: exploration.industry_premiums_of(workspace, quotes),
+            "mean_premium_by_structure": lambda: exploration.structure_premiums_of(workspace, tallies, accounts),
+            "category_counts": lambda: exploration.categories_of(workspace, accounts),
             "log_histograms": lambda: exploration.histograms_of(explored),
             "log_density_curves": lambda: exploration.densities_of(explored),
         }

@@ -11,7 +11,7 @@ from worthcast.domain import ACCOUNT_NUMBERS, SOLE_TRADER, STATE_ALIASES, UNKNOW
 from worthcast.functions.sql import quoted, text
 from worthcast.operators.columns import derive, melt, null_non_finite, present
 from worthcast.operators.quantiles import column_medians, medians
-from worthcast.operators.skew import lookup
+from worthcast.operators.skew import fits_broadcast, lookup, total_bytes
 from worthcast.runtime import in_parallel, materialize
 
 # Accounts that agree in these columns are peers, and lend each other their medians.
@@ -110,13 +110,15 @@ def fit_fill_values(
     if not peers or not numbers:
         return FillValues(modes, None, {})
 
-    categorized = impute_constant(accounts, {**modes, **policy.by_constant})
-    peer_medians, overall_medians = in_parallel(
+    categorized = impute_constant(accounts, {**modes, **policy.by_constant}).select(*peers, *numbers)
+    peer_medians, (size_bytes, *overall) = in_parallel(
         accounts.sparkSession,
         lambda: materialize(medians(categorized, peers, numbers, accuracy=accuracy, most_rows=size)),
-        lambda: column_medians(accounts, numbers, accuracy, size),
+        lambda: medians(categorized, [], numbers, {"_bytes": total_bytes(categorized)}, accuracy, size).first(),
     )
-    return FillValues(modes, peer_medians, overall_medians)
+    # The medians are no larger than the accounts. Unless these are small, the medians are measured when they are used.
+    peer_bytes = size_bytes if fits_broadcast(categorized, size_bytes or 0) else None
+    return FillValues(modes, peer_medians, dict(zip(numbers, overall)), peer_bytes)
 
 
 def clean_accounts(

@@ -64,14 +64,15 @@ def fit_encodings(accounts: DataFrame, accuracy: int | None = None) -> DataFrame
     )
 
 
-def encoding_sizes(encodings: DataFrame) -> dict[str, int]:
-    """The bytes of each encoding, which decide whether it is broadcast."""
-    return dict(encodings.groupBy("encoding").agg(F.expr(total_bytes(encodings))).collect())
+def encoding_sizes(encodings: DataFrame) -> tuple[dict[str, int], int]:
+    """The bytes of each encoding, which decide whether it is broadcast, and the categories of the largest."""
+    sizes = encodings.groupBy("encoding").agg(F.expr(total_bytes(encodings)), F.count("*")).collect()
+    return {name: size for name, size, _ in sizes}, max((count for *_, count in sizes), default=0)
 
 
 def apply_encodings(accounts: DataFrame, encodings: DataFrame, sizes: Mapping[str, int] | None = None) -> DataFrame:
     """Add the encoded columns. They are null for a null or unseen category."""
-    sizes = encoding_sizes(encodings) if sizes is None else sizes
+    sizes = encoding_sizes(encodings)[0] if sizes is None else sizes
     names = {measure: [own.name for own in ENCODINGS if own.measure == measure] for measure in MEASURES}
     values = {
         f"_{measure}": f"max(value) FILTER (WHERE encoding IN ({listed(map(text, own))}))"
@@ -95,7 +96,9 @@ def apply_encodings(accounts: DataFrame, encodings: DataFrame, sizes: Mapping[st
     return accounts
 
 
-def fallback_values(encodings: DataFrame, strategy: str, *, per_account: bool) -> Mapping[str, float | None]:
+def fallback_values(
+    encodings: DataFrame, strategy: str, *, per_account: bool, most_categories: int | None = None
+) -> Mapping[str, float | None]:
     """What each encoded column takes where the lookup gives nothing.
 
     Training takes the statistic `per_account`, so large categories weigh more; scoring takes it over
@@ -114,6 +117,6 @@ def fallback_values(encodings: DataFrame, strategy: str, *, per_account: bool) -
         statistics = weighted_quantiles(known, ["encoding"], "value", "accounts", MEDIAN)
         statistics = statistics.selectExpr("encoding", "value[0]")
     else:
-        statistics = medians(known, ["encoding"], ["value"])
+        statistics = medians(known, ["encoding"], ["value"], most_rows=most_categories)
     values = dict(statistics.collect())
     return {encoding.column: values.get(encoding.name) for encoding in ENCODINGS}

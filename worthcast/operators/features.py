@@ -10,8 +10,7 @@ from worthcast.functions.numbers import finite
 from worthcast.functions.sql import quoted
 from worthcast.operators.cleaning import gap_medians, impute_constant
 from worthcast.operators.columns import columns_of_kind, derive, require_columns
-from worthcast.operators.encoding import apply_encodings, fallback_values
-from worthcast.runtime import in_parallel
+from worthcast.operators.encoding import apply_encodings, encoding_sizes, fallback_values
 
 # A zero divisor, or the logarithm of zero or less, gives null.
 DERIVED_FEATURES = {
@@ -46,11 +45,11 @@ def add_encoded_features(
     `training` says that the encodings were fitted on these very accounts. With no `fallback` strategy,
     categories that have no encoding stay null.
     """
-    encoded, fallbacks = in_parallel(
-        accounts.sparkSession,
-        lambda: apply_encodings(accounts, encodings),
-        lambda: fallback_values(encodings, fallback, per_account=training) if fallback else {},
-    )
+    sizes, categories = encoding_sizes(encodings)
+    encoded = apply_encodings(accounts, encodings, sizes)
+    if not fallback:
+        return encoded
+    fallbacks = fallback_values(encodings, fallback, per_account=training, most_categories=categories)
     return impute_constant(encoded, fallbacks)
 
 

@@ -1,4 +1,7 @@
-"""Descriptive statistics of tables and columns. Text always compares exactly."""
+"""Descriptive statistics of tables and columns. Text always compares exactly.
+
+A caller who knows that a table has `most_rows` at most may spare the jobs that find out its size.
+"""
 
 from collections.abc import Mapping, Sequence
 
@@ -30,7 +33,11 @@ def top_repeated_keys(counts: DataFrame, key: str, k: int = 10) -> DataFrame:
 
 
 def per_column(
-    rows: DataFrame, columns: Sequence[str], statistics: Mapping[str, str], fractions: Sequence | None = None
+    rows: DataFrame,
+    columns: Sequence[str],
+    statistics: Mapping[str, str],
+    fractions: Sequence | None = None,
+    most_rows: int | None = None,
 ) -> DataFrame:
     """One row of `column_name` and statistics per column, even for an empty table.
 
@@ -42,7 +49,10 @@ def per_column(
         for place, column in enumerate(columns)
         for name, formula in statistics.items()
     }
-    wide = quantiles(rows, [], columns, fractions, aggregates) if fractions else rows.agg(*named(aggregates))
+    if fractions:
+        wide = quantiles(rows, [], columns, fractions, aggregates, most_rows=most_rows)
+    else:
+        wide = rows.agg(*named(aggregates))
 
     def entry(place: int, column: str) -> str:
         fields = [f"{text(column)} AS column_name", *(f"_{place}_{name} AS {name}" for name in statistics)]
@@ -56,7 +66,7 @@ def type_of_column(rows: DataFrame) -> str:
     return f"map({listed(text(part) for column in rows.dtypes for part in column)})[column_name]"
 
 
-def describe_numbers(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+def describe_numbers(rows: DataFrame, columns: Sequence[str], most_rows: int | None = None) -> DataFrame:
     """Count, mean, sample deviation, extremes and exact quartiles of each column."""
     statistics = {
         "n": "count({0})",
@@ -66,7 +76,7 @@ def describe_numbers(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         "max": "double(max({0}))",
     }
     quartiles = "quantiles[0] AS p25", "quantiles[1] AS p50", "quantiles[2] AS p75"
-    described = per_column(rows, columns, statistics, QUARTILES)
+    described = per_column(rows, columns, statistics, QUARTILES, most_rows)
     return described.selectExpr("column_name", "n", "mean", "std", "min", *quartiles, "max")
 
 
@@ -112,18 +122,19 @@ def value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return melt(rows, columns).where("value IS NOT NULL").groupBy("column_name", "value").count()
 
 
-def rank_by_median(rows: DataFrame, segment: str, column: str) -> DataFrame:
+def rank_by_median(rows: DataFrame, segment: str, column: str, most_rows: int | None = None) -> DataFrame:
     """The `count` of values and their exact `median` per non-null segment, highest first."""
     members = rows.where(f"{quoted(segment)} IS NOT NULL")
-    middle = medians(members, [segment], [column], {"count": f"count({quoted(column)})"})
-    return rank_all(middle.withColumnRenamed(column, "median"), [F.desc_nulls_last("median"), segment])
+    middle = medians(members, [segment], [column], {"count": f"count({quoted(column)})"}, most_rows=most_rows)
+    order = [F.desc_nulls_last("median"), segment]
+    return rank_all(middle.withColumnRenamed(column, "median"), order, most_rows=most_rows)
 
 
-def rank_by_mean(totals: DataFrame, segment: str) -> DataFrame:
+def rank_by_mean(totals: DataFrame, segment: str, most_rows: int | None = None) -> DataFrame:
     """The `count` of amounts and their `mean` per non-null segment, highest first, from partial `sum` and `count`."""
     statistics = {"count": "sum(count)", "mean": f"try_divide({money_sum('sum')}, sum(count))"}
     means = totals.where(f"{quoted(segment)} IS NOT NULL").groupBy(segment).agg(*named(statistics))
-    return rank_all(means, [F.desc_nulls_last("mean"), segment])
+    return rank_all(means, [F.desc_nulls_last("mean"), segment], most_rows=most_rows)
 
 
 def preview(rows: DataFrame, order: Sequence[str], n: int = 5) -> DataFrame:

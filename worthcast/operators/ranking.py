@@ -21,14 +21,20 @@ def top(rows: DataFrame, order: Order, k: int) -> DataFrame:
     return rank_few(rows.orderBy(*order).limit(k), order).select("rank", *rows.columns)
 
 
-def rank_all(rows: DataFrame, order: Order, by: Sequence[str] = (), rank_type: str = "int") -> DataFrame:
+def rank_all(
+    rows: DataFrame, order: Order, by: Sequence[str] = (), rank_type: str = "int", most_rows: int | None = None
+) -> DataFrame:
     """Add `rank`, which numbers the rows of each group from 1, to a table that grows with the data.
 
     A window would sort a whole group in one task. Beyond the size limit the rows are sorted in ranges
-    instead, and each range is offset by the rows that its group has in earlier ranges.
+    instead, and each range is offset by the rows that its group has in earlier ranges. The rows are
+    counted unless the caller knows that a group has `most_rows` at most, and that is within the limit.
     """
-    rows = materialize(rows)
-    if rows.count() <= max_group_rows(rows.sparkSession):
+    limit = max_group_rows(rows.sparkSession)
+    if most_rows is None or most_rows > limit:
+        rows = materialize(rows)
+        most_rows = rows.count()
+    if most_rows <= limit:
         return rank_few(rows, order, by).withColumn("rank", F.col("rank").cast(rank_type))
 
     ordered = materialize(

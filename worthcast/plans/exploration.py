@@ -54,21 +54,38 @@ def most_quoted_of(tallies: DataFrame, k: int = 10) -> DataFrame:
     return profiling.top_repeated_keys(tallies, KEY, k).withColumnRenamed("count", "quotes")
 
 
-def numbers_of(workspace: Workspace, tallies: DataFrame) -> DataFrame:
-    """The summary of the raw numbers, and of the outcomes in materialized tallies."""
+def numbers_of(
+    workspace: Workspace, tallies: DataFrame, accounts: int | None = None, keys: int | None = None
+) -> DataFrame:
+    """The summary of the raw numbers and of the outcomes in materialized tallies, whose sizes may be known."""
     outcomes = quote_outcomes(tallies).drop(KEY)
     summaries = in_parallel(
         workspace.spark,
-        lambda: profiling.describe_numbers(raw_accounts(workspace, TRAIN), ACCOUNT_NUMBERS),
-        lambda: profiling.describe_numbers(outcomes, outcomes.columns),
+        lambda: profiling.describe_numbers(raw_accounts(workspace, TRAIN), ACCOUNT_NUMBERS, accounts),
+        lambda: profiling.describe_numbers(outcomes, outcomes.columns, keys),
     )
     return union_all(summaries)
 
 
-def structure_premiums_of(workspace: Workspace, tallies: DataFrame) -> DataFrame:
+def categories_of(workspace: Workspace, accounts: int | None = None) -> DataFrame:
+    """The raw states, industries and legal forms, each ranked by their accounts."""
+    counts = profiling.value_counts(raw_accounts(workspace, TRAIN), ("state", "industry", "business_structure"))
+    ranked = rank_all(counts, [F.desc("count"), "value"], ["column_name"], most_rows=accounts)
+    return ranked.withColumnRenamed("count", "accounts")
+
+
+def industry_premiums_of(workspace: Workspace, quotes: int | None = None) -> DataFrame:
+    """The industries ranked by median premium."""
+    industries = raw_accounts(workspace, TRAIN).select(KEY, "industry").where("industry IS NOT NULL")
+    premiums = attach_accounts(raw_quotes(workspace, TRAIN).select(KEY, "premium"), industries, "inner")
+    ranked = profiling.rank_by_median(materialize(premiums.drop(KEY)), "industry", "premium", quotes)
+    return ranked.withColumnsRenamed({"count": "premiums", "median": "median_premium"})
+
+
+def structure_premiums_of(workspace: Workspace, tallies: DataFrame, accounts: int | None = None) -> DataFrame:
     """The legal forms ranked by mean premium. The tallies leave the join one row per key."""
     totals = tallies.selectExpr(KEY, "sum_premium AS sum", "premiums AS count")
-    ranked = profiling.rank_by_mean(totals.join(raw_accounts(workspace, TRAIN), KEY), "business_structure")
+    ranked = profiling.rank_by_mean(totals.join(raw_accounts(workspace, TRAIN), KEY), "business_structure", accounts)
     return ranked.withColumnsRenamed({"count": "premiums", "mean": "mean_premium"})
 
 
@@ -133,9 +150,7 @@ def distinct_categories(spark: SparkSession, data: Data) -> DataFrame:
 
 def category_counts(spark: SparkSession, data: Data) -> DataFrame:
     """Count the training accounts per raw state, industry and legal form, commonest first."""
-    accounts = raw_accounts(Workspace.of(spark, data), TRAIN)
-    counts = profiling.value_counts(accounts, ("state", "industry", "business_structure"))
-    return rank_all(counts, [F.desc("count"), "value"], ["column_name"]).withColumnRenamed("count", "accounts")
+    return categories_of(Workspace.of(spark, data))
 
 
 def future_year_accounts(spark: SparkSession, data: Data, current_year: int = 2025) -> DataFrame:
@@ -157,11 +172,7 @@ def enrich_quotes(spark: SparkSession, data: Data) -> DataFrame:
 
 def median_premium_by_industry(spark: SparkSession, data: Data) -> DataFrame:
     """Rank the industries by the median premium that their accounts were quoted."""
-    workspace = Workspace.of(spark, data)
-    industries = raw_accounts(workspace, TRAIN).select(KEY, "industry").where("industry IS NOT NULL")
-    quotes = attach_accounts(raw_quotes(workspace, TRAIN).select(KEY, "premium"), industries, "inner")
-    ranked = profiling.rank_by_median(materialize(quotes.drop(KEY)), "industry", "premium")
-    return ranked.withColumnsRenamed({"count": "premiums", "median": "median_premium"})
+    return industry_premiums_of(Workspace.of(spark, data))
 
 
 def mean_premium_by_structure(spark: SparkSession, data: Data) -> DataFrame:

@@ -4,6 +4,7 @@ import logging
 import uuid
 from collections.abc import Callable, Mapping
 from functools import partial
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -43,7 +44,7 @@ class Workspace:
         self.input_dir = str(input_dir).rstrip("/")
         self._output_dir = str(output_dir).rstrip("/") if output_dir else None
         self._own_folder = f"worthcast-{uuid.uuid4().hex}"
-        self._schemas = {}
+        self._schemas, self._regions, self._regions_lock = {}, {}, Lock()
         self.locations = {name: str(path) for name, path in (locations or {}).items()}
 
     @classmethod
@@ -113,8 +114,12 @@ class Workspace:
 
     def regions(self) -> dict[str, str]:
         """The region of each state, from the `state_regions` table."""
-        table = collect_bounded(self.read("state_regions"), _MAX_STATES, "state_regions table")
-        return dict(zip(table["state"].to_pylist(), table["region"].to_pylist()))
+        state = self.files.fingerprint(self.input_path("state_regions"))
+        with self._regions_lock:
+            if state not in self._regions:
+                table = collect_bounded(self.read("state_regions"), _MAX_STATES, "state_regions table")
+                self._regions[state] = dict(zip(table["state"].to_pylist(), table["region"].to_pylist()))
+        return self._regions[state]
 
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace an output table, and return it as stored."""

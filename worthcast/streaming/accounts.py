@@ -86,7 +86,7 @@ def score_accounts_stream(
         workspace.regions,
         lambda: workspace.write("quote_rollup_test", roll_up(book.raw_quotes(workspace, TEST))),
     )
-    path, sizes = workspace.output_path(_OUTPUT), encoding_sizes(frozen.encodings)
+    path, (sizes, _) = workspace.output_path(_OUTPUT), encoding_sizes(frozen.encodings)
 
     def score(batch: DataFrame, batch_id: int) -> None:
         own_rollup = lookup(rollup, batch.select(KEY).distinct(), [KEY], "inner")
