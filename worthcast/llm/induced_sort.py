@@ -12,6 +12,8 @@ each level is read at random, from a mapped file if it is large.
 from collections.abc import Iterable, Iterator
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 from worthcast.llm.arrays import stable_order
 from worthcast.llm.spilling import PriorityQueue, Spill
@@ -62,6 +64,18 @@ class _Level:
 
     def name_valleys(self) -> tuple[np.ndarray, int]:
         """The rank of each stretch from one valley to the next among the distinct stretches, and their number."""
+        return self._name_by_sorting() if self.keys.nbytes <= self.spill.share else self._name_by_inducing()
+
+    def _name_by_sorting(self) -> tuple[np.ndarray, int]:
+        # With each valley written twice, the stretches lie end to end; with the high byte first, they sort as bytes.
+        doubled = np.insert(self.keys, self.valleys, self.keys.take(self.valleys)).astype(f">i{self.keys.itemsize}")
+        offsets = np.append(self.valleys + np.arange(len(self.valleys)) + 1, len(doubled)) * doubled.itemsize
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(doubled)]
+        stretches = pa.Array.from_buffers(pa.large_binary(), len(self.valleys), buffers).dictionary_encode()
+        ranks = pc.rank(stretches.dictionary).to_numpy().astype(np.int32) - 1
+        return ranks.take(stretches.indices.to_numpy()), len(ranks)
+
+    def _name_by_inducing(self) -> tuple[np.ndarray, int]:
         valleys, blocks = self.valleys, self.spill.blocks(len(self.valleys))
         # Valleys are never adjacent, so each has a slot at half its position: for its length, then for its name.
         slots = self.spill.zeros(len(self.keys) // 2 + 1, np.int32)
