@@ -17,6 +17,8 @@ def in_portions(batches: Iterable[pa.RecordBatch], column: str, size: int) -> It
         before = offsets_of(measure(batch[column]).fill_null(0).to_numpy() + 1)[:-1]
         cuts = [*np.flatnonzero(np.diff(before // size, prepend=-1)).tolist(), len(batch)]
         yield from (batch[start:stop] for start, stop in pairwise(cuts))
+        # A Python worker outlives its task, and would otherwise keep all that Arrow has ever allocated.
+        pa.default_memory_pool().release_unused()
 
 
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
