@@ -24,7 +24,7 @@ SUFFIX = np.dtype([("key", np.int32), ("before", np.int32), ("lcp", np.int32), (
 MAX_SYMBOLS = (1 << 31) - 16
 
 _UNKNOWN = -1
-_BUCKETS = 24
+_BUCKETS = 40
 _SMALL_BUCKET = 8192
 _COMPARISONS_AT_ONCE = 2048
 
@@ -98,7 +98,9 @@ class _Level:
         batch = self._suffixes_at(self.valleys[index])
         here, there = self.valleys[index[1:] + shared], self.valleys[index[:-1] + shared]
         lcp = np.minimum(here - batch["position"][1:], max_lcp)
-        batch["lcp"][1:] = lcp + self._common_prefix(here, there, max_lcp - lcp)
+        short = np.flatnonzero(lcp < max_lcp)
+        lcp[short] += self._common_prefix(here.take(short), there.take(short), max_lcp - lcp.take(short))
+        batch["lcp"][1:] = lcp
         return batch
 
     def induce(self, valleys: Iterable[np.ndarray], max_lcp: int) -> Suffixes:
@@ -129,7 +131,10 @@ class _Level:
                 self._fill_seams(batch, last, max_lcp)
                 same_key = induced["key"][1:] == induced["key"][:-1]
                 shared = _range_minima(batch["lcp"], np.where(same_key, ranks[:-1] + 1, ranks[1:]), ranks[1:] + 1)
-                induced["lcp"][1:] = np.where(same_key, np.minimum(shared + 1, max_lcp), _UNKNOWN)
+                # Only the first symbol of a batch can also have induced suffixes in an earlier batch.
+                continued = np.searchsorted(batch["key"], batch["key"][0] | 1, "right")
+                induced["lcp"] = np.where(ranks < continued, _UNKNOWN, 1)
+                np.copyto(induced["lcp"][1:], np.minimum(shared + 1, max_lcp), where=same_key)
             queue.push(induced)
             last = batch["position"][-1]
             yield batch
@@ -172,10 +177,7 @@ class _Level:
         slots = np.searchsorted(batch["key"], keys, "right")
         follows = np.maximum(inducer - len(batch), 0)
         # Suffixes sort by key, then by the place of their inducer. Chains that tie there are compared further on.
-        rank = _dense_ranks(keys << 32 | np.where(inducer < len(batch), 2 * inducer + 1, 2 * slots[follows]))
-        while rank.max() + 1 < len(rank):
-            rank, follows = _dense_ranks(rank << 32 | rank[follows]), follows[follows]
-        order = stable_order(rank)
+        order = _chain_order(keys << 32 | np.where(inducer < len(batch), 2 * inducer + 1, 2 * slots[follows]), follows)
         return merged.take(np.insert(np.arange(len(batch)), slots[order], len(batch) + order))
 
     def _fill_seams(self, batch: np.ndarray, last: int | None, max_lcp: int) -> None:
@@ -267,8 +269,15 @@ def _suffixes_of_permutation(text: np.ndarray, spill: Spill) -> Suffixes:
         yield batch
 
 
-def _dense_ranks(values: np.ndarray) -> np.ndarray:
-    return np.unique(values, return_inverse=True)[1]
+def _chain_order(values: np.ndarray, follows: np.ndarray) -> np.ndarray:
+    """The order by value, with ties broken by the order of what each entry follows: prefix doubling."""
+    rank = np.sort(values).searchsorted(values)
+    while len(tied := np.flatnonzero(np.bincount(rank).take(rank) > 1)):
+        pairs = rank[tied] << 32 | rank[follows[tied]]
+        ordered = np.sort(pairs)
+        rank[tied] += ordered.searchsorted(pairs) - ordered.searchsorted(rank[tied] << 32)
+        follows[tied] = follows[follows[tied]]
+    return stable_order(rank)
 
 
 def _range_minima(values: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:

@@ -58,7 +58,7 @@ def repeated_spans(
         raise ValueError("min_bytes must be 1 or more, and max_anchor_count 2 or more")
     spark = docs.sparkSession
     judge = partial(_judge_shards, min_bytes=min_bytes, spill=Spill(_spill_folder(spark), memory_bytes))
-    pieces, reach, found = _cut_into_pieces(docs, min_bytes), min_bytes * 2 // 3, []
+    pieces, reach, found = _cut_into_pieces(docs, min_bytes), min_bytes // 2, []
     while True:
         pieces = pieces.withColumn("piece", F.xxhash64("key", "start"))
         routes = store(route_windows(pieces, min_bytes, reach, max_anchor_count))
