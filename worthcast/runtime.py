@@ -27,6 +27,12 @@ SESSION_DEFAULTS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
+# Over TCP, each Python task waits some 40 ms longer, which is half a pass of a fit. A cluster has to opt in to
+# domain sockets, because the temporary folders of its containers may have paths too long for them.
+LOCAL_DEFAULTS = {
+    "spark.sql.shuffle.partitions": os.cpu_count() or 1,
+    "spark.python.unix.domain.socket.enabled": os.name == "posix",
+}
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -35,7 +41,7 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     if master:
         builder = builder.master(master)
     if master and master.startswith("local"):
-        builder = builder.config("spark.sql.shuffle.partitions", os.cpu_count() or 1)
+        builder = builder.config(map=LOCAL_DEFAULTS)
     return builder.config(map=dict(settings or {})).getOrCreate()
 
 
