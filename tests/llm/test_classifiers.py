@@ -77,6 +77,16 @@ def test_a_toxic_word_at_the_end_of_a_long_text_drops_it(spark):
     assert kept == [(1, long, *CLASHING)]
 
 
+def test_a_word_that_runs_through_a_text_is_told_from_a_single_mention(spark):
+    def text(number: int) -> str:
+        return prose(number, 48) + " xyzzyq" * (8 if number % 2 else number % 8 == 0)
+
+    docs = documents(spark, [(number, text(number)) for number in range(400)])
+    model = fit_toxicity(docs, labels(spark, [(number, number % 2) for number in range(400)]))
+    unseen = range(400, 440)
+    assert (model.scores([text(number) for number in unseen]) >= 0.5).tolist() == [number % 2 for number in unseen]
+
+
 def test_log_count_ratios_approach_the_plain_ones_as_counts_grow():
     counts = np.array([[900, 9, 450, 90, 0], [100, 50, 5, 10, 0]], float)
     assert log_count_ratios(counts * 1e6)[1:] == pytest.approx(np.log([50, 0.1, 1, 1]), abs=0.01)

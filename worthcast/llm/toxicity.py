@@ -1,10 +1,13 @@
 """Toxicity: a linear classifier on character n-grams that are scaled by naive Bayes log-count ratios.
 
-The method is that of Wang and Manning, "Baselines and Bigrams". A feature tells whether a hashed n-gram occurs in
-the lower-cased text. Its scale is the logarithm of how much more often it does so in toxic documents than in others.
+The method is that of Wang and Manning, "Baselines and Bigrams". A feature is a hashed n-gram of a
+lower-cased word, with a space on either side. Its scale is the logarithm of how much more often toxic documents have
+it than others. Its value grows with its count, ever more slowly, which tells abuse that runs through a long text
+from a chance match in it.
 """
 
 from collections.abc import Iterable, Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -34,6 +37,9 @@ _INTERCEPT = 0
 _RATE = 0.3
 _ROUNDS = 3
 _STANDARD_ERRORS = 1.5
+# As in BM25: one occurrence has the value 1, and no number of them adds more than this.
+_SATURATION = 6
+_SPACE = np.uint32(32)
 
 
 class ToxicityModel(NamedTuple):
@@ -43,7 +49,7 @@ class ToxicityModel(NamedTuple):
 
     def scores(self, texts: list[str]) -> np.ndarray:
         """The probability that each text is toxic."""
-        margins = [self.weights.take(found).sum(dtype=float) for found in _ngram_sets(texts, self.weights)]
+        margins = [(self.weights.take(found) * values).sum() for found, values in _features(texts, self.weights)]
         return logistic(np.array(margins))
 
 
@@ -62,7 +68,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000)
     ratios = log_count_ratios(counts)
 
     def examples(texts: list[str], marks: list[int]) -> Iterator[Example]:
-        return (Example(found, ratios.take(found), mark) for found, mark in zip(_ngram_sets(texts, ratios), marks))
+        for (found, values), mark in zip(_features(texts, ratios), marks):
+            yield Example(found, ratios.take(found) * values.astype(np.float32), mark)
 
     start = np.zeros_like(ratios)
     start[_INTERCEPT] = np.log((counts[1, _INTERCEPT] + 1) / (counts[0, _INTERCEPT] + 1.1))
@@ -98,22 +105,30 @@ def log_count_ratios(counts: np.ndarray) -> np.ndarray:
     return shrunk.astype(np.float32)
 
 
-def _ngram_sets(texts: list[str], scales: np.ndarray | None = None) -> Iterator[np.ndarray]:
-    """The distinct buckets of each text, without those whose scale is zero."""
+def _features(texts: list[str], scales: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The distinct buckets of each text and their values, without those whose scale is zero."""
+    for buckets in _ngrams(texts):
+        found, counts = np.unique(buckets.compress(scales.take(buckets) != 0), return_counts=True)
+        yield found, counts * (_SATURATION + 1) / (counts + _SATURATION)
+
+
+def _ngrams(texts: list[str]) -> Iterator[np.ndarray]:
+    """The bucket of every n-gram of each text, and that of the intercept exactly once."""
     points, offsets = code_points([f" {text.lower()} " for text in texts])
-    hashes = {size: found >> 32 - _BUCKET_BITS for size, found in ngram_hashes(np.maximum(points, 32), _NGRAM_SIZES)}
-    for start, stop in zip(offsets.tolist(), offsets[1:].tolist()):
-        parts = (found[start : max(stop - size + 1, start)] for size, found in hashes.items())
-        buckets = np.concatenate([np.array([_INTERCEPT], np.uint32), *parts])
-        buckets = np.sort(buckets if scales is None else buckets[scales.take(buckets) != 0])
-        yield buckets[np.diff(buckets, prepend=np.uint32(1 << _BUCKET_BITS)) != 0]
+    in_word, by_size = np.append(points > _SPACE, np.zeros(_NGRAM_SIZES.stop, bool)), []
+    for size, hashes in ngram_hashes(np.maximum(points, _SPACE), _NGRAM_SIZES):
+        places = np.flatnonzero(reduce(np.logical_and, (in_word[at : at + len(points)] for at in range(1, size - 1))))
+        buckets = np.maximum(hashes.take(places) >> 32 - _BUCKET_BITS, _INTERCEPT + 1)
+        by_size.append(np.split(buckets, np.searchsorted(places, offsets[1:]))[:-1])
+    return (np.concatenate([np.array([_INTERCEPT], np.uint32), *parts]) for parts in zip(*by_size))
 
 
 def _count_ngrams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = np.zeros((2, 1 << _BUCKET_BITS), np.int64)
     for batch in text_portions(batches):
-        for buckets, label in zip(_ngram_sets(batch["text"].to_pylist()), batch["label"].to_pylist()):
-            np.add.at(counts[label], buckets, 1)
+        for buckets, label in zip(_ngrams(batch["text"].to_pylist()), batch["label"].to_pylist()):
+            # A bucket that comes several times gets the same new count each time, so a document counts once.
+            counts[label].put(buckets, counts[label].take(buckets) + 1)
     seen = np.flatnonzero(counts.any(axis=0))
     yield pa.record_batch({"bucket": seen, "clean": counts[0, seen], "toxic": counts[1, seen]})
 
