@@ -125,7 +125,7 @@ def test_the_comparison_scores_the_models_of_the_single_fits(spark, sample_dir):
 
 def test_grid_scores_are_those_of_separate_fits_on_the_other_folds(spark, sample_dir):
     tune = partial(training.tune_boosted_trees, spark, sample_dir, SMALL_GRID)
-    scores, overlapped = map(rows_of, in_parallel(spark, partial(tune, overlap=0), tune))
+    scores, overlapped = map(rows_of, in_parallel(spark, tune, partial(tune, overlap=20)))
     assert_same_rows(overlapped, scores, tolerance=0.05)
 
     assert sorted((row["trees"], row["max_depth"]) for row in scores) == [(10, 1), (10, 2), (25, 1), (25, 2)]
