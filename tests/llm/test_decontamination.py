@@ -1,6 +1,7 @@
 """Benchmark items are found wherever they stand, and only they."""
 
 import random
+from itertools import product
 
 import pyarrow as pa
 import pytest
@@ -54,6 +55,28 @@ def test_edited_copies_get_their_exact_similarity(spark):
     assert dict(found.select("doc_id", "similarity").collect()) == pytest.approx(expected)
 
 
+def test_edited_copies_at_every_offset_equal_a_comparison_at_every_word(spark):
+    items = {length: prose(length, length).split() for length in (15, 20, 21, 30, 37, 46, 53, 60)}
+    items[24] = prose(24, 6).split() * 4
+    rows, expected = [], {}
+    for length, item in items.items():
+        copies = [copy for cut in range(1, 6) for copy in (item[cut:], item[:-cut])] + [item[:-2] + item]
+        for at in (0, 1, 2, length // 2, length - 2, length - 1):
+            copies += [item[:at] + middle + item[at + 1 :] for middle in ([], ["other"], ["other", item[at]])]
+        for copy, offset, tail in product(copies, range(4), (0, 9)):
+            words = [*prose(-1, offset).split(), *copy, *prose(-2, tail).split()]
+            places = ((max(at, 0), at + length) for at in range(1 - length, len(words)))
+            best, earliness = max((weighted_jaccard(item, words[start:end]), -start) for start, end in places)
+            if best >= 0.8:
+                expected[len(rows), length] = (best, -earliness)
+            rows.append((len(rows), " ".join(words)))
+
+    docs, known = documents(spark, rows), benchmark(spark, [(key, " ".join(item)) for key, item in items.items()])
+    found = {row[1:3]: row[3:] for row in find_contamination(docs, known).collect()}
+    assert found == expected, f"{len(expected.keys() - found.keys())} of {len(expected)} copies are missed"
+    assert drop_contaminated(docs, known).count() == len(rows) - len(expected)
+
+
 def test_window_fingerprints_are_the_majority_bits_of_their_words(spark):
     words, sizes = prose(2, 70).split(), [3, 11, 63]
 

@@ -1,13 +1,14 @@
 """Finding benchmark items in documents, with DataFrame functions alone.
 
-1. Every few words, a document gets one SimHash fingerprint for each of a ladder of window sizes. An item gets
-   one for each of its windows of the largest size at which a copy of it must hold a window of the document.
+1. Documents and items get a SimHash fingerprint at every word, of the window of one shingle that starts there.
 2. A fingerprint is cut into `radius + 1` blocks. Two fingerprints within `radius` bits agree in a block, so a
    join on the blocks finds every such pair.
-3. Each pair places the item in the document. The words at that place are compared with the item exactly.
+3. A passage can only be as similar as the share of the item's weight that its paired windows have. Every passage
+   for which that share is enough is compared with the item exactly.
 
-Words are runs of letters and digits, in upper case. Fingerprints are made of single words, which an edit
-disturbs least; the exact comparison is of shingles, and so respects their order.
+A shared shingle always makes a pair, so no step loses a match; a longer window could be spoilt by an edit. Words
+are runs of letters and digits, in upper case. A fingerprint is made of overlapping phrases, because a common word
+would decide all bits of so short a window.
 """
 
 import math
@@ -21,12 +22,10 @@ from worthcast.functions.sql import listed
 from worthcast.llm.corpus import bind, join_findings, keyed_texts, store, text_or_empty
 from worthcast.operators.skew import lookup
 
-_STRIDE = 4
+_MIN_ITEM_WORDS = 4
 # Odd, so that no bit is tied, and below 64, so that a byte can count it.
-_WINDOW_SIZES = (1, 3, 7, 11, 17, 27, 43, 63)
+_PHRASES_PER_WINDOW = 3
 _EACH_BYTE = 0x0101010101010101
-# The JVM does not compile a method of over 8,000 bytes, so Spark must not fuse the bit counting into one.
-_SMALL_METHODS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
 
 
 def find_contamination(
@@ -41,9 +40,9 @@ def find_contamination(
     """Each document (`key`, `doc_id`) with each `item_id` found in it, its best `similarity` and its `start_word`.
 
     The similarity is the weighted Jaccard index of the shingles of the item and of as many words of the document;
-    a shingle weighs its length. Every verbatim copy is found, whatever its case and punctuation. An edited one is
-    found if one of its windows stays within `radius`. The index is broadcast in parts of about `max_index_rows`
-    rows, each of which takes a pass over the documents.
+    a shingle weighs its length, and the words may be cut short by either end of the document. The result is that of
+    comparing each item at every word, whatever the case and punctuation; `radius` only widens the candidates. The
+    index is broadcast in parts of about `max_index_rows` rows, each of which takes a pass over the documents.
 
     Null and empty documents are clean. Items with fewer words than one shingle, or than four, occur by chance and
     match nothing. Repeated documents and items count once, and null ids are ids like any other. Other columns
@@ -52,24 +51,33 @@ def find_contamination(
     if not 0 <= radius < 32:
         raise ValueError("radius must be from 0 to 31")
     items = items.select("item_id", _words(text_or_empty()).alias("words")).distinct()
-    items = items.where(F.size("words") >= max(shingle_words, _STRIDE))
-    fitting = F.filter(F.lit(list(_WINDOW_SIZES)), lambda size: size + _STRIDE - 1 <= F.size("words"))
-    items = store(items.withColumns({"item": F.xxhash64("item_id", "words"), "item_size": F.array_max(fitting)}))
-    counts = items.groupBy("item_size").agg(F.sum(F.size("words") - F.col("item_size") + 1)).collect()
-    sizes = sorted(size for size, _ in counts) or [1]
-    parts = math.ceil(sum(count for _, count in counts) * (radius + 1) / max_index_rows) or 1
-
-    own_windows = _windows(items.select("item", "item_size", "words"), sizes, 1).where("size = item_size")
-    index = _blocks(own_windows, radius).selectExpr("block", "item", "start AS offset", "fingerprint AS item_print")
-    index, texts = store(index, _SMALL_METHODS), keyed_texts(docs)
-    probes = _blocks(_windows(texts.select("key", _words(F.col("text")).alias("words")), sizes, _STRIDE), radius)
+    items = items.where(F.size("words") >= max(shingle_words, _MIN_ITEM_WORDS))
+    items = store(items.withColumn("item", F.xxhash64("item_id", "words")))
+    count = items.select(F.sum(F.size("words") - shingle_words + 1)).first()[0] or 0
+    parts = math.ceil(count * (radius + 1) / max_index_rows) or 1
+    size = _PHRASES_PER_WINDOW if shingle_words >= _PHRASES_PER_WINDOW else 1
+
+    def blocks(rows: DataFrame) -> DataFrame:
+        return _blocks(_windows(rows, [size], phrase_words=shingle_words - size + 1), radius)
+
+    shingles, texts = F.array_distinct(_shingles(F.col("words"), shingle_words)), keyed_texts(docs)
+    own = items.select("item", F.posexplode(shingles).alias("offset", "shingle"))
+    own = own.selectExpr("item", "offset", "length(shingle) AS weight", "split(shingle, ' ') AS words")
+    index = store(blocks(own).selectExpr("block", "item", "offset", "weight", "fingerprint AS item_print"))
+    probes = blocks(texts.select("key", _words(F.col("text")).alias("words")))
     own_part = F.pmod(F.hash("item", "offset"), parts)
     places = (_places(probes, index.where(own_part == part), radius) for part in range(parts))
-    candidates = reduce(DataFrame.union, (store(found, _SMALL_METHODS) for found in places))
+    pairs = reduce(DataFrame.union, map(store, places))
 
-    candidates = lookup(candidates, items.select("item", F.size("words").alias("length")), ["item"], "inner")
+    hits = pairs.groupBy("key", "item", "start").agg(F.max("weight").alias("weight"))
+    hits = hits.groupBy("key", "item").agg(F.sort_array(F.collect_list(F.struct("start", "weight"))).alias("hits"))
+    totals = items.select("item", F.size("words").alias("length"), _weight(shingles).alias("total"))
+    starts = F.explode(_starts(shingle_words, min_similarity)).alias("start")
+    candidates = store(lookup(hits, totals, ["item"], "inner").select("key", "item", "length", starts))
     wanted = candidates.groupBy("key").agg(F.collect_set(F.struct("item", "start", "length")).alias("places"))
-    passages = texts.join(wanted, "key").select("key", F.inline(bind(_words(F.col("text")), _passages)))
+    # Few documents are suspect, and the texts of the others need not be shuffled.
+    suspects = lookup(texts, candidates.select("key").distinct(), ["key"], "inner")
+    passages = suspects.join(wanted, "key").select("key", F.inline(bind(_words(F.col("text")), _passages)))
     originals = items.select("item", "item_id", F.array_join("words", " ").alias("original"))
     similarity = _similarity(F.col("passage"), F.col("original"), shingle_words)
     return (
@@ -90,9 +98,11 @@ def _words(text: Column) -> Column:
     return F.regexp_extract_all(F.upper(text), F.lit(r"[\p{L}\p{N}]+"), 0)
 
 
-def _windows(rows: DataFrame, sizes: list[int], stride: int) -> DataFrame:
+def _windows(rows: DataFrame, sizes: list[int], stride: int = 1, phrase_words: int = 1) -> DataFrame:
     """The other columns with the `start`, `size` and `fingerprint` of the windows of `words` at every `stride` words.
 
+    A window is `size` phrases of `phrase_words` words, each one word after the other.
+
     Lane `k` holds the bits `k`, `k + 8`, ... of a hash in one byte each, so one addition counts eight bits.
     The windows at one start are nested, and share the counts of the stretches between their ends.
     """
@@ -110,15 +120,23 @@ def _windows(rows: DataFrame, sizes: list[int], stride: int) -> DataFrame:
 
     prints = (f"{' | '.join(majorities(size, lane) for lane in range(8))} AS print{size}" for size in sizes)
     windows = listed(f"named_struct('size', {size}, 'fingerprint', print{size})" for size in sizes)
-    hashes = (f"coalesce(get(hashes, start + {word}), 0L) AS hash{word}" for word in range(longest))
-    starts = f"explode(sequence(0, greatest(size(hashes) - {sizes[0]}, 0), {stride})) AS start"
+
+    def phrase(first: int) -> str:
+        words = listed(f"coalesce(get(hashes, start + {first + word}), 0L)" for word in range(phrase_words))
+        return f"xxhash64({words})" if phrase_words > 1 else words
+
+    hashes = (f"{phrase(word)} AS hash{word}" for word in range(longest))
+    phrases = f"size(hashes) - {phrase_words - 1}"
+    starts = f"explode(sequence(0, greatest({phrases} - {sizes[0]}, 0), {stride})) AS start"
     return (
         rows.selectExpr(*kept, "transform(words, word -> xxhash64(word)) AS hashes")
         .selectExpr("*", starts)
-        .selectExpr(*kept, "start", "size(hashes) - start AS remaining", *hashes)
+        .selectExpr(*kept, "start", f"{phrases} - start AS remaining", *hashes)
         .selectExpr(*kept, "start", "remaining", *lanes)
         .selectExpr(*kept, "start", "remaining", *prints)
-        .selectExpr(*kept, "start", f"inline(filter(array({windows}), window -> window.size <= remaining))")
+        .selectExpr(*kept, "start", "remaining", f"inline(array({windows}))")
+        .where("size <= remaining")
+        .drop("remaining")
     )
 
 
@@ -133,9 +151,33 @@ def _blocks(windows: DataFrame, radius: int) -> DataFrame:
 
 
 def _places(probes: DataFrame, index: DataFrame, radius: int) -> DataFrame:
-    """Where an item would `start` in a document, going by a pair of windows within the radius."""
+    """The `start` of each window of a document that is within the radius of one of an `item`."""
     near = probes.join(F.broadcast(index), "block").where(f"bit_count(fingerprint ^ item_print) <= {radius}")
-    return near.selectExpr("key", "item", "start - offset AS start").distinct()
+    return near.drop("block", "size", "fingerprint", "offset", "item_print").distinct()
+
+
+def _starts(shingle_words: int, min_similarity: float) -> Column:
+    """The starts of all passages of `length` words whose sorted `hits` have enough of the item's `total` weight."""
+    reach = F.col("length") - shingle_words
+
+    def is_enough(held: Column) -> Column:
+        return held["weight"] / F.col("total") >= min_similarity
+
+    def add(held: Column, hit: Column) -> Column:
+        more = F.struct(hit["start"].alias("last"), (held["weight"] + hit["weight"]).alias("weight"))
+        return F.when(is_enough(held), held).otherwise(more)
+
+    def with_first_hit(hit: Column, place: Column) -> Column:
+        nothing = F.struct(hit["start"].alias("last"), F.lit(0).cast("long").alias("weight"))
+
+        def starts(held: Column) -> Column:
+            earliest = F.greatest(held["last"] - reach, F.get("hits", place - 1)["start"] + 1)
+            return F.when(is_enough(held) & (earliest <= hit["start"]), F.sequence(earliest, hit["start"]))
+
+        following = F.sequence(place, F.least(place + reach, F.size("hits") - 1))
+        return F.aggregate(following, nothing, lambda held, at: add(held, F.get("hits", at)), starts)
+
+    return F.flatten(F.array_compact(F.transform("hits", with_first_hit)))
 
 
 def _passages(words: Column) -> Column:
@@ -149,13 +191,15 @@ def _passages(words: Column) -> Column:
     return F.transform("places", passage)
 
 
-def _similarity(left: Column, right: Column, shingle_words: int) -> Column:
-    def shingles(words: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.greatest(F.size(words) - shingle_words + 1, F.lit(1)))
-        return F.transform(starts, lambda start: F.array_join(F.slice(words, start, shingle_words), " "))
+def _shingles(words: Column, shingle_words: int) -> Column:
+    starts = F.sequence(F.lit(1), F.greatest(F.size(words) - shingle_words + 1, F.lit(1)))
+    return F.transform(starts, lambda start: F.array_join(F.slice(words, start, shingle_words), " "))
 
-    def weight(found: Column) -> Column:
-        return F.aggregate(found, F.lit(0).cast("long"), lambda total, shingle: total + F.length(shingle))
 
-    both = F.transform(F.array(F.split(left, " "), F.split(right, " ")), shingles)
-    return bind(both, lambda two: weight(F.array_intersect(two[0], two[1])) / weight(F.array_union(two[0], two[1])))
+def _weight(shingles: Column) -> Column:
+    return F.aggregate(shingles, F.lit(0).cast("long"), lambda total, shingle: total + F.length(shingle))
+
+
+def _similarity(left: Column, right: Column, shingle_words: int) -> Column:
+    both = F.transform(F.array(F.split(left, " "), F.split(right, " ")), lambda words: _shingles(words, shingle_words))
+    return bind(both, lambda two: _weight(F.array_intersect(two[0], two[1])) / _weight(F.array_union(two[0], two[1])))
