@@ -1,5 +1,7 @@
-"""The built-in catalogue of licences: their names, the usual notices, and the published texts of the short ones."""
+"""The built-in catalogue of licences: their names, the usual notices and headers, and their published texts."""
 
+from importlib.resources import files
+from itertools import product
 from typing import NamedTuple
 
 
@@ -122,13 +124,65 @@ Unless required by applicable law or agreed to in writing, software distributed
 "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the specific
 language governing permissions and limitations under the License."""
 
+MPL_HEADER = """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the
+MPL was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."""
+
+_GNU_HEADER = """This {work} is free software; you can redistribute it and/or modify it under the terms of the {title}
+{terms}.
+
+This {work} is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied
+warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the {title} for more details.
+
+You should have received a copy of the {title} along with this {work}; if not, {source}."""
+
+_GNU_TERMS = (
+    "as published by the Free Software Foundation; either version {} of the License, or (at your option) any later "
+    "version",
+    "as published by the Free Software Foundation; either version {}, or (at your option) any later version",
+    "as published by the Free Software Foundation; version {} of the License",
+    "as published by the Free Software Foundation; version {}",
+    "version {} as published by the Free Software Foundation",
+)
+_GNU_SOURCES = (
+    "see <https://www.gnu.org/licenses/>",
+    "write to the Free Software Foundation, Inc., 51 Franklin Street, Fifth Floor, Boston, MA 02110-1301 USA",
+)
+
+
+def _published(name: str) -> str:
+    return files("worthcast.llm").joinpath("published_licences", f"{name}.txt").read_text(encoding="utf-8")
+
+
+def _with_openings(*texts: str) -> tuple[str, ...]:
+    return tuple(dict.fromkeys(form for text in texts for form in (text, text.partition("\n\n")[0])))
+
+
+def _gnu_headers(kind: str, version: str) -> list[str]:
+    title = f"GNU {kind}General Public License"
+    return [
+        _GNU_HEADER.format(work=work, title=title, terms=terms.format(version), source=source)
+        for work, terms, source in product(("program", "library"), _GNU_TERMS, _GNU_SOURCES)
+    ]
+
+
 # Where the first paragraph is a licence's own, it is listed too, and so is found inside longer documents.
 FULL_TEXTS = {
-    "MIT": (MIT, MIT.partition("\n\n")[0]),
-    "ISC": (ISC, ISC.partition("\n\n")[0]),
+    "MIT": _with_openings(MIT),
+    "ISC": _with_openings(ISC),
     "BSD-2-Clause": (f"{_BSD_TWO_CLAUSES}\n\n{_BSD_DISCLAIMER}",),
     "BSD-3-Clause": (f"{_BSD_TWO_CLAUSES}\n\n{_BSD_THIRD_CLAUSE}\n\n{_BSD_DISCLAIMER}",),
-    "Apache-2.0": (APACHE_HEADER, APACHE_HEADER.partition("\n\n")[0]),
+    "Apache-2.0": _with_openings(APACHE_HEADER, _published("Apache-2.0")),
+    "MPL-2.0": (MPL_HEADER, _published("MPL-2.0")),
+    "GPL-2.0": _with_openings(_published("GPL-2.0"), *_gnu_headers("", "2")),
+    "GPL-3.0": _with_openings(_published("GPL-3.0"), *_gnu_headers("", "3")),
+    "LGPL-2.1": _with_openings(_published("LGPL-2.1"), *_gnu_headers("Lesser ", "2.1")),
+    "LGPL-3.0": _with_openings(_published("LGPL-3.0"), *_gnu_headers("Lesser ", "3")),
+    "AGPL-3.0": _with_openings(*_gnu_headers("Affero ", "3")),
+    "Unlicense": _with_openings(_published("Unlicense")),
+    "CC0-1.0": (_published("CC0-1.0"),),
+    "CC-BY-3.0": (_published("CC-BY-3.0"),),
+    "CC-BY-SA-3.0": (_published("CC-BY-SA-3.0"),),
+    "CC-BY-SA-4.0": (_published("CC-BY-SA-4.0"), _published("CC-BY-SA-4.0-web")),
 }
 
 # Spellings that the SPDX matching guidelines treat as equal, as stems of canonical text, which has no spaces.
