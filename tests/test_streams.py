@@ -98,6 +98,16 @@ def test_quote_totals_read_a_batch_once_and_without_python(spark, awkward_dir, m
     assert plan.count("FileScan") == 1 and "partial_count" in plan and "Arrow" not in plan
 
 
+def test_quote_totals_keep_one_row_of_state_per_account_and_one_table(spark, awkward_dir, tmp_path, monkeypatch):
+    started, start = [], DataStreamWriter.start
+    monkeypatch.setattr(DataStreamWriter, "start", lambda writer: started.append(start(writer)) or started[-1])
+    totals = quotes.quote_totals_stream(spark, Workspace(spark, awkward_dir, tmp_path))
+
+    states = (state for progress in started[-1].recentProgress for state in progress.stateOperators)
+    assert sum(state.numRowsUpdated for state in states) == totals.count()
+    assert {entry.name for entry in tmp_path.iterdir()} == {"quote_totals", "quote_totals_progress"}
+
+
 def test_no_request_body_is_shuffled(spark, requests_dir, monkeypatch):
     plan = stream_plan(spark, monkeypatch, requests.score_requests_stream, requests_dir)
     after_answering = plan.partition("ArrowEvalPython")[0]

@@ -8,29 +8,17 @@ from worthcast.functions.sql import named
 from worthcast.operators.cleaning import impute_constant
 from worthcast.operators.columns import derive, union_all
 from worthcast.operators.rollups import ACCOUNT_VALUE, TOTALS, account_totals, keyed_quotes
-from worthcast.operators.skew import lookup
 from worthcast.plans import book
-from worthcast.runtime import materialize
 from worthcast.sources.keyed_table import KeyedTable
 from worthcast.sources.workspace import Data, Workspace
 from worthcast.streaming.sinks import upsert_stream
 
-_OFFER = (KEY, "product", "carrier_id")
-_OFFER_TALLIES = {
-    **{name: TOTALS[name] for name in ("num_quotes", "total_quotes", "sum_premium", "min_premium", "max_premium")},
-    "premiums": "count(premium)",
-    LABEL: ACCOUNT_VALUE,
-}
 _ACCOUNT_TOTALS = {
-    "num_quotes": "sum(num_quotes)",
-    "total_quotes": "sum(total_quotes)",
-    "num_products_requested": "count(DISTINCT product)",
-    "num_carriers": "count(DISTINCT carrier_id)",
-    "sum_premium": money_sum("sum_premium"),
-    "avg_premium": f"try_divide({money_sum('sum_premium')}, sum(premiums))",
-    "min_premium": "min(min_premium)",
-    "max_premium": "max(max_premium)",
-    LABEL: money_sum(LABEL),
+    **{name: TOTALS[name] for name in ("num_quotes", "total_quotes")},
+    "num_products_requested": "bigint(size(collect_set(product)))",
+    "num_carriers": "bigint(size(collect_set(carrier_id)))",
+    **{name: TOTALS[name] for name in ("sum_premium", "avg_premium", "min_premium", "max_premium")},
+    LABEL: ACCOUNT_VALUE,
 }
 
 _SEGMENT_COUNTS = {
@@ -51,23 +39,13 @@ def quote_totals_stream(
 ) -> DataFrame:
     """Keep each account's quote counts, premium totals and realised value current as quotes arrive.
 
-    The state is one tally of fixed size per account, product and carrier, which Spark combines before the
-    shuffle. A micro-batch stores the tallies that it changed, and adds up those of the accounts that it names.
+    The state is one row per account: its totals, and its different products and carriers, however many quotes
+    name them. Spark combines these rows before the shuffle, and a micro-batch stores only those that it changed.
     """
     workspace = Workspace.of(spark, data)
     quotes = keyed_quotes(workspace.read_stream("quotes_train", LABELLED_QUOTE_COLUMNS, files_per_batch))
-    stored = KeyedTable(spark, workspace.output_path("quote_tallies"), _OFFER, bucket_by=[KEY])
-
-    def changed_accounts(batch: DataFrame, batch_id: int | None, totals: KeyedTable) -> DataFrame:
-        tallies = materialize(batch)
-        if batch_id is not None:
-            stored.upsert(tallies, batch_id)
-        if totals.version() is not None:
-            tallies = lookup(stored.read(near=tallies), tallies.select(KEY).distinct(), [KEY], "inner")
-        return tallies.groupBy(KEY).agg(*named(_ACCOUNT_TOTALS))
-
-    offers = quotes.groupBy(*_OFFER).agg(*named(_OFFER_TALLIES))
-    return upsert_stream(workspace, offers, "quote_totals", [KEY], interval, changed_accounts)
+    totals = quotes.groupBy(KEY).agg(*named(_ACCOUNT_TOTALS))
+    return upsert_stream(workspace, totals, "quote_totals", [KEY], interval)
 
 
 def segment_premium_stream(
